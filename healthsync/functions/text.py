@@ -88,13 +88,13 @@ def map_codes(c, mapping: dict, default=None) -> Column:
 def digits_to_long(c) -> Column:
     """Integer text (optional sign, leading zeros allowed) to long; null otherwise."""
     c = _c(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("long"))
 
 
 def text_to_double(c) -> Column:
     """Decimal text to double; null when it is not a plain number."""
     c = _c(c)
-    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), c.try_cast("double"))
+    return F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), c.try_cast("double"))
 
 
 def number_text(c, places: int | None = None) -> Column:

@@ -27,6 +27,8 @@ def canon(value):
         return f"{value:.6f}"
     if isinstance(value, decimal.Decimal):
         return f"{value:.6f}"
+    if hasattr(value, "asDict"):
+        return canon(value.asDict(recursive=False))
     if isinstance(value, bool):
         return str(value).lower()
     if isinstance(value, int):
@@ -37,8 +39,6 @@ def canon(value):
         return "{" + ",".join(f"{canon(k)}:{canon(v)}" for k, v in sorted(value.items(), key=lambda kv: str(kv[0]))) + "}"
     if isinstance(value, (list, tuple)):
         return "[" + ",".join(canon(v) for v in value) + "]"
-    if hasattr(value, "asDict"):
-        return canon(tuple(value))
     return str(value)
 
 
