@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from healthsync.functions import col
+
 
 def keep_greatest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the greatest by ``order`` (nulls lowest), the remaining
@@ -15,9 +17,10 @@ def keep_greatest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     the map side instead of being sorted in one task.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias("__best")
-    best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in order + rest]).select(*df.columns)
+    packed = F.struct(*[col(c) for c in order + rest]).alias("__best")
+    best = df.groupBy(*[col(k) for k in keys]).agg(F.max(packed).alias("__best"))
+    fields = [F.col("__best")[c].alias(c) for c in order + rest]
+    return best.select(*[col(k) for k in keys], *fields).select(*[col(c) for c in df.columns])
 
 
 def drop_duplicated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
