@@ -40,7 +40,7 @@ grade_best AS (
         course_stage DESC NULLS LAST, event DESC NULLS LAST) AS rn FROM grade_keyed k) WHERE rn = 1
 ),
 grade AS (
-  SELECT CASE WHEN b.event IS NULL THEN 'create'
+  SELECT CASE WHEN d.event IS NULL THEN 'create'
             WHEN (b.course_id IS NOT NULL AND b.course_id IS DISTINCT FROM d.course_id)
               OR (b.course_stage IS NOT NULL AND b.course_stage IS DISTINCT FROM d.course_stage)
               OR (b.module IS NOT NULL AND b.module IS DISTINCT FROM d.module)
@@ -61,7 +61,7 @@ course_best AS (
         first_name DESC NULLS LAST, last_name DESC NULLS LAST) AS rn FROM course_keyed k) WHERE rn = 1
 ),
 course AS (
-  SELECT CASE WHEN b.event IS NULL THEN 'create'
+  SELECT CASE WHEN d.event IS NULL THEN 'create'
             WHEN (b.user_id IS NOT NULL AND b.user_id IS DISTINCT FROM d.user_id)
               OR (b.first_name IS NOT NULL AND b.first_name IS DISTINCT FROM d.first_name)
               OR (b.last_name IS NOT NULL AND b.last_name IS DISTINCT FROM d.last_name)

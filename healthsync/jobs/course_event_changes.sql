@@ -16,7 +16,7 @@ best AS (
 )
 SELECT b.event_id AS event, b.trackedEntity, b.org_unit AS orgUnit, b.user_id, b.course_id,
        b.enrollment_date AS occurredAt,
-       CASE WHEN b.event IS NULL THEN 'create'
+       CASE WHEN d.event IS NULL THEN 'create'
             WHEN (b.user_id IS NOT NULL AND b.user_id IS DISTINCT FROM d.user_id)
               OR (b.first_name IS NOT NULL AND b.first_name IS DISTINCT FROM d.first_name)
               OR (b.last_name IS NOT NULL AND b.last_name IS DISTINCT FROM d.last_name)

@@ -1,28 +1,3 @@
 -- Planned grade events: one per final event id, created or updated on a one-sided difference.
-WITH {{grades_cte}}, {{entities_cte}}, {{events_cte}}, {{prepared_grades_cte}},
-keyed AS (
-  SELECT p.*, coalesce(p.event, CASE WHEN p.course_stage IS NULL
-      THEN HASH_UID('grade_event:' || coalesce(p.trackedEntity, '\N') || ':' || coalesce(p.orgUnit, '\N') || ':'
-                    || coalesce(CAST(p.course_id AS VARCHAR), '\N') || ':\N:' || coalesce(p.item_name, '\N'))
-      ELSE HASH_UID('grade_event:' || coalesce(p.trackedEntity, '\N') || ':' || coalesce(p.orgUnit, '\N') || ':'
-                    || coalesce(CAST(p.course_id AS VARCHAR), '\N') || ':' || p.course_stage) END) AS event_id
-  FROM prepared_grades p
-),
-best AS (
-  SELECT * FROM (
-    SELECT k.*, row_number() OVER (PARTITION BY event_id ORDER BY
-        time_modified DESC NULLS LAST, item_name DESC NULLS LAST, score DESC NULLS LAST,
-        enrollment DESC NULLS LAST, user_id DESC NULLS LAST, module DESC NULLS LAST, category DESC NULLS LAST,
-        trackedEntity DESC NULLS LAST, orgUnit DESC NULLS LAST, course_id DESC NULLS LAST,
-        course_stage DESC NULLS LAST, event DESC NULLS LAST) AS rn
-    FROM keyed k) WHERE rn = 1
-)
-SELECT b.event_id AS event, b.trackedEntity, b.enrollment, b.orgUnit, b.course_id, b.course_stage,
-       CASE WHEN b.event IS NULL THEN 'create'
-            WHEN (b.course_id IS NOT NULL AND b.course_id IS DISTINCT FROM d.course_id)
-              OR (b.course_stage IS NOT NULL AND b.course_stage IS DISTINCT FROM d.course_stage)
-              OR (b.module IS NOT NULL AND b.module IS DISTINCT FROM d.module)
-              OR (b.score IS NOT NULL AND b.score IS DISTINCT FROM d.score)
-              OR (b.category IS NOT NULL AND b.category IS DISTINCT FROM d.category) THEN 'update'
-            ELSE 'unchanged' END AS change_type
-FROM best b LEFT JOIN learning_events d ON d.event = b.event_id
+WITH {{grades_cte}}, {{entities_cte}}, {{events_cte}}, {{prepared_grades_cte}}, {{grade_changes_cte}}
+SELECT event, trackedEntity, enrollment, orgUnit, course_id, course_stage, change_type FROM grade_changes

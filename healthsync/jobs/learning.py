@@ -135,7 +135,7 @@ def distinct_modules(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_options(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
-    return opt.missing_options(x.extract_courses(t), t["hmis_metadata"])
+    return opt.missing_options(x.extract_courses(t), t["hmis_metadata"]).drop("option_set_uid")
 
 
 def change_counts(spark: SparkSession, folder: str) -> DataFrame:

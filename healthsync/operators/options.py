@@ -27,7 +27,8 @@ def missing_options(courses: DataFrame, meta: DataFrame, test_category: int = TE
 
     Only courses with a class count. Option codes compare as integers, so
     '0099' stands for 99. Module options skip the test category and courses
-    without a category id. Each option gets an id derived from its set and code.
+    without a category id. Each option gets an id derived from its set and code;
+    ``option_set_uid`` names the set it belongs to.
     """
     classed = courses.where(F.col("category").isNotNull())
     course_opts = (classed.join(_set_codes(meta, courses_set), F.col("course_id") == F.col("__code"), "left_anti")
@@ -40,4 +41,5 @@ def missing_options(courses: DataFrame, meta: DataFrame, test_category: int = TE
     out = (course_opts.withColumn("option_set", F.lit(courses_set))
            .unionByName(modules.withColumn("option_set", F.lit(modules_set)))
            .join(sets, "option_set", "left"))
-    return out.select("option_set", hash_uid("option", "__set_uid", "code").alias("id"), "code", "name")
+    return out.select("option_set", hash_uid("option", "__set_uid", "code").alias("id"), "code", "name",
+                      F.col("__set_uid").alias("option_set_uid"))

@@ -90,12 +90,13 @@ def course_event_changes_full(progress: DataFrame, events: DataFrame) -> DataFra
     best = keep_greatest(keyed, ["event_id"], COURSE_ORDER)
     best = best.withColumn("certificate_issued", bool_text("certificate_issued"))
     dest = events.select(F.col("event").alias("event_id"),
+                         F.lit(True).alias("__exists"),
                          *[F.col(f).alias(f"__d_{f}") for f, _ in COURSE_EVENT_FIELDS])
     j = best.join(dest, "event_id", "left")
     diff = F.lit(False)
     for f, _ in COURSE_EVENT_FIELDS:
         diff = diff | F.coalesce(one_sided_differs(F.col(f), F.col(f"__d_{f}")), F.lit(False))
-    change = F.when(F.col("event").isNull(), "create").when(diff, "update").otherwise("unchanged")
+    change = F.when(F.col("__exists").isNull(), "create").when(diff, "update").otherwise("unchanged")
     return j.select(F.col("event_id").alias("event"), "trackedEntity", F.col("org_unit").alias("orgUnit"),
                     "user_id", "course_id", F.col("enrollment_date").alias("occurredAt"),
                     change.alias("change_type"), "first_name", "last_name", "module", "category",

@@ -91,20 +91,23 @@ def grade_event_changes_full(prepared: DataFrame, events: DataFrame) -> DataFram
     """One planned grade event per final event id, with every field kept.
 
     Several rows of one id keep the latest by time, then item name, then
-    score. A row without an existing event is a create; otherwise it is an
-    update when a non-null platform value differs from the event's, comparing
-    numbers as numbers. Null platform values and the date are never compared.
+    score. An id the destination does not hold is a create (so a grade
+    without a stage, whose derived id includes its item name, is found again
+    on the next run); otherwise it is an update when a non-null platform
+    value differs from the event's, comparing numbers as numbers. Null
+    platform values and the date are never compared.
     """
     keyed = prepared.withColumn("event_id", grade_event_id())
     best = keep_greatest(keyed, ["event_id"], GRADE_ORDER)
     dest = events.select(F.col("event").alias("event_id"),
+                         F.lit(True).alias("__exists"),
                          *[F.col(f).alias(f"__d_{f}") for f, _ in GRADE_EVENT_FIELDS])
     j = best.join(dest, "event_id", "left")
     diff = F.lit(False)
     for f, _ in GRADE_EVENT_FIELDS:
         if f in best.columns:
             diff = diff | F.coalesce(one_sided_differs(F.col(f), F.col(f"__d_{f}")), F.lit(False))
-    change = F.when(F.col("event").isNull(), "create").when(diff, "update").otherwise("unchanged")
+    change = F.when(F.col("__exists").isNull(), "create").when(diff, "update").otherwise("unchanged")
     return j.select(F.col("event_id").alias("event"), "trackedEntity", "enrollment", "orgUnit", "course_id",
                     "course_stage", change.alias("change_type"), "module", "score", "category",
                     "item_name", "time_modified", "user_id")

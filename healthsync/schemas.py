@@ -103,6 +103,6 @@ EVENT_PAGE = T.StructType([
 ])
 
 # One import report per delivered batch.
-RECEIPT = _struct(("stage", S), ("batch_id", L), ("records", L), ("status", S), ("created", L),
+RECEIPT = _struct(("stage", S), ("batch_id", L), ("records", L), ("change_type", S), ("status", S), ("created", L),
                   ("updated", L), ("deleted", L), ("ignored", L), ("mode", S), ("strategy", S),
                   ("validation", S))
