@@ -24,7 +24,10 @@ DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
 
 def tables(spark: SparkSession, folder: str, names=None) -> dict:
-    """Raw tables of ``folder`` as lazy DataFrames."""
+    """Raw tables of ``folder`` as lazy DataFrames; starts a fresh lookup cache."""
+    from healthsync.sources.metadata import clear_lookup_cache
+
+    clear_lookup_cache()
     return read_tables(spark, folder, names)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from healthsync.sources import metadata as md
 
 
 class Inputs:
-    """Lazy inputs shared by the jobs below, read once per job."""
+    """Lazy inputs shared by the jobs below, each built once per job."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.t = tables(spark, folder)
@@ -28,26 +30,30 @@ class Inputs:
         self.grades = x.extract_grades(self.t)
         self.courses = x.extract_courses(self.t)
 
-    @property
+    @cached_property
     def learning_enrollments(self):
         return health.scan_enrollments(self.t["tracked_entities"], self.meta, LEARNING)
 
-    @property
+    @cached_property
     def learning_events(self):
         return g.learning_events(self.t["tracker_events"], self.meta)
 
-    @property
+    @cached_property
     def course_events(self):
         return c.course_events(self.t["tracker_events"], self.meta)
 
-    @property
+    @cached_property
     def prepared_users(self):
         return u.prepare_users(x.extract_users(self.t), self.entities, self.meta)
 
-    def prepared_grades(self):
+    @cached_property
+    def _prepared_grades(self):
         return g.prepare_grades(self.grades, self.courses, self.entities, self.learning_enrollments,
                                 self.learning_events, self.meta)
 
+    def prepared_grades(self):
+        return self._prepared_grades
+
     def progress_full(self):
         return c.course_progress_full(x.extract_enrollments(self.t), self.prepared_users,
                                       x.extract_certificates(self.t), self.courses,

@@ -27,7 +27,7 @@ def _cells_per_period(values: DataFrame, wanted: DataFrame) -> DataFrame:
     The period list is at most a year, so it reaches the scan as a literal
     filter and the count is a partial aggregate.
     """
-    names = [r["period"] for r in md.collect_small(wanted.select("period"), 10_000)]
+    names = [r["period"] for r in wanted.select("period").collect()]
     counts = values.where(F.col("period").isin(*names)).groupBy("period").agg(F.count(F.lit(1)).alias("cells"))
     return wanted.join(counts, "period", "left").withColumn("cells", F.coalesce("cells", F.lit(0)).cast("long"))
 

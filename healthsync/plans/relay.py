@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthsync.config import DEFAULT_COMBO_CODE, LEGACY_COMBO_CODES
-from healthsync.functions.periods import window_periods
+from healthsync.functions.periods import window_period_list
 from healthsync.sources import metadata as md
 from healthsync.sources.health import not_deleted
 
@@ -48,9 +48,7 @@ def source_org_units(meta: DataFrame, codes=None) -> DataFrame:
 def period_list(spark: SparkSession, start_date, as_of) -> list[str]:
     """The window's periods; at most a few hundred months, so a literal list
     that reaches the Parquet scan as a pushed-down filter."""
-    if as_of is None:
-        raise ValueError("as_of is required: the relay window ends at that date")
-    return [r["period"] for r in md.collect_small(window_periods(spark, start_date, as_of), 10_000)]
+    return window_period_list(start_date, as_of)
 
 
 def scan_data_values(values: DataFrame, meta: DataFrame, codes, start_date=None, as_of=None,

@@ -59,8 +59,7 @@ class SyncPlan:
 def _ids(meta: DataFrame) -> dict:
     learning = md.uid_of(meta, "program", LEARNING)
     courses = md.uid_of(meta, "program", COURSES)
-    stages = {r["parent"]: r["uid"] for r in md.collect_small(
-        md.of_kind(meta, "program_stage").select("uid", "parent"))}
+    stages = {r["parent"]: r["uid"] for r in md.rows_of(meta, "program_stage")}
     return {
         "learning": learning, "courses": courses,
         "learning_stage": stages.get(learning), "courses_stage": stages.get(courses),
@@ -73,24 +72,30 @@ def _ids(meta: DataFrame) -> dict:
 
 
 def plan_sync(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame, meta: DataFrame,
-              created_at: str) -> SyncPlan:
+              created_at: str, materialize: bool = True) -> SyncPlan:
     """Plan the five stages from the six snapshots and the destination tables.
 
     ``created_at`` stamps persons created by the plan when later stages are
-    planned against them; it never reaches a payload.
+    planned against them; it never reaches a payload. With ``materialize``
+    the person-level results that several stages share (flat persons,
+    prepared users with planned ids, the person and enrollment plans, and the
+    persons as they will be) are checkpointed to the shared work folder: each
+    is computed once, later stages start from short plans, and a lost
+    executor does not recompute earlier stages.
     """
+    keep = (lambda df: _materialize(df.sparkSession, df)) if materialize else (lambda df: df)
     ids = _ids(meta)
     options = missing_options(snapshots["courses"], meta)
-    entities = health.scan_entities(entities_raw, meta)
+    entities = keep(health.scan_entities(entities_raw, meta))
     prepared = u.prepare_users(snapshots["users"], entities, meta)
-    ent = changes.entity_changes(prepared, entities, ids["attributes"])
-    planned_users = prepared.drop("trackedEntity").join(ent.select("user_id", "trackedEntity"), "user_id")
+    ent = keep(changes.entity_changes(prepared, entities, ids["attributes"]))
+    planned_users = keep(prepared.drop("trackedEntity").join(ent.select("user_id", "trackedEntity"), "user_id"))
     learning_enr = health.scan_enrollments(entities_raw, meta, LEARNING)
-    enr = changes.enrollment_changes(planned_users, learning_enr, ids["learning"])
+    enr = keep(changes.enrollment_changes(planned_users, learning_enr, ids["learning"]))
 
     overlaid = merge.overlay_entities(entities_raw, ent, enr, ids["entity_type"], ids["learning"], created_at)
-    entities_after = health.scan_entities(overlaid, meta)
-    enr_after = health.scan_enrollments(overlaid, meta, LEARNING)
+    entities_after = keep(health.scan_entities(overlaid, meta))
+    enr_after = keep(health.scan_enrollments(overlaid, meta, LEARNING))
     learning_events = g.learning_events(events_raw, meta)
     grades = g.prepare_grades(snapshots["grades"], snapshots["courses"], entities_after, enr_after,
                               learning_events, meta)

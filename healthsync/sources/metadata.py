@@ -15,25 +15,67 @@ from pyspark.sql import functions as F
 # Most rows a code-to-id lookup may bring to the driver.
 MAX_LOOKUP_ROWS = 100_000
 
+# Lookups already collected in this job, keyed by the plan that computed them.
+_LOOKUPS: dict = {}
+
+
+def clear_lookup_cache() -> None:
+    """Forget collected lookups; jobs call this when they start reading tables."""
+    _LOOKUPS.clear()
+    _INDEX.clear()
+
 
 def collect_small(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> list:
-    """Collect a lookup that is known to be small, failing loudly if it is not."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"lookup has more than {limit} rows; join it instead of collecting it")
-    return rows
+    """Collect a lookup that is known to be small, failing loudly if it is not.
+
+    The same lookup asked for twice within a job is collected once.
+    """
+    key = (df.semanticHash(), limit)
+    if key not in _LOOKUPS:
+        rows = df.limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise ValueError(f"lookup has more than {limit} rows; join it instead of collecting it")
+        if len(_LOOKUPS) > 1024:
+            _LOOKUPS.clear()
+        _LOOKUPS[key] = rows
+    return _LOOKUPS[key]
 
 
 def of_kind(meta: DataFrame, kind: str) -> DataFrame:
     return meta.where(F.col("kind") == kind)
 
 
+# Kinds whose rows are read to the driver as lookups. Org-unit rows and the
+# org-unit and member lists of programs, groups and datasets stay in Spark.
+LOOKUP_KINDS = ("program", "program_stage", "tracked_entity_type", "attribute", "data_element",
+                "category_option_combo", "option_set", "relay_source", "dataset", "org_unit_group")
+
+
+_INDEX: dict = {}
+
+
+def index(meta: DataFrame) -> list:
+    """Lookup-sized metadata rows (uid, kind, code, name, parent, program_type,
+    options), read in one job and shared by every lookup of the job."""
+    held = _INDEX.get(id(meta))
+    if held is not None and held[0] is meta:
+        return held[1]
+    rows = meta.where(F.col("kind").isin(*LOOKUP_KINDS)).select(
+        "uid", "kind", "code", "name", "parent", "program_type", "options")
+    found = collect_small(rows)
+    if len(_INDEX) > 64:
+        _INDEX.clear()
+    _INDEX[id(meta)] = (meta, found)
+    return found
+
+
+def rows_of(meta: DataFrame, kind: str, code: str | None = None) -> list:
+    return [r for r in index(meta) if r["kind"] == kind and (code is None or r["code"] == code)]
+
+
 def uid_of(meta: DataFrame, kind: str, code: str | None = None) -> str:
     """The uid of the single metadata row of ``kind`` (and ``code``)."""
-    rows = of_kind(meta, kind)
-    if code is not None:
-        rows = rows.where(F.col("code") == code)
-    found = collect_small(rows.select("uid"), 2)
+    found = rows_of(meta, kind, code)
     if len(found) != 1:
         raise LookupError(f"expected one {kind} {code or ''}, found {len(found)}")
     return found[0]["uid"]
@@ -41,7 +83,7 @@ def uid_of(meta: DataFrame, kind: str, code: str | None = None) -> str:
 
 def codes(meta: DataFrame, kind: str) -> dict[str, str]:
     """code -> uid for every row of ``kind`` with a code."""
-    rows = collect_small(of_kind(meta, kind).where(F.col("code").isNotNull()).select("code", "uid"))
+    rows = [r for r in rows_of(meta, kind) if r["code"] is not None]
     return {r["code"]: r["uid"] for r in sorted(rows, key=lambda r: (r["code"], r["uid"]))}
 
 
@@ -62,12 +104,20 @@ def element_uids(meta: DataFrame, prefix: str, fields) -> dict[str, str]:
     return out
 
 
+def element_names(meta: DataFrame, uids) -> dict[str, str]:
+    """Display name of each known data element among ``uids``."""
+    wanted = set(uids)
+    return {r["uid"]: r["name"] for r in rows_of(meta, "data_element") if r["uid"] in wanted}
+
+
 def option_map(meta: DataFrame, option_set_code: str, key: str = "name", value: str = "code") -> dict:
     """Option ``key`` -> option ``value`` of one option set; a repeated key keeps its last option."""
-    sets = of_kind(meta, "option_set").where(F.col("code") == option_set_code)
-    rows = collect_small(sets.select(F.posexplode("options").alias("pos", "o"))
-                         .select("pos", F.col(f"o.{key}").alias("k"), F.col(f"o.{value}").alias("v")))
-    return {r["k"]: r["v"] for r in sorted(rows, key=lambda r: r["pos"]) if r["k"] is not None}
+    out = {}
+    for row in sorted(rows_of(meta, "option_set", option_set_code), key=lambda r: r["uid"]):
+        for option in row["options"] or []:
+            if option[key] is not None:
+                out[option[key]] = option[value]
+    return out
 
 
 def program_org_units(meta: DataFrame, program_code: str) -> DataFrame:

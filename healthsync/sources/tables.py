@@ -12,9 +12,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+class TableMap(dict):
+    """Raw tables of a folder keyed by name, each read on first use, so a job
+    lists and opens only the tables it actually touches."""
+
+    def __init__(self, spark: SparkSession, folder: str, names):
+        super().__init__()
+        self._spark, self._folder, self._names = spark, folder, tuple(names)
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        frame = read_table(self._spark, self._folder, name)
+        self[name] = frame
+        return frame
+
+    def __contains__(self, name) -> bool:
+        return name in self._names
+
+    def keys(self):
+        return list(self._names)
+
+    def items(self):
+        return [(name, self[name]) for name in self._names]
+
+    def values(self):
+        return [self[name] for name in self._names]
+
+    def __iter__(self):
+        return iter(self._names)
+
+
 def read_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
-    """Several raw tables as a dict keyed by table name."""
-    return {name: read_table(spark, folder, name) for name in (names or schemas.TABLES)}
+    """Several raw tables as a dict keyed by table name, read lazily."""
+    return TableMap(spark, folder, names or schemas.TABLES)
 
 
 def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
