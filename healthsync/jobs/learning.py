@@ -160,3 +160,20 @@ def change_counts(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy("kind", "change_type").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def grade_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Final grade event ids that several grade rows map to, with the rows not sent."""
+    return g.grade_duplicates(Inputs(spark, folder).prepared_grades())
+
+
+def grade_scope_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrollment org units of linked grades that the learning program lacks."""
+    i = Inputs(spark, folder)
+    return g.grade_scope_report(i.grades, i.courses, i.entities, i.learning_enrollments, i.meta)
+
+
+def rejected_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons whose several learning enrollments make the enrollment plan ambiguous."""
+    planned = Inputs(spark, folder).enrollment_changes()
+    return planned.where(F.col("change_type") == "rejected").select("user_id", "trackedEntity")
