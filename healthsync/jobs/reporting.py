@@ -65,7 +65,7 @@ def relay_values(spark: SparkSession, folder: str, start_date=None, as_of=DEFAUL
 
 def batch_payloads(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     rows = relay_values(spark, folder, as_of=as_of)
-    return pack(rows, relay.RECORD_COLUMNS, "dataValues", order=["source"] + relay.RECORD_COLUMNS)
+    return pack(rows, relay.RECORD_COLUMNS, "dataValues")
 
 
 def upsert_relay_values(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -92,7 +92,7 @@ def apply_event_changes(spark: SparkSession, folder: str) -> DataFrame:
 def _relay_receipts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = tables(spark, folder, ["data_values", "hmis_metadata"])
     rows = relay.relay_values(t["data_values"], t["hmis_metadata"], None, None, as_of)
-    batches = pack(rows, relay.RECORD_COLUMNS, "dataValues", BATCH_SIZE, order=["source"] + relay.RECORD_COLUMNS)
+    batches = pack(rows, relay.RECORD_COLUMNS, "dataValues", BATCH_SIZE)
     sent = delivery.deliver_batches(batches, delivery.ValidatingDestination(), ImportOptions(mode="VALIDATE"), "relay")
     return delivery.write_receipts(sent, f"{run_folder(spark, 'relay')}/receipts")
 

@@ -10,18 +10,21 @@ from healthsync.functions import col
 from healthsync.session import work_dir
 
 
-def with_row_index(df: DataFrame, order: list, name: str = "id") -> DataFrame:
-    """Add a dense zero-based ``name`` following ``order``.
+def with_row_index(df: DataFrame, order: list | None, name: str = "id") -> DataFrame:
+    """Add a dense zero-based ``name``, following ``order`` when one is given.
 
-    The frame is range-sorted, each row tagged with its partition and its
-    position inside it, and the result checkpointed so both passes below see
-    the same order. Per-partition counts (one row per partition, a size bound
+    The frame is range-sorted (or left as it is when no order is needed),
+    each row tagged with its partition and its position inside it, and the
+    result checkpointed so both passes below see the same rows in the same
+    places. Per-partition counts (one row per partition, a size bound
     independent of the data) give each partition its starting offset. No
     single task ever holds the whole table.
     """
     work_dir(df.sparkSession)
-    order_cols = [col(c) if isinstance(c, str) else c for c in order]
-    tagged = (df.orderBy(*order_cols)
+    ordered = df
+    if order:
+        ordered = df.orderBy(*[col(c) if isinstance(c, str) else c for c in order])
+    tagged = (ordered
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id()))
     tagged = tagged.checkpoint(eager=True)
@@ -40,10 +43,11 @@ def batch_payloads(df: DataFrame, record_cols: list[str], envelope: str = "dataV
     Rows are numbered densely (see ``with_row_index``) and cut into runs of
     ``size``, so there are exactly ceil(rows / size) batches and every row is
     in exactly one; no rows give no batches. A batch holds at most ``size``
-    records, so building its JSON document in one task is bounded. Null
-    fields are written as null.
+    records, so building its JSON document in one task is bounded. Without
+    ``order`` rows are numbered where they lie, with no sort, so many equal
+    rows cannot pile up in one sort partition. Null fields are written as null.
     """
-    indexed = with_row_index(df, order or record_cols, "__idx")
+    indexed = with_row_index(df, order, "__idx")
     rec = F.struct(*[F.col(c) for c in record_cols])
     grouped = (indexed.withColumn("batch_id", F.floor(F.col("__idx") / size).cast("long"))
                .groupBy("batch_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthsync.functions import col
@@ -23,7 +23,17 @@ def keep_greatest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return best.select(*[col(k) for k in keys], *fields).select(*[col(c) for c in df.columns])
 
 
+def key_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per key, counted with map-side partial aggregation, so even a key
+    holding a large share of the rows arrives at its reducer as one row per task."""
+    return df.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n"))
+
+
 def drop_duplicated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Remove every row of a key that occurs more than once."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn("__n", F.count(F.lit(1)).over(w)).where(F.col("__n") == 1).drop("__n")
+    """Remove every row of a key that occurs more than once.
+
+    Keys seen once are found by an aggregate and kept by a semi join; no task
+    has to hold all rows of a large key, unlike a window over the key.
+    """
+    once = key_counts(df, keys).where(F.col("__n") == 1).drop("__n")
+    return df.join(once, keys, "left_semi")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from healthsync.config import DEFAULT_COMBO_CODE, LEGACY_COMBO_CODES
 from healthsync.functions.periods import window_period_list
+from healthsync.operators.sizing import broadcast_if_bounded
 from healthsync.sources import metadata as md
 from healthsync.sources.health import not_deleted
 
@@ -57,15 +58,15 @@ def scan_data_values(values: DataFrame, meta: DataFrame, codes, start_date=None,
     group's org units and the period window. Repeats stay."""
     periods = period_list(values.sparkSession, start_date, as_of)
     rows = (values.where(F.col("source").isin(*codes) & F.col("period").isin(*periods) & not_deleted())
-            .join(source_org_units(meta, codes), ["source", "orgUnit"], "left_semi"))
+            .join(broadcast_if_bounded(source_org_units(meta, codes)), ["source", "orgUnit"], "left_semi"))
     if filter_elements:
-        rows = rows.join(source_elements(meta, codes), ["source", "dataElement"], "left_semi")
+        rows = rows.join(broadcast_if_bounded(source_elements(meta, codes)), ["source", "dataElement"], "left_semi")
     return rows
 
 
 def filter_any_cell(df: DataFrame, lists: DataFrame, cols=VALUE_COLUMNS) -> DataFrame:
     """Rows where any cell equals an element listed for the row's source."""
-    j = df.join(lists, "source", "inner")
+    j = df.join(broadcast_if_bounded(lists), "source", "inner")
     hit = F.exists(F.array(*[F.col(c).cast("string") for c in cols]),
                    lambda x: F.array_contains(F.col("elements"), x))
     return j.where(hit).drop("elements")
@@ -103,11 +104,14 @@ def all_sources(meta: DataFrame) -> list[str]:
 
 def relay_values_full(values: DataFrame, meta: DataFrame, codes=None, start_date=None,
                       as_of=None) -> DataFrame:
-    """Selected, recoded values of every source, keeping lastUpdated for merging."""
+    """Selected, recoded values of every source, keeping lastUpdated for merging.
+
+    The element semi join already keeps only rows whose element is listed,
+    which satisfies the any-cell rule, so no second join is needed.
+    """
     codes = codes or all_sources(meta)
     scanned = scan_data_values(values, meta, codes, start_date, as_of, filter_elements=True)
-    kept = filter_any_cell(scanned.select(*VALUE_COLUMNS, "lastUpdated"), source_element_lists(meta, codes))
-    return recode_cells(kept, combo_mapping(meta), VALUE_COLUMNS)
+    return recode_cells(scanned.select(*VALUE_COLUMNS, "lastUpdated"), combo_mapping(meta), VALUE_COLUMNS)
 
 
 def relay_values(values: DataFrame, meta: DataFrame, codes=None, start_date=None, as_of=None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthsync.config import COURSES, LEARNING
@@ -76,8 +76,10 @@ def stage_counts(users: DataFrame, entities: DataFrame, meta: DataFrame) -> Data
     flagged = scope_flag(users, "org_unit", md.program_org_units(meta, LEARNING), "in_learning")
     flagged = scope_flag(flagged, "org_unit", md.program_org_units(meta, COURSES), "in_courses")
     scoped = F.col("org_unit").isNotNull() & F.col("in_learning") & F.col("in_courses")
-    w = Window.partitionBy("user_id")
-    flagged = flagged.withColumn("__scoped_rows", F.sum(F.when(scoped, 1).otherwise(0)).over(w))
+    per_user = (flagged.where(scoped).groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("__scoped_rows")))
+    flagged = flagged.join(per_user, "user_id", "left").withColumn(
+        "__scoped_rows", F.coalesce("__scoped_rows", F.lit(0)))
     latest = latest_entity_per_user(entities).select(
         "user_id", F.col("trackedEntity").alias("__te"), F.coalesce("owner_org_unit", "orgUnit").alias("__dest"))
     flagged = flagged.join(latest, "user_id", "left")

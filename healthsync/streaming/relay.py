@@ -41,8 +41,7 @@ def stream_relay(spark: SparkSession, source_folder: str, meta: DataFrame, run_d
         rows = batch.withColumn("epoch", F.lit(epoch_id))
         rows.write.mode("overwrite").parquet(f"{delivered_dir}/epoch={epoch_id}")
         saved = spark.read.parquet(f"{delivered_dir}/epoch={epoch_id}")
-        batches = batch_payloads(saved, relay.RECORD_COLUMNS, "dataValues", size,
-                                 order=["source"] + relay.RECORD_COLUMNS)
+        batches = batch_payloads(saved, relay.RECORD_COLUMNS, "dataValues", size)
         sent = delivery.write_receipts(delivery.deliver_batches(batches, send, options, stage), receipts_dir)
         delivery.check_import(delivery.import_summary(sent))
 
