@@ -4,12 +4,12 @@ entity AS (
   SELECT p.user_id, p.org_unit, p.time_created,
          coalesce(p.trackedEntity, HASH_UID('entity:' || coalesce(CAST(p.user_id AS VARCHAR), '\N'))) AS te,
          CASE WHEN p.trackedEntity IS NULL THEN 'create'
-              WHEN p.org_unit IS DISTINCT FROM e.orgUnit OR p.first_name IS DISTINCT FROM e.first_name
-                OR p.last_name IS DISTINCT FROM e.last_name OR p.user_id IS DISTINCT FROM e.user_id
-                OR p.gender IS DISTINCT FROM e.gender OR p.position IS DISTINCT FROM e.position
-                OR p.phase IS DISTINCT FROM e.phase OR p.is_sister IS DISTINCT FROM e.is_sister
+              WHEN p.org_unit IS DISTINCT FROM e.orgUnit OR (a.a_first_name IS NOT NULL AND p.first_name IS DISTINCT FROM e.first_name)
+                OR (a.a_last_name IS NOT NULL AND p.last_name IS DISTINCT FROM e.last_name) OR (a.a_user_id IS NOT NULL AND p.user_id IS DISTINCT FROM e.user_id)
+                OR (a.a_gender IS NOT NULL AND p.gender IS DISTINCT FROM e.gender) OR (a.a_position IS NOT NULL AND p.position IS DISTINCT FROM e.position)
+                OR (a.a_phase IS NOT NULL AND p.phase IS DISTINCT FROM e.phase) OR (a.a_is_sister IS NOT NULL AND p.is_sister IS DISTINCT FROM e.is_sister)
               THEN 'update' ELSE 'unchanged' END AS change_type
-  FROM prepared_users p LEFT JOIN scan_entities e ON e.trackedEntity = p.trackedEntity
+  FROM prepared_users p CROSS JOIN attr_ids a LEFT JOIN scan_entities e ON e.trackedEntity = p.trackedEntity
 ),
 existing_enr AS (
   SELECT trackedEntity, count(*) AS n, max(status) AS status, max(orgUnit) AS orgUnit,
@@ -41,13 +41,13 @@ grade_best AS (
 ),
 grade AS (
   SELECT CASE WHEN d.event IS NULL THEN 'create'
-            WHEN (b.course_id IS NOT NULL AND b.course_id IS DISTINCT FROM d.course_id)
-              OR (b.course_stage IS NOT NULL AND b.course_stage IS DISTINCT FROM d.course_stage)
-              OR (b.module IS NOT NULL AND b.module IS DISTINCT FROM d.module)
-              OR (b.score IS NOT NULL AND b.score IS DISTINCT FROM d.score)
-              OR (b.category IS NOT NULL AND b.category IS DISTINCT FROM d.category) THEN 'update'
+            WHEN (ei.l_course_id IS NOT NULL AND b.course_id IS NOT NULL AND b.course_id IS DISTINCT FROM d.course_id)
+              OR (ei.l_course_stage IS NOT NULL AND b.course_stage IS NOT NULL AND b.course_stage IS DISTINCT FROM d.course_stage)
+              OR (ei.l_module IS NOT NULL AND b.module IS NOT NULL AND b.module IS DISTINCT FROM d.module)
+              OR (ei.l_score IS NOT NULL AND b.score IS NOT NULL AND b.score IS DISTINCT FROM d.score)
+              OR (ei.l_category IS NOT NULL AND b.category IS NOT NULL AND b.category IS DISTINCT FROM d.category) THEN 'update'
             ELSE 'unchanged' END AS change_type
-  FROM grade_best b LEFT JOIN learning_events d ON d.event = b.event_id
+  FROM grade_best b CROSS JOIN element_ids ei LEFT JOIN learning_events d ON d.event = b.event_id
 ),
 course_keyed AS (
   SELECT p.*, coalesce(p.event, HASH_UID('course_event:' || coalesce(p.org_unit, '\N') || ':'
@@ -62,16 +62,16 @@ course_best AS (
 ),
 course AS (
   SELECT CASE WHEN d.event IS NULL THEN 'create'
-            WHEN (b.user_id IS NOT NULL AND b.user_id IS DISTINCT FROM d.user_id)
-              OR (b.first_name IS NOT NULL AND b.first_name IS DISTINCT FROM d.first_name)
-              OR (b.last_name IS NOT NULL AND b.last_name IS DISTINCT FROM d.last_name)
-              OR (b.course_id IS NOT NULL AND b.course_id IS DISTINCT FROM d.course_id)
-              OR (b.module IS NOT NULL AND b.module IS DISTINCT FROM d.module)
-              OR (b.category IS NOT NULL AND b.category IS DISTINCT FROM d.category)
-              OR (CASE WHEN b.certificate_issued THEN 'true' ELSE 'false' END IS DISTINCT FROM d.certificate_issued)
-              OR (b.completion_status IS DISTINCT FROM d.completion_status) THEN 'update'
+            WHEN (ei.c_user_id IS NOT NULL AND b.user_id IS NOT NULL AND b.user_id IS DISTINCT FROM d.user_id)
+              OR (ei.c_first_name IS NOT NULL AND b.first_name IS NOT NULL AND b.first_name IS DISTINCT FROM d.first_name)
+              OR (ei.c_last_name IS NOT NULL AND b.last_name IS NOT NULL AND b.last_name IS DISTINCT FROM d.last_name)
+              OR (ei.l_course_id IS NOT NULL AND b.course_id IS NOT NULL AND b.course_id IS DISTINCT FROM d.course_id)
+              OR (ei.l_module IS NOT NULL AND b.module IS NOT NULL AND b.module IS DISTINCT FROM d.module)
+              OR (ei.l_category IS NOT NULL AND b.category IS NOT NULL AND b.category IS DISTINCT FROM d.category)
+              OR (ei.c_certificate_issued IS NOT NULL AND CASE WHEN b.certificate_issued THEN 'true' ELSE 'false' END IS DISTINCT FROM d.certificate_issued)
+              OR (ei.c_completion_status IS NOT NULL AND b.completion_status IS DISTINCT FROM d.completion_status) THEN 'update'
             ELSE 'unchanged' END AS change_type
-  FROM course_best b LEFT JOIN course_events d ON d.event = b.event_id
+  FROM course_best b CROSS JOIN element_ids ei LEFT JOIN course_events d ON d.event = b.event_id
 )
 SELECT 'entity' AS kind, change_type, count(*) AS rows FROM entity GROUP BY ALL
 UNION ALL SELECT 'enrollment', change_type, count(*) FROM enrollment GROUP BY ALL

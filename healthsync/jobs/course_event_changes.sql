@@ -17,13 +17,13 @@ best AS (
 SELECT b.event_id AS event, b.trackedEntity, b.org_unit AS orgUnit, b.user_id, b.course_id,
        b.enrollment_date AS occurredAt,
        CASE WHEN d.event IS NULL THEN 'create'
-            WHEN (b.user_id IS NOT NULL AND b.user_id IS DISTINCT FROM d.user_id)
-              OR (b.first_name IS NOT NULL AND b.first_name IS DISTINCT FROM d.first_name)
-              OR (b.last_name IS NOT NULL AND b.last_name IS DISTINCT FROM d.last_name)
-              OR (b.course_id IS NOT NULL AND b.course_id IS DISTINCT FROM d.course_id)
-              OR (b.module IS NOT NULL AND b.module IS DISTINCT FROM d.module)
-              OR (b.category IS NOT NULL AND b.category IS DISTINCT FROM d.category)
-              OR (CASE WHEN b.certificate_issued THEN 'true' ELSE 'false' END IS DISTINCT FROM d.certificate_issued)
-              OR (b.completion_status IS DISTINCT FROM d.completion_status) THEN 'update'
+            WHEN (ei.c_user_id IS NOT NULL AND b.user_id IS NOT NULL AND b.user_id IS DISTINCT FROM d.user_id)
+              OR (ei.c_first_name IS NOT NULL AND b.first_name IS NOT NULL AND b.first_name IS DISTINCT FROM d.first_name)
+              OR (ei.c_last_name IS NOT NULL AND b.last_name IS NOT NULL AND b.last_name IS DISTINCT FROM d.last_name)
+              OR (ei.c_course_id IS NOT NULL AND b.course_id IS NOT NULL AND b.course_id IS DISTINCT FROM d.course_id)
+              OR (ei.c_module IS NOT NULL AND b.module IS NOT NULL AND b.module IS DISTINCT FROM d.module)
+              OR (ei.c_category IS NOT NULL AND b.category IS NOT NULL AND b.category IS DISTINCT FROM d.category)
+              OR (ei.c_certificate_issued IS NOT NULL AND CASE WHEN b.certificate_issued THEN 'true' ELSE 'false' END IS DISTINCT FROM d.certificate_issued)
+              OR (ei.c_completion_status IS NOT NULL AND b.completion_status IS DISTINCT FROM d.completion_status) THEN 'update'
             ELSE 'unchanged' END AS change_type
-FROM best b LEFT JOIN course_events d ON d.event = b.event_id
+FROM best b CROSS JOIN element_ids ei LEFT JOIN course_events d ON d.event = b.event_id

@@ -106,7 +106,7 @@ def prepare_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_event_changes(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return g.grade_event_changes(i.prepared_grades(), i.learning_events)
+    return g.grade_event_changes(i.prepared_grades(), i.learning_events, g.mapped_fields(i.meta))
 
 
 def max_completion(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +132,7 @@ def course_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 def course_event_changes(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return c.course_event_changes(i.progress_full(), i.course_events)
+    return c.course_event_changes(i.progress_full(), i.course_events, c.mapped_fields(i.meta))
 
 
 def distinct_modules(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,9 +151,9 @@ def change_counts(spark: SparkSession, folder: str) -> DataFrame:
     parts = [
         entity.select(F.lit("entity").alias("kind"), "change_type"),
         i.enrollment_changes(entity).select(F.lit("enrollment").alias("kind"), "change_type"),
-        g.grade_event_changes(i.prepared_grades(), i.learning_events)
+        g.grade_event_changes(i.prepared_grades(), i.learning_events, g.mapped_fields(i.meta))
         .select(F.lit("grade_event").alias("kind"), "change_type"),
-        c.course_event_changes(i.progress_full(), i.course_events)
+        c.course_event_changes(i.progress_full(), i.course_events, c.mapped_fields(i.meta))
         .select(F.lit("course_event").alias("kind"), "change_type"),
     ]
     union = parts[0]

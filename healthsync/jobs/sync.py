@@ -53,7 +53,7 @@ def _grade_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     from healthsync.plans import grades as g
 
     i = Inputs(spark, folder)
-    changes = g.grade_event_changes_full(i.prepared_grades(), i.learning_events)
+    changes = g.grade_event_changes_full(i.prepared_grades(), i.learning_events, g.mapped_fields(i.meta))
     ids = s._ids(i.meta)
     records = payloads.grade_event_records(changes, ids["learning"], ids["learning_stage"], ids["grade_elements"])
     return payloads.emitted(records), changes

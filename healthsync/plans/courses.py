@@ -77,13 +77,19 @@ COURSE_ORDER = ["enrollment_date", "completion_status", "certificate_issued", "t
                 "category", "module", "first_name", "last_name"]
 
 
-def course_event_changes_full(progress: DataFrame, events: DataFrame) -> DataFrame:
+def mapped_fields(meta: DataFrame) -> list[str]:
+    """Course-event fields the destination has an element for."""
+    return list(md.element_uids(meta, COURSE_ELEMENT_PREFIX, [f for f, _ in COURSE_EVENT_FIELDS]))
+
+
+def course_event_changes_full(progress: DataFrame, events: DataFrame, fields=None) -> DataFrame:
     """One planned course event per final event id, latest enrolment first.
 
     A row without an existing event is a create; otherwise an update when a
     non-null platform value differs from the event's (numbers as numbers,
     the certificate flag as 'true'/'false'). The event occurs on the
-    enrolment date.
+    enrolment date. Fields outside ``fields`` (no element in the
+    destination) are not compared.
     """
     derived = hash_uid("course_event", "org_unit", "course_id", "user_id")
     keyed = progress.withColumn("event_id", F.coalesce(F.col("event"), derived))
@@ -95,7 +101,8 @@ def course_event_changes_full(progress: DataFrame, events: DataFrame) -> DataFra
     j = best.join(dest, "event_id", "left")
     diff = F.lit(False)
     for f, _ in COURSE_EVENT_FIELDS:
-        diff = diff | F.coalesce(one_sided_differs(F.col(f), F.col(f"__d_{f}")), F.lit(False))
+        if fields is None or f in fields:
+            diff = diff | F.coalesce(one_sided_differs(F.col(f), F.col(f"__d_{f}")), F.lit(False))
     change = F.when(F.col("__exists").isNull(), "create").when(diff, "update").otherwise("unchanged")
     return j.select(F.col("event_id").alias("event"), "trackedEntity", F.col("org_unit").alias("orgUnit"),
                     "user_id", "course_id", F.col("enrollment_date").alias("occurredAt"),
@@ -103,6 +110,6 @@ def course_event_changes_full(progress: DataFrame, events: DataFrame) -> DataFra
                     "certificate_issued", "completion_status")
 
 
-def course_event_changes(progress: DataFrame, events: DataFrame) -> DataFrame:
-    return course_event_changes_full(progress, events).select(
+def course_event_changes(progress: DataFrame, events: DataFrame, fields=None) -> DataFrame:
+    return course_event_changes_full(progress, events, fields).select(
         "event", "trackedEntity", "orgUnit", "user_id", "course_id", "occurredAt", "change_type")

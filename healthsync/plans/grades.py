@@ -87,7 +87,12 @@ def grade_event_id():
 GRADE_ORDER = ["time_modified", "item_name", "score", "enrollment", "user_id", "module", "category"]
 
 
-def grade_event_changes_full(prepared: DataFrame, events: DataFrame) -> DataFrame:
+def mapped_fields(meta: DataFrame) -> list[str]:
+    """Grade fields the destination has an element for."""
+    return list(md.element_uids(meta, GRADE_ELEMENT_PREFIX, [f for f, _ in GRADE_EVENT_FIELDS]))
+
+
+def grade_event_changes_full(prepared: DataFrame, events: DataFrame, fields=None) -> DataFrame:
     """One planned grade event per final event id, with every field kept.
 
     Several rows of one id keep the latest by time, then item name, then
@@ -95,7 +100,9 @@ def grade_event_changes_full(prepared: DataFrame, events: DataFrame) -> DataFram
     without a stage, whose derived id includes its item name, is found again
     on the next run); otherwise it is an update when a non-null platform
     value differs from the event's, comparing numbers as numbers. Null
-    platform values and the date are never compared.
+    platform values and the date are never compared, nor are ``fields``
+    left out (those without an element in the destination, which could
+    never be sent).
     """
     keyed = prepared.withColumn("event_id", grade_event_id())
     best = keep_greatest(keyed, ["event_id"], GRADE_ORDER)
@@ -105,7 +112,7 @@ def grade_event_changes_full(prepared: DataFrame, events: DataFrame) -> DataFram
     j = best.join(dest, "event_id", "left")
     diff = F.lit(False)
     for f, _ in GRADE_EVENT_FIELDS:
-        if f in best.columns:
+        if f in best.columns and (fields is None or f in fields):
             diff = diff | F.coalesce(one_sided_differs(F.col(f), F.col(f"__d_{f}")), F.lit(False))
     change = F.when(F.col("__exists").isNull(), "create").when(diff, "update").otherwise("unchanged")
     return j.select(F.col("event_id").alias("event"), "trackedEntity", "enrollment", "orgUnit", "course_id",
@@ -113,8 +120,8 @@ def grade_event_changes_full(prepared: DataFrame, events: DataFrame) -> DataFram
                     "item_name", "time_modified", "user_id")
 
 
-def grade_event_changes(prepared: DataFrame, events: DataFrame) -> DataFrame:
-    return grade_event_changes_full(prepared, events).select(
+def grade_event_changes(prepared: DataFrame, events: DataFrame, fields=None) -> DataFrame:
+    return grade_event_changes_full(prepared, events, fields).select(
         "event", "trackedEntity", "enrollment", "orgUnit", "course_id", "course_stage", "change_type")
 
 

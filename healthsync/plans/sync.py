@@ -99,11 +99,11 @@ def plan_sync(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame, m
     learning_events = g.learning_events(events_raw, meta)
     grades = g.prepare_grades(snapshots["grades"], snapshots["courses"], entities_after, enr_after,
                               learning_events, meta)
-    grade_ch = g.grade_event_changes_full(grades, learning_events)
+    grade_ch = g.grade_event_changes_full(grades, learning_events, g.mapped_fields(meta))
     course_events = c.course_events(events_raw, meta)
     progress = c.course_progress_full(snapshots["enrollments"], planned_users, snapshots["certificates"],
                                       snapshots["courses"], snapshots["completions"], course_events, meta)
-    course_ch = c.course_event_changes_full(progress, course_events)
+    course_ch = c.course_event_changes_full(progress, course_events, c.mapped_fields(meta))
 
     records = {
         "option": payloads.option_records(options),
@@ -259,11 +259,11 @@ def full_payloads(snapshots: dict, entities_raw: DataFrame, events_raw: DataFram
                                         enr_all, meta)
     by_key = learning_events.select("trackedEntity", "course_id", "course_stage", "event")
     grade_rows = grades.join(by_key, ["trackedEntity", "course_id", "course_stage"], "left")
-    grade_ch = g.grade_event_changes_full(grade_rows, learning_events)
+    grade_ch = g.grade_event_changes_full(grade_rows, learning_events, g.mapped_fields(meta))
     course_events = c.course_events(events_raw, meta)
     progress = c.course_progress_full(snapshots["enrollments"], planned, snapshots["certificates"],
                                       snapshots["courses"], snapshots["completions"], course_events, meta)
-    course_ch = c.course_event_changes_full(progress, course_events)
+    course_ch = c.course_event_changes_full(progress, course_events, c.mapped_fields(meta))
     kinds = {
         "entity": (payloads.entity_records(ent, ids["entity_type"]), "trackedEntity"),
         "enrollment": (payloads.enrollment_records(enr, ids["learning"], ids["entity_type"]), "enrollment"),

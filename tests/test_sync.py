@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from healthsync.config import ENTITY_ATTRIBUTES, ImportOptions
@@ -21,11 +22,13 @@ def test_plan_keys_are_unique(spark, small_dir):
     assert rows.where(F.col("record_id").isNull()).count() == 0
 
 
-def test_rerun_only_resends_what_cannot_settle(spark, small_dir):
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_rerun_only_resends_what_cannot_settle(spark, which):
     """A second plan after import still updates two kinds of person: one whose
     cleared attribute is a difference that is never sent, and one whose
     facility differs from the org unit it was registered at (an update keeps
     the registered org unit). Nothing else may come back."""
+    small_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     rerun = sync_jobs.sync_rerun_check(spark, small_dir).collect()
     assert all(r["kind"] == "entity" and r["change_type"] == "update" for r in rerun)
     t = read_tables(spark, small_dir)
