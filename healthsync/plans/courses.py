@@ -11,6 +11,7 @@ from healthsync.functions.times import format_ts
 from healthsync.functions.uid import hash_uid
 from healthsync.operators.changes import one_sided_differs
 from healthsync.operators.dedupe import keep_greatest
+from healthsync.operators.fields import exclude_category, require_fields
 from healthsync.operators.linking import flag_certificates
 from healthsync.operators.scope import in_scope, out_of_scope
 from healthsync.sources import health
@@ -50,13 +51,13 @@ def course_progress_full(enrollments: DataFrame, prepared_users: DataFrame, cert
     """
     enriched = enrich_course_enrollments(enrollments, prepared_users, courses, completions)
     flagged = flag_certificates(enriched, certificates)
-    rows = (flagged.where(F.col("trackedEntity").isNotNull())
+    rows = (require_fields(flagged, ["trackedEntity"])
             .select("user_id", "course_id", "trackedEntity", "org_unit", "first_name", "last_name",
                     format_ts("enrollment_date").alias("enrollment_date"),
                     F.col("category_id").alias("module"), "category", "certificate_issued",
                     completion_code("completion_state").alias("completion_status")))
     rows = in_scope(rows, "org_unit", md.program_org_units(meta, COURSES))
-    rows = rows.where(F.col("module").isNotNull() & (F.col("module") != test_category))
+    rows = exclude_category(rows, "module", test_category)
     existing = events.select(F.col("orgUnit").alias("org_unit"), "course_id", "user_id", "event")
     return rows.join(existing, ["org_unit", "course_id", "user_id"], "left")
 

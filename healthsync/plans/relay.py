@@ -148,3 +148,21 @@ def late_value_report(values: DataFrame, lag_days: int = 60) -> DataFrame:
     return rows.groupBy("source", "period").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late_rows"))
+
+
+def run_relay(values: DataFrame, meta: DataFrame, send, options, receipts_dir: str, codes=None,
+              start_date=None, as_of=None, size: int = 5000) -> DataFrame:
+    """The whole relay: select and recode every source's values, pack them in
+    envelopes of at most ``size`` values, deliver them and check the receipts.
+
+    Receipts are written once to ``receipts_dir`` and returned; a receipt
+    that is not OK fails the run.
+    """
+    from healthsync.operators.batching import batch_payloads
+    from healthsync.sinks import delivery
+
+    rows = relay_values(values, meta, codes, start_date, as_of)
+    batches = batch_payloads(rows, RECORD_COLUMNS, "dataValues", size)
+    receipts = delivery.write_receipts(delivery.deliver_batches(batches, send, options, "relay"), receipts_dir)
+    delivery.check_import(delivery.import_summary(receipts))
+    return receipts
