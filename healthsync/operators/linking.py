@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthsync.operators.dedupe import keep_greatest
+from healthsync.operators.sizing import broadcast_if_bounded
 
 
 def latest_entity_per_user(entities: DataFrame) -> DataFrame:
@@ -41,12 +42,14 @@ def attach_courses(grades: DataFrame, courses: DataFrame) -> DataFrame:
     """Add course name, module (= category id) and class from complete courses only.
 
     A course is complete when its name, category id and class are all known;
-    other grades stay with the three columns null.
+    other grades stay with the three columns null. The course list is a
+    catalogue (checked small, then broadcast), so grades are not shuffled by
+    course, where one course may hold a large share of them.
     """
     complete = (courses.where(F.col("course_name").isNotNull() & F.col("category_id").isNotNull()
                               & F.col("category").isNotNull())
                 .select("course_id", "course_name", F.col("category_id").alias("module"), "category"))
-    return grades.join(complete, "course_id", "left")
+    return grades.join(broadcast_if_bounded(complete), "course_id", "left")
 
 
 def flag_certificates(enrollments: DataFrame, certificates: DataFrame) -> DataFrame:

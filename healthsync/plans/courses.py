@@ -12,6 +12,7 @@ from healthsync.functions.uid import hash_uid
 from healthsync.operators.changes import one_sided_differs
 from healthsync.operators.dedupe import keep_greatest
 from healthsync.operators.fields import exclude_category, require_fields
+from healthsync.operators.sizing import broadcast_if_bounded
 from healthsync.operators.linking import flag_certificates
 from healthsync.operators.scope import in_scope, out_of_scope
 from healthsync.sources import health
@@ -32,7 +33,7 @@ def enrich_course_enrollments(enrollments: DataFrame, prepared_users: DataFrame,
                               completions: DataFrame) -> DataFrame:
     """Add prepared user fields, course fields (all courses) and the completion state."""
     users = prepared_users.select("user_id", "first_name", "last_name", "org_unit", "trackedEntity")
-    course = courses.select("course_id", "category_id", "category")
+    course = broadcast_if_bounded(courses.select("course_id", "category_id", "category"))
     return (enrollments.join(users, "user_id", "left")
             .join(course, "course_id", "left")
             .join(max_completion(completions), ["user_id", "course_id"], "left")
