@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from healthsync.config import BROADCAST_ROWS
 from healthsync.sources import metadata as md
 
-# Rows a membership list may have and still be broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    Membership lists built from metadata (facilities of a program, elements
-    of a dataset or relay source) are small, but the planner cannot see
-    their size after an explode. They are counted here, at most
-    ``max_rows + 1`` rows and once per job; a larger list is left to the
+    Lookups such as the course catalogue are small, but the planner cannot
+    see their size after filters and joins. They are counted here, at most
+    ``max_rows + 1`` rows and once per job; a larger one is left to the
     planner, which joins it with a shuffle and splits skewed partitions.
+    Membership lists from metadata are sized from the metadata index instead
+    (``metadata.within``), which needs no job.
     """
     counted = md.collect_small(df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")), 1)
     return F.broadcast(df) if counted[0]["n"] <= max_rows else df

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from healthsync.config import DEFAULT_COMBO_CODE, LEGACY_COMBO_CODES
 from healthsync.functions.periods import window_period_list
-from healthsync.operators.sizing import broadcast_if_bounded
 from healthsync.sources import metadata as md
 from healthsync.sources.health import not_deleted
 
@@ -30,20 +29,24 @@ def relay_sources(meta: DataFrame, codes=None) -> DataFrame:
 
 def source_elements(meta: DataFrame, codes=None) -> DataFrame:
     """(source, dataElement): listed elements, blanks dropped, repeats collapsed."""
-    return (relay_sources(meta, codes).select("source", F.explode("members").alias("dataElement"))
+    rows = (relay_sources(meta, codes).select("source", F.explode("members").alias("dataElement"))
             .where(F.col("dataElement").isNotNull() & (F.col("dataElement") != "")).distinct())
+    return md.within(rows, md.list_bound(meta, "relay_source", "n_members", codes=set(codes) if codes else None))
 
 
 def source_element_lists(meta: DataFrame, codes=None) -> DataFrame:
     """(source, elements): each source's listed elements as one array."""
-    return source_elements(meta, codes).groupBy("source").agg(F.collect_set("dataElement").alias("elements"))
+    lists = source_elements(meta, codes).groupBy("source").agg(F.collect_set("dataElement").alias("elements"))
+    return md.within(lists, md.list_bound(meta, "relay_source", "n_members", codes=set(codes) if codes else None))
 
 
 def source_org_units(meta: DataFrame, codes=None) -> DataFrame:
     """(source, orgUnit): org units of each source's org-unit group, read from the destination."""
     groups = md.of_kind(meta, "org_unit_group").select(F.col("uid").alias("group_uid"), "org_units")
-    return (relay_sources(meta, codes).join(groups, "group_uid")
-            .select("source", F.explode("org_units").alias("orgUnit")).distinct())
+    units = (relay_sources(meta, codes).join(groups, "group_uid")
+             .select("source", F.explode("org_units").alias("orgUnit")).distinct())
+    parents = {r["parent"] for r in md.rows_of(meta, "relay_source") if not codes or r["code"] in codes}
+    return md.within(units, md.list_bound(meta, "org_unit_group", "n_org_units", uids=parents))
 
 
 def period_list(spark: SparkSession, start_date, as_of) -> list[str]:
@@ -58,15 +61,15 @@ def scan_data_values(values: DataFrame, meta: DataFrame, codes, start_date=None,
     group's org units and the period window. Repeats stay."""
     periods = period_list(values.sparkSession, start_date, as_of)
     rows = (values.where(F.col("source").isin(*codes) & F.col("period").isin(*periods) & not_deleted())
-            .join(broadcast_if_bounded(source_org_units(meta, codes)), ["source", "orgUnit"], "left_semi"))
+            .join(source_org_units(meta, codes), ["source", "orgUnit"], "left_semi"))
     if filter_elements:
-        rows = rows.join(broadcast_if_bounded(source_elements(meta, codes)), ["source", "dataElement"], "left_semi")
+        rows = rows.join(source_elements(meta, codes), ["source", "dataElement"], "left_semi")
     return rows
 
 
 def filter_any_cell(df: DataFrame, lists: DataFrame, cols=VALUE_COLUMNS) -> DataFrame:
     """Rows where any cell equals an element listed for the row's source."""
-    j = df.join(broadcast_if_bounded(lists), "source", "inner")
+    j = df.join(lists, "source", "inner")
     hit = F.exists(F.array(*[F.col(c).cast("string") for c in cols]),
                    lambda x: F.array_contains(F.col("elements"), x))
     return j.where(hit).drop("elements")

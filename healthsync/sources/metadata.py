@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from healthsync.config import BROADCAST_ROWS
+
 # Most rows a code-to-id lookup may bring to the driver.
 MAX_LOOKUP_ROWS = 100_000
 
@@ -61,7 +63,9 @@ def index(meta: DataFrame) -> list:
     if held is not None and held[0] is meta:
         return held[1]
     rows = meta.where(F.col("kind").isin(*LOOKUP_KINDS)).select(
-        "uid", "kind", "code", "name", "parent", "program_type", "options")
+        "uid", "kind", "code", "name", "parent", "program_type", "options",
+        F.coalesce(F.size("org_units"), F.lit(0)).alias("n_org_units"),
+        F.coalesce(F.size("members"), F.lit(0)).alias("n_members"))
     found = collect_small(rows)
     if len(_INDEX) > 64:
         _INDEX.clear()
@@ -120,10 +124,30 @@ def option_map(meta: DataFrame, option_set_code: str, key: str = "name", value:
     return out
 
 
+def within(df: DataFrame, bound: int) -> DataFrame:
+    """``df`` marked for broadcast when its known row bound is small enough.
+
+    The bound comes from list lengths in the metadata index, so no job runs;
+    beyond the limit the planner joins with a shuffle instead.
+    """
+    return F.broadcast(df) if bound <= BROADCAST_ROWS else df
+
+
+def list_bound(meta: DataFrame, kind: str, column: str, codes=None, uids=None) -> int:
+    """Sum of list lengths (``n_org_units`` or ``n_members``) over matching rows."""
+    total = 0
+    for r in rows_of(meta, kind):
+        if (codes is None or r["code"] in codes) and (uids is None or r["uid"] in uids):
+            total += r[column] or 0
+    return total
+
+
 def program_org_units(meta: DataFrame, program_code: str) -> DataFrame:
-    """Distinct org units assigned to a program, as column ``org_unit``."""
+    """Distinct org units assigned to a program, as column ``org_unit``; marked
+    for broadcast when the program's list is small (see ``within``)."""
     prog = of_kind(meta, "program").where(F.col("code") == program_code)
-    return prog.select(F.explode("org_units").alias("org_unit")).distinct()
+    units = prog.select(F.explode("org_units").alias("org_unit")).distinct()
+    return within(units, list_bound(meta, "program", "n_org_units", codes={program_code}))
 
 
 def members(meta: DataFrame, kinds=("program", "org_unit_group", "dataset")) -> DataFrame:
