@@ -177,3 +177,11 @@ def rejected_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     """Persons whose several learning enrollments make the enrollment plan ambiguous."""
     planned = Inputs(spark, folder).enrollment_changes()
     return planned.where(F.col("change_type") == "rejected").select("user_id", "trackedEntity")
+
+
+def course_scope_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Facilities of linked course enrolments that the course program lacks."""
+    i = Inputs(spark, folder)
+    enriched = c.enrich_course_enrollments(x.extract_enrollments(i.t), i.prepared_users, i.courses,
+                                           x.extract_completions(i.t))
+    return c.course_scope_report(enriched, i.meta)
