@@ -179,7 +179,9 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def save_plan(plan: SyncPlan, run_dir: str, size: int) -> None:
-    """Write every stage's emitted payload as JSON Lines and its batches as Parquet."""
+    """Write every stage's emitted payload as JSON Lines and its batches as
+    Parquet into the (new) run folder; the plan rows are written last and
+    mark the saved plan complete."""
     for stage, kind, envelope, id_col in STAGES:
         records = payloads.emitted(plan.records[kind])
         write_payload(records, f"{run_dir}/payloads", kind)
@@ -189,18 +191,15 @@ def save_plan(plan: SyncPlan, run_dir: str, size: int) -> None:
             subset = records.where(F.col("change_type") == change_type)
             parts.append(batch_payloads(subset, body, envelope, size, order=[id_col])
                          .withColumn("change_type", F.lit(change_type)))
-        parts[0].unionByName(parts[1]).write.mode("overwrite").parquet(f"{run_dir}/batches/{kind}")
-    plan_rows(plan).write.mode("overwrite").parquet(f"{run_dir}/plan")
+        parts[0].unionByName(parts[1]).write.mode("errorifexists").parquet(f"{run_dir}/batches/{kind}")
+    plan_rows(plan).write.mode("errorifexists").parquet(f"{run_dir}/plan")
 
 
 def has_saved_plan(spark: SparkSession, run_dir: str) -> bool:
-    try:
-        spark.read.parquet(f"{run_dir}/plan").limit(1).collect()
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise
+    """Whether the run folder already holds a complete saved plan."""
+    from healthsync.sinks.files import exists
+
+    return exists(spark, f"{run_dir}/plan/_SUCCESS")
 
 
 def deliver_plan(spark: SparkSession, run_dir: str, send, options: ImportOptions) -> DataFrame:

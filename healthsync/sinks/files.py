@@ -1,33 +1,68 @@
-"""File sinks: snapshots and payload folders."""
+"""File sinks: snapshots and payload folders.
+
+Nothing here deletes or overwrites: a snapshot is replaced by writing a new
+version folder beside the old ones (readers take the latest), and run-folder
+outputs must not exist yet.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def new_version() -> str:
+    """A version name that sorts after every earlier one."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
-def write_snapshot(df: DataFrame, folder: str, name: str, csv: bool = True) -> int:
-    """Overwrite ``<folder>/<name>`` as Parquet, optionally with a CSV copy.
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest ``version=...`` folder below ``folder``, or None."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    versions = sorted(n for n in names if n.startswith("version="))
+    return f"{folder.rstrip('/')}/{versions[-1]}" if versions else None
+
+
+def write_snapshot(df: DataFrame, folder: str, name: str, csv: bool = True, version: str | None = None) -> int:
+    """Write a new version of snapshot ``name`` below ``folder``, optionally with a CSV copy.
 
     The CSV copy is written from the saved Parquet, so the query behind
     ``df`` runs once. Returns the number of rows written.
     """
-    path = f"{folder.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    version = version or new_version()
+    path = f"{folder.rstrip('/')}/{name}/version={version}"
+    df.write.mode("errorifexists").parquet(path)
     spark = df.sparkSession
     saved = spark.read.schema(df.schema).parquet(path)
     if csv:
-        saved.write.mode("overwrite").option("header", True).csv(f"{path}_csv")
+        saved.write.mode("errorifexists").option("header", True).csv(
+            f"{folder.rstrip('/')}/{name}_csv/version={version}")
     return saved.count()
 
 
 def write_payload(df: DataFrame, run_dir: str, name: str) -> str:
-    """Keep a payload as JSON Lines in ``<run_dir>/<name>``; null fields are written."""
+    """Keep a payload as JSON Lines in ``<run_dir>/<name>``, which must be new; null fields are written."""
     path = f"{run_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
     return path
 
 
 def read_payload(spark, path: str, schema) -> DataFrame:
     """Read a payload folder back with the schema it was written with."""
     return spark.read.schema(schema).json(path)
-

@@ -49,8 +49,13 @@ def read_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataF
 
 
 def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One snapshot written by the extract job."""
-    return spark.read.schema(schemas.SNAPSHOTS[name]).parquet(f"{folder.rstrip('/')}/{name}")
+    """The latest version of one snapshot written by the extract job."""
+    from healthsync.sinks.files import latest_version
+
+    path = latest_version(spark, f"{folder.rstrip('/')}/{name}")
+    if path is None:
+        raise FileNotFoundError(f"no snapshot {name} in {folder}")
+    return spark.read.schema(schemas.SNAPSHOTS[name]).parquet(path)
 
 
 def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict | None = None,

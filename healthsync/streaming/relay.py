@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from healthsync.config import BATCH_SIZE, ImportOptions
 from healthsync.operators.batching import batch_payloads
 from healthsync.plans import relay
 from healthsync.sinks import delivery
+from healthsync.sinks.files import exists
 from healthsync.streaming import read_table_stream, run_available
 
 
@@ -23,10 +26,12 @@ def stream_relay(spark: SparkSession, source_folder: str, meta: DataFrame, run_d
                  glob: str | None = None, size: int = BATCH_SIZE) -> DataFrame:
     """Deliver selected values batch by batch and keep what was delivered.
 
-    Each micro-batch is packed into envelopes of at most ``size`` values and
-    sent; its rows and receipts are written under its epoch id. A replayed
-    epoch whose receipts are all OK is not sent again, and its files are
-    replaced rather than appended, so nothing is lost or repeated.
+    Each micro-batch is written under its epoch and a fresh attempt id,
+    packed into envelopes of at most ``size`` values and sent; receipts name
+    the epoch and attempt. A replayed epoch that already has OK receipts is
+    not sent again. Delivered rows are those of attempts whose receipts are
+    all OK, so a replay after a failure neither loses nor repeats a row, and
+    nothing is ever overwritten.
     """
     codes = codes or relay.all_sources(meta)
     values = read_table_stream(spark, source_folder, "data_values", schemas.HEALTH["data_values"], max_files, glob)
@@ -34,21 +39,33 @@ def stream_relay(spark: SparkSession, source_folder: str, meta: DataFrame, run_d
     delivered_dir, receipts_dir = f"{run_dir}/delivered", f"{run_dir}/receipts"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        stage = f"relay-{epoch_id:010d}"
+        prefix = f"relay-{epoch_id:010d}-"
         done = delivery.read_receipts(spark, receipts_dir)
-        if done is not None and done.where((F.col("stage") == stage) & (F.col("status") == "OK")).limit(1).count():
-            return
-        rows = batch.withColumn("epoch", F.lit(epoch_id))
-        rows.write.mode("overwrite").parquet(f"{delivered_dir}/epoch={epoch_id}")
-        saved = spark.read.parquet(f"{delivered_dir}/epoch={epoch_id}")
+        if done is not None:
+            attempts = done.where(F.col("stage").startswith(prefix)).groupBy("stage").agg(
+                F.bool_and(F.col("status") == "OK").alias("ok"))
+            if attempts.where("ok").limit(1).count():
+                return
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{delivered_dir}/epoch={epoch_id}/attempt={attempt}"
+        batch.write.mode("errorifexists").parquet(path)
+        saved = spark.read.parquet(path)
         batches = batch_payloads(saved, relay.RECORD_COLUMNS, "dataValues", size)
-        sent = delivery.write_receipts(delivery.deliver_batches(batches, send, options, stage), receipts_dir)
+        sent = delivery.write_receipts(delivery.deliver_batches(batches, send, options, prefix + attempt),
+                                       receipts_dir)
         delivery.check_import(delivery.import_summary(sent))
 
     run_available(selected.writeStream.foreachBatch(handle), f"{run_dir}/checkpoint")
-    try:
-        return spark.read.parquet(delivered_dir).select("source", *relay.RECORD_COLUMNS)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], "source string, " + ", ".join(f"{c} string" for c in relay.RECORD_COLUMNS))
-        raise
+    return delivered_rows(spark, delivered_dir, receipts_dir)
+
+
+def delivered_rows(spark: SparkSession, delivered_dir: str, receipts_dir: str) -> DataFrame:
+    """Rows of every attempt whose receipts are all OK."""
+    empty = spark.createDataFrame([], "source string, " + ", ".join(f"{c} string" for c in relay.RECORD_COLUMNS))
+    receipts = delivery.read_receipts(spark, receipts_dir)
+    if receipts is None or not exists(spark, delivered_dir):
+        return empty
+    ok = (receipts.groupBy("stage").agg(F.bool_and(F.col("status") == "OK").alias("ok")).where("ok")
+          .select(F.substring_index("stage", "-", -1).alias("attempt")))
+    rows = spark.read.parquet(delivered_dir)
+    return rows.join(F.broadcast(ok), "attempt", "left_semi").select("source", *relay.RECORD_COLUMNS)
