@@ -90,18 +90,6 @@ SNAPSHOTS = {
                            ("quiz_name", S), ("completion_state", L), ("time_modified", TS)),
 }
 
-# A page of events as returned by the tracker API: the list arrives under
-# 'events' or under 'instances', with paging fields beside it.
-EVENT_PAGE = T.StructType([
-    T.StructField("events", T.ArrayType(HEALTH["tracker_events"]), True),
-    T.StructField("instances", T.ArrayType(HEALTH["tracker_events"]), True),
-    T.StructField("pager", _struct(("page", L), ("pageSize", L), ("total", L), ("pageCount", L)), True),
-    T.StructField("page", L, True),
-    T.StructField("pageSize", L, True),
-    T.StructField("totalInstances", L, True),
-    T.StructField("totalPages", L, True),
-])
-
 # One import report per delivered batch.
 RECEIPT = _struct(("stage", S), ("batch_id", L), ("records", L), ("change_type", S), ("status", S), ("created", L),
                   ("updated", L), ("deleted", L), ("ignored", L), ("mode", S), ("strategy", S),

@@ -7,22 +7,37 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from healthsync import schemas
 
 PAGE_SIZE = 5000
 
 
-def parse_event_pages(pages: DataFrame, column: str = "value") -> DataFrame:
-    """One typed row per event from a column of page documents.
+def page_schema(key: str, record: T.StructType) -> T.StructType:
+    """Envelope of a page whose records sit under ``key`` or under 'instances'."""
+    fields = [T.StructField(key, T.ArrayType(record), True)]
+    if key != "instances":
+        fields.append(T.StructField("instances", T.ArrayType(record), True))
+    return T.StructType(fields)
+
+
+def parse_documents(pages: DataFrame, key: str, record: T.StructType, column: str = "value") -> DataFrame:
+    """One typed row per record from a column of page documents.
 
-    A page holds its events under 'events' or under 'instances', next to
-    paging fields; both envelopes are read with one explicit schema, so no
-    schema is inferred and an empty input keeps the event schema.
+    Records sit under their own name (``key``) or under 'instances', next to
+    paging fields that are ignored here. The explicit ``record`` schema means
+    nothing is inferred, and an empty input keeps that schema.
     """
-    parsed = pages.select(F.from_json(F.col(column), schemas.EVENT_PAGE).alias("p"))
-    rows = parsed.select(F.explode(F.coalesce(F.col("p.events"), F.col("p.instances"))).alias("e"))
-    return rows.select("e.*")
+    parsed = pages.select(F.from_json(F.col(column), page_schema(key, record)).alias("p"))
+    lists = [F.col(f"p.{key}")] + ([F.col("p.instances")] if key != "instances" else [])
+    rows = parsed.select(F.explode(F.coalesce(*lists)).alias("r"))
+    return rows.select("r.*")
+
+
+def parse_event_pages(pages: DataFrame, column: str = "value") -> DataFrame:
+    """Tracker event rows from pages holding them under 'events' or 'instances'."""
+    return parse_documents(pages, "events", schemas.HEALTH["tracker_events"], column)
 
 
 def read_event_pages(spark: SparkSession, path: str) -> DataFrame:
