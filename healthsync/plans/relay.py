@@ -28,9 +28,10 @@ def relay_sources(meta: DataFrame, codes=None) -> DataFrame:
 
 
 def source_elements(meta: DataFrame, codes=None) -> DataFrame:
-    """(source, dataElement): listed elements, blanks dropped, repeats collapsed."""
+    """(source, dataElement): listed elements, blanks dropped. Repeats are left
+    in: every use is a semi join or a set, which collapses them."""
     rows = (relay_sources(meta, codes).select("source", F.explode("members").alias("dataElement"))
-            .where(F.col("dataElement").isNotNull() & (F.col("dataElement") != "")).distinct())
+            .where(F.col("dataElement").isNotNull() & (F.col("dataElement") != "")))
     return md.within(rows, md.list_bound(meta, "relay_source", "n_members", codes=set(codes) if codes else None))
 
 
@@ -44,7 +45,7 @@ def source_org_units(meta: DataFrame, codes=None) -> DataFrame:
     """(source, orgUnit): org units of each source's org-unit group, read from the destination."""
     groups = md.of_kind(meta, "org_unit_group").select(F.col("uid").alias("group_uid"), "org_units")
     units = (relay_sources(meta, codes).join(groups, "group_uid")
-             .select("source", F.explode("org_units").alias("orgUnit")).distinct())
+             .select("source", F.explode("org_units").alias("orgUnit")))
     parents = {r["parent"] for r in md.rows_of(meta, "relay_source") if not codes or r["code"] in codes}
     return md.within(units, md.list_bound(meta, "org_unit_group", "n_org_units", uids=parents))
 

@@ -143,10 +143,12 @@ def list_bound(meta: DataFrame, kind: str, column: str, codes=None, uids=None) -
 
 
 def program_org_units(meta: DataFrame, program_code: str) -> DataFrame:
-    """Distinct org units assigned to a program, as column ``org_unit``; marked
-    for broadcast when the program's list is small (see ``within``)."""
+    """Org units assigned to a program, as column ``org_unit``; marked for
+    broadcast when the program's list is small (see ``within``). Repeats are
+    kept: semi and anti joins ignore them, and callers that need distinct
+    units ask for them, so no shuffle is spent here."""
     prog = of_kind(meta, "program").where(F.col("code") == program_code)
-    units = prog.select(F.explode("org_units").alias("org_unit")).distinct()
+    units = prog.select(F.explode("org_units").alias("org_unit"))
     return within(units, list_bound(meta, "program", "n_org_units", codes={program_code}))
 
 
