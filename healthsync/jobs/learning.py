@@ -185,3 +185,15 @@ def course_scope_report(spark: SparkSession, folder: str) -> DataFrame:
     enriched = c.enrich_course_enrollments(x.extract_enrollments(i.t), i.prepared_users, i.courses,
                                            x.extract_completions(i.t))
     return c.course_scope_report(enriched, i.meta)
+
+
+def attribute_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile fields of linked users that differ from their persons, by kind of difference."""
+    i = Inputs(spark, folder)
+    fields = list(md.attribute_uids(i.meta, ENTITY_ATTRIBUTES))
+    return u.attribute_differences(i.prepared_users, i.entities, fields)
+
+
+def course_completion_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per course: linked enrolments, completions, certificates and existing events."""
+    return c.completion_summary(Inputs(spark, folder).progress_full())

@@ -115,3 +115,13 @@ def course_event_changes_full(progress: DataFrame, events: DataFrame, fields=Non
 def course_event_changes(progress: DataFrame, events: DataFrame, fields=None) -> DataFrame:
     return course_event_changes_full(progress, events, fields).select(
         "event", "trackedEntity", "orgUnit", "user_id", "course_id", "occurredAt", "change_type")
+
+
+def completion_summary(progress: DataFrame) -> DataFrame:
+    """Per course: enrolments of linked users ready to sync, how many completed,
+    how many were certified and how many already have an event."""
+    return progress.groupBy("course_id", "module", "category").agg(
+        F.count(F.lit(1)).alias("enrollments"),
+        F.sum(F.when(F.col("completion_status") == "1", 1).otherwise(0)).cast("long").alias("completed"),
+        F.sum(F.when(F.col("certificate_issued"), 1).otherwise(0)).cast("long").alias("certified"),
+        F.count("event").alias("with_event"))

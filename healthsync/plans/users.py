@@ -98,3 +98,28 @@ def log_stage_counts(counts: DataFrame) -> dict[str, int]:
     for reason, rows in sorted(found.items()):
         log.info("prepare users: %s %d rows", reason, rows)
     return found
+
+
+def attribute_differences(prepared: DataFrame, entities: DataFrame, fields) -> DataFrame:
+    """Per compared field, linked users whose value differs from their person's.
+
+    ``cleared``: the platform has no value but the person has one (never
+    sent); ``added``: the person lacks a value the platform has; ``changed``:
+    both hold different values. One aggregate pass, then one row per field.
+    """
+    dest = entities.select("trackedEntity", F.col("orgUnit").alias("__d_org_unit"),
+                           *[F.col(f).alias(f"__d_{f}") for f in fields])
+    j = prepared.where(F.col("trackedEntity").isNotNull()).join(dest, "trackedEntity")
+    sums = []
+    for f in ["org_unit", *fields]:
+        src, dst = F.col(f).cast("string"), F.col(f"__d_{f}").cast("string")
+        sums += [F.sum(F.when(src.isNull() & dst.isNotNull(), 1).otherwise(0)).alias(f"{f}__cleared"),
+                 F.sum(F.when(src.isNotNull() & dst.isNull(), 1).otherwise(0)).alias(f"{f}__added"),
+                 F.sum(F.when(src.isNotNull() & dst.isNotNull() & (src != dst), 1).otherwise(0)).alias(f"{f}__changed")]
+    totals = j.agg(*sums)
+    rows = [F.struct(F.lit(f).alias("field"), F.coalesce(F.col(f"{f}__cleared"), F.lit(0)).cast("long").alias("cleared"),
+                     F.coalesce(F.col(f"{f}__added"), F.lit(0)).cast("long").alias("added"),
+                     F.coalesce(F.col(f"{f}__changed"), F.lit(0)).cast("long").alias("changed"))
+            for f in ["org_unit", *fields]]
+    out = totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return out.withColumn("differing", F.col("cleared") + F.col("added") + F.col("changed"))
