@@ -19,5 +19,4 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     Membership lists from metadata are sized from the metadata index instead
     (``metadata.within``), which needs no job.
     """
-    counted = md.collect_small(df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")), 1)
-    return F.broadcast(df) if counted[0]["n"] <= max_rows else df
+    return F.broadcast(df) if md.bounded_count(df, max_rows) <= max_rows else df

@@ -17,30 +17,33 @@ from healthsync.config import BROADCAST_ROWS
 # Most rows a code-to-id lookup may bring to the driver.
 MAX_LOOKUP_ROWS = 100_000
 
-# Lookups already collected in this job, keyed by the plan that computed them.
-_LOOKUPS: dict = {}
+# Row-count checks already made in this job, keyed by the plan that was counted.
+# They only steer broadcast decisions, so a stale entry costs speed, never rows.
+_COUNTS: dict = {}
 
 
 def clear_lookup_cache() -> None:
     """Forget collected lookups; jobs call this when they start reading tables."""
-    _LOOKUPS.clear()
+    _COUNTS.clear()
     _INDEX.clear()
 
 
 def collect_small(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> list:
-    """Collect a lookup that is known to be small, failing loudly if it is not.
+    """Collect a lookup that is known to be small, failing loudly if it is not."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"lookup has more than {limit} rows; join it instead of collecting it")
+    return rows
 
-    The same lookup asked for twice within a job is collected once.
-    """
+
+def bounded_count(df: DataFrame, limit: int) -> int:
+    """Rows of ``df``, counting at most ``limit + 1``; remembered per plan within a job."""
     key = (df.semanticHash(), limit)
-    if key not in _LOOKUPS:
-        rows = df.limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"lookup has more than {limit} rows; join it instead of collecting it")
-        if len(_LOOKUPS) > 1024:
-            _LOOKUPS.clear()
-        _LOOKUPS[key] = rows
-    return _LOOKUPS[key]
+    if key not in _COUNTS:
+        if len(_COUNTS) > 1024:
+            _COUNTS.clear()
+        _COUNTS[key] = df.limit(limit + 1).count()
+    return _COUNTS[key]
 
 
 def of_kind(meta: DataFrame, kind: str) -> DataFrame:
@@ -58,7 +61,8 @@ _INDEX: dict = {}
 
 def index(meta: DataFrame) -> list:
     """Lookup-sized metadata rows (uid, kind, code, name, parent, program_type,
-    options), read in one job and shared by every lookup of the job."""
+    options, list lengths), read in one job and shared by every lookup made
+    with the same metadata DataFrame; a new read of the table reads them anew."""
     held = _INDEX.get(id(meta))
     if held is not None and held[0] is meta:
         return held[1]

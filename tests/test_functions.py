@@ -116,3 +116,20 @@ def test_periods(spark):
     assert [r["period"] for r in year_months(spark, 2024, "2024-04-01").collect()] == ["202401", "202402", "202403"]
     assert [r["period"] for r in months_between_dates(spark, "2024-01-15", "2024-04-30").collect()] == \
         ["202402", "202403", "202404"]
+
+
+def test_lookups_follow_rewritten_metadata(spark, tmp_path):
+    from healthsync.schemas import HEALTH
+    from healthsync.sources import metadata as md
+
+    path = str(tmp_path / "hmis_metadata.parquet")
+
+    def program(uid):
+        # one made-up program row
+        return spark.createDataFrame([(uid, "program", "Digital", "LEARNING", None, None, None, None, None, None)],
+                                     HEALTH["hmis_metadata"])
+
+    program("OLDuid00001").write.parquet(path)
+    assert md.uid_of(spark.read.schema(HEALTH["hmis_metadata"]).parquet(path), "program", "LEARNING") == "OLDuid00001"
+    program("NEWuid00002").write.mode("overwrite").parquet(path)
+    assert md.uid_of(spark.read.schema(HEALTH["hmis_metadata"]).parquet(path), "program", "LEARNING") == "NEWuid00002"
