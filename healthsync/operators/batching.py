@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from healthsync.config import BATCH_SIZE
 from healthsync.functions import col
-from healthsync.session import work_dir
+from healthsync.session import materialize
 
 
 def with_row_index(df: DataFrame, order: list | None, name: str = "id") -> DataFrame:
@@ -15,19 +15,18 @@ def with_row_index(df: DataFrame, order: list | None, name: str = "id") -> DataF
 
     The frame is range-sorted (or left as it is when no order is needed),
     each row tagged with its partition and its position inside it, and the
-    result checkpointed so both passes below see the same rows in the same
-    places. Per-partition counts (one row per partition, a size bound
+    result written once to the shared work folder, so both passes below see
+    the same rows in the same places. Per-partition counts (one row per partition, a size bound
     independent of the data) give each partition its starting offset. No
     single task ever holds the whole table.
     """
-    work_dir(df.sparkSession)
     ordered = df
     if order:
         ordered = df.orderBy(*[col(c) if isinstance(c, str) else c for c in order])
     tagged = (ordered
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged, "row-index")
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select("__pid", (F.sum("__n").over(running) - F.col("__n")).alias("__offset"))

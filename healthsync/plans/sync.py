@@ -79,7 +79,7 @@ def plan_sync(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame, m
     planned against them; it never reaches a payload. With ``materialize``
     the person-level results that several stages share (flat persons,
     prepared users with planned ids, the person and enrollment plans, and the
-    persons as they will be) are checkpointed to the shared work folder: each
+    persons as they will be) are written once to the shared work folder: each
     is computed once, later stages start from short plans, and a lost
     executor does not recompute earlier stages.
     """
@@ -171,11 +171,10 @@ def rerun_check(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame,
 
 
 def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut a long lineage with a reliable checkpoint in the shared work folder."""
-    from healthsync.session import work_dir
+    """Cut a long lineage by writing the frame once to the shared work folder."""
+    from healthsync.session import materialize
 
-    work_dir(spark)
-    return df.checkpoint(eager=True)
+    return materialize(df, "sync-stage")
 
 
 def save_plan(plan: SyncPlan, run_dir: str, size: int) -> None:
