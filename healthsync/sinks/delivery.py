@@ -36,18 +36,30 @@ class ValidatingDestination:
         return report("OK", ignored=records)
 
 
+def local_path(path: str) -> str:
+    """A plain file-system path for ``path``, which may be a ``file:`` URI."""
+    from urllib.parse import urlparse
+
+    parsed = urlparse(path)
+    if parsed.scheme == "file":
+        return parsed.path
+    if parsed.scheme and len(parsed.scheme) > 1:
+        raise ValueError(f"FolderDestination needs a mounted file-system path, not {path}")
+    return path
+
+
 class FolderDestination:
     """A destination that stores each batch as a JSON file under ``root``.
 
     Files are named by stage, change type and batch id and replaced
     atomically, so resending a batch leaves one copy. VALIDATE mode stores
     nothing. The strategy decides which batches are imported: CREATE ignores
-    updates and UPDATE ignores creates. ``root`` must be visible to every
-    executor.
+    updates and UPDATE ignores creates. ``root`` (a path or ``file:`` URI)
+    must be a folder every executor mounts.
     """
 
     def __init__(self, root: str):
-        self.root = root
+        self.root = local_path(root)
 
     def __call__(self, payload: str, options: dict, change_type: str | None = None,
                  stage: str = "payload", batch_id: int = 0) -> dict:
