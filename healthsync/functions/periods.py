@@ -78,12 +78,15 @@ def trailing_months(spark: SparkSession, as_of, n: int = 6) -> DataFrame:
 
 
 def year_months(spark: SparkSession, year: int, as_of) -> DataFrame:
+    """Rows of ``period`` for ``year_month_list``."""
     return spark.createDataFrame([(p,) for p in year_month_list(year, as_of)], "period string")
 
 
 def months_between_dates(spark: SparkSession, start, end) -> DataFrame:
+    """Rows of ``period`` for the months wholly inside [start, end]."""
     return spark.createDataFrame([(p,) for p in months_between_list(start, end)], "period string")
 
 
 def window_periods(spark: SparkSession, start_date, as_of) -> DataFrame:
+    """Rows of ``period`` for the relay window."""
     return spark.createDataFrame([(p,) for p in window_period_list(start_date, as_of)], "period string")

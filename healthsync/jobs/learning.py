@@ -72,17 +72,20 @@ class Inputs:
 
 
 def attach_courses(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades with course name, module and class taken from complete courses only."""
     i = Inputs(spark, folder)
     return linking.attach_courses(i.grades, i.courses).select(
         "user_id", "course_id", "score", "item_name", "time_modified", "course_name", "module", "category")
 
 
 def course_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct grade item name classified as pre-test, post-test or neither."""
     names = Inputs(spark, folder).grades.select("item_name").distinct()
     return names.select("item_name", stage_of("item_name").alias("course_stage"))
 
 
 def link_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades of users with a person and a learning enrollment, one row per person and enrollment."""
     i = Inputs(spark, folder)
     attached = linking.attach_courses(i.grades, i.courses)
     return g.link_enrollments(attached, i.entities, i.learning_enrollments).select(
@@ -90,10 +93,12 @@ def link_enrollments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-deleted grade events of the learning program with their values as typed columns."""
     return Inputs(spark, folder).learning_events
 
 
 def match_existing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared grade rows with the id of each existing event that matches them."""
     i = Inputs(spark, folder)
     rows = g.prepare_grades_unmatched(i.grades, i.courses, i.entities, i.learning_enrollments, i.meta)
     return g.match_existing_events(rows, i.learning_events).select(
@@ -101,45 +106,54 @@ def match_existing_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades linked to persons, enrollments and existing events, ready to compare."""
     return Inputs(spark, folder).prepared_grades()
 
 
 def grade_event_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned grade events: create, update or unchanged per final event id."""
     i = Inputs(spark, folder)
     return g.grade_event_changes(i.prepared_grades(), i.learning_events, g.mapped_fields(i.meta))
 
 
 def max_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest quiz completion state per user and course."""
     return c.max_completion(x.extract_completions(tables(spark, folder)))
 
 
 def flag_certificates(spark: SparkSession, folder: str) -> DataFrame:
+    """Course enrolments flagged with whether a certificate exists for the user and course."""
     t = tables(spark, folder)
     return linking.flag_certificates(x.extract_enrollments(t), x.extract_certificates(t))
 
 
 def enrich_course_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+    """Course enrolments with prepared user fields, course fields and completion state."""
     i = Inputs(spark, folder)
     return c.enrich_course_enrollments(x.extract_enrollments(i.t), i.prepared_users, i.courses,
                                        x.extract_completions(i.t))
 
 
 def course_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Course enrolments of linked users with certificate, completion and existing event."""
     return Inputs(spark, folder).progress_full().select(
         "user_id", "course_id", "trackedEntity", "org_unit", "enrollment_date", "module", "category",
         "certificate_issued", "completion_status", "event")
 
 
 def course_event_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned course-enrolment events: create, update or unchanged per final event id."""
     i = Inputs(spark, folder)
     return c.course_event_changes(i.progress_full(), i.course_events, c.mapped_fields(i.meta))
 
 
 def distinct_modules(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct module (category) id and name pairs of the courses."""
     return opt.distinct_modules(x.extract_courses(tables(spark, folder)))
 
 
 def missing_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Course and module options the destination's option sets lack."""
     t = tables(spark, folder)
     return opt.missing_options(x.extract_courses(t), t["hmis_metadata"]).drop("option_set_uid")
 

@@ -21,31 +21,37 @@ def _base(spark, folder):
 
 
 def scan_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons of the health system as flat rows with profile attributes as columns."""
     t = tables(spark, folder)
     return health.scan_entities(t["tracked_entities"], t["hmis_metadata"])
 
 
 def latest_entity_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """One person per platform user: the latest created, ties to the greater id."""
     return linking.latest_entity_per_user(scan_entities(spark, folder))
 
 
 def in_scope_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose facility belongs to both the learning and the course program."""
     t = tables(spark, folder)
     return u.in_scope_users(x.extract_users(t), t["hmis_metadata"])
 
 
 def program_scope_report(spark: SparkSession, folder: str, program: str = LEARNING) -> DataFrame:
+    """Facilities of users missing from a program's org units, with rows affected."""
     t = tables(spark, folder)
     return u.program_scope_report(x.extract_users(t), t["hmis_metadata"], program)
 
 
 def link_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """In-scope users with the id of their latest person, null when they have none."""
     t, meta, entities = _base(spark, folder)
     return linking.link_entities(u.in_scope_users(x.extract_users(t), meta),
                                  linking.latest_entity_per_user(entities))
 
 
 def drop_duplicated_users(spark: SparkSession, folder: str) -> DataFrame:
+    """In-scope users whose user id occurs exactly once."""
     from healthsync.operators.dedupe import drop_duplicated_keys
 
     t = tables(spark, folder)
@@ -53,6 +59,7 @@ def drop_duplicated_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_moved_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked users kept only when their facility is their person's current org unit."""
     t, meta, entities = _base(spark, folder)
     linked = linking.link_entities(u.in_scope_users(x.extract_users(t), meta),
                                    linking.latest_entity_per_user(entities))
@@ -60,16 +67,19 @@ def drop_moved_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible, linked and option-coded users ready to compare with persons."""
     t, meta, entities = _base(spark, folder)
     return u.prepare_users(x.extract_users(t), entities, meta)
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the users snapshot by the first preparation step that drops them."""
     t, meta, entities = _base(spark, folder)
     return u.stage_counts(x.extract_users(t), entities, meta)
 
 
 def entity_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned person creates and updates for the prepared users."""
     t, meta, entities = _base(spark, folder)
     prepared = u.prepare_users(x.extract_users(t), entities, meta)
     return changes.entity_changes(prepared, entities, md.attribute_uids(meta, ENTITY_ATTRIBUTES))
@@ -85,11 +95,13 @@ def assign_uids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_enrollments(spark: SparkSession, folder: str, program: str = LEARNING) -> DataFrame:
+    """Program enrollments of one program as flat rows."""
     t = tables(spark, folder)
     return health.scan_enrollments(t["tracked_entities"], t["hmis_metadata"], program)
 
 
 def enrollment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """One planned ACTIVE learning enrollment per prepared user."""
     t, meta, entities = _base(spark, folder)
     prepared = u.prepare_users(x.extract_users(t), entities, meta)
     planned = changes.entity_changes(prepared, entities, md.attribute_uids(meta, ENTITY_ATTRIBUTES))

@@ -33,12 +33,14 @@ def _cells_per_period(values: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def trailing_months(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The six full months before the as-of month, with the aggregate cells held for each."""
     wanted = periods.trailing_months(spark, as_of)
     out = _cells_per_period(tables(spark, folder, ["data_values"])["data_values"], wanted)
     return out.select("position", "period", "cells")
 
 
 def year_months(spark: SparkSession, folder: str, year: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly periods of a year (finished months only for the current year) with their cells."""
     year = year or periods._date(as_of).year
     wanted = periods.year_months(spark, year, as_of)
     return _cells_per_period(tables(spark, folder, ["data_values"])["data_values"], wanted).select("period", "cells")
@@ -46,6 +48,7 @@ def year_months(spark: SparkSession, folder: str, year: int | None = None, as_of
 
 def scan_data_values(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE, start_date=None,
                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Non-deleted cells of one source server for its listed elements, facilities and window."""
     t = tables(spark, folder, ["data_values", "hmis_metadata"])
     rows = relay.scan_data_values(t["data_values"], t["hmis_metadata"], [source], start_date, as_of)
     return rows.select(*relay.VALUE_COLUMNS)
@@ -53,22 +56,26 @@ def scan_data_values(spark: SparkSession, folder: str, source: str = DEFAULT_SOU
 
 def relay_filter_and_recode(spark: SparkSession, folder: str, source: str = DEFAULT_SOURCE, start_date=None,
                             as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One source's rows with any listed cell, legacy default combos recoded."""
     t = tables(spark, folder, ["data_values", "hmis_metadata"])
     return relay.filter_and_recode(t["data_values"], t["hmis_metadata"], [source], start_date,
                                    as_of).select(*relay.VALUE_COLUMNS)
 
 
 def relay_values(spark: SparkSession, folder: str, start_date=None, as_of=DEFAULT_AS_OF, sources=None) -> DataFrame:
+    """Values to relay from every source server: listed, recent, recoded, never summed."""
     t = tables(spark, folder, ["data_values", "hmis_metadata"])
     return relay.relay_values(t["data_values"], t["hmis_metadata"], sources, start_date, as_of)
 
 
 def batch_payloads(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Relay values packed into JSON envelopes of at most 5,000 values each."""
     rows = relay_values(spark, folder, as_of=as_of)
     return pack(rows, relay.RECORD_COLUMNS, "dataValues")
 
 
 def upsert_relay_values(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Central values merged with relayed values, one row per cell key."""
     t = tables(spark, folder, ["data_values", "hmis_metadata"])
     values, meta = t["data_values"], t["hmis_metadata"]
     central = values.where((F.col("source") == "central") & health.not_deleted())
@@ -76,14 +83,17 @@ def upsert_relay_values(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
 
 
 def late_value_report(spark: SparkSession, folder: str, lag_days: int = 60) -> DataFrame:
+    """Monthly cells per source and period, and how many were entered late."""
     return relay.late_value_report(tables(spark, folder, ["data_values"])["data_values"], lag_days)
 
 
 def explode_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Org units of every program, org-unit group and dataset as flat pairs."""
     return md.members(tables(spark, folder, ["hmis_metadata"])["hmis_metadata"])
 
 
 def option_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per option of every option set, for reporting tables."""
     return bi.option_tables(tables(spark, folder, ["hmis_metadata"])["hmis_metadata"])
 
 
@@ -96,18 +106,21 @@ def export_row_index(spark: SparkSession, folder: str, option_set: str = "POSITI
 
 
 def dataset_tables(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Central aggregate values of each dataset's elements and facilities, with names."""
     t = tables(spark, folder, ["data_values", "hmis_metadata"])
     return bi.dataset_tables(t["data_values"], t["hmis_metadata"], as_of)
 
 
 def flatten_program_events(spark: SparkSession, folder: str, program: str = SUPERVISION,
                            as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One wide reporting table of a program's events, a typed column per element."""
     t = tables(spark, folder, ["tracker_events", "hmis_metadata"])
     return bi.flatten_program_events(t["tracker_events"], t["hmis_metadata"], program, as_of)
 
 
 def attach_entity_attributes(spark: SparkSession, folder: str, program: str = MENTORSHIP,
                              as_of=DEFAULT_AS_OF) -> DataFrame:
+    """A registration program's events with attributes of their person at the same org unit."""
     t = tables(spark, folder, ["tracker_events", "tracked_entities", "hmis_metadata"])
     meta = t["hmis_metadata"]
     rows = bi.program_events(t["tracker_events"], md.uid_of(meta, "program", program), as_of)

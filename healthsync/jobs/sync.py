@@ -27,6 +27,7 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def plan(spark: SparkSession, folder: str) -> s.SyncPlan:
+    """The sync plan of the five stages over the tables of ``folder``."""
     snapshots, entities, events, meta = _inputs(spark, folder)
     return s.plan_sync(snapshots, entities, events, meta, CREATED_AT)
 
@@ -43,6 +44,7 @@ def sync_rerun_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """All four tracker payloads with no diff, reusing ids found by natural keys."""
     snapshots, entities, events, meta = _inputs(spark, folder)
     return s.full_payloads(snapshots, entities, events, meta)
 
@@ -77,12 +79,14 @@ def sample_payload(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def apply_entity_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons after merging the planned person changes."""
     snapshots, entities, events, meta = _inputs(spark, folder)
     p = s.plan_sync(snapshots, entities, events, meta, CREATED_AT)
     return merge.apply_entity_changes(entities, p.entities, md.uid_of(meta, "tracked_entity_type"), CREATED_AT)
 
 
 def apply_event_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Grade events after merging the planned grade-event changes."""
     records, _ = _grade_records(spark, folder)
     t = tables(spark, folder, ["tracker_events", "hmis_metadata"])
     return merge.apply_event_changes(t["tracker_events"], records, md.uid_of(t["hmis_metadata"], "program", LEARNING),

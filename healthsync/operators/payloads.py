@@ -29,17 +29,20 @@ def data_values(fields, elements: dict) -> Column:
 
 
 def entity_records(changes: DataFrame, entity_type: str) -> DataFrame:
+    """Person payload records: id, type, org unit and sent attributes."""
     return changes.select("trackedEntity", F.lit(entity_type).alias("trackedEntityType"), "orgUnit",
                           "attributes", "change_type")
 
 
 def enrollment_records(changes: DataFrame, program: str, entity_type: str) -> DataFrame:
+    """Program enrollment payload records."""
     return changes.select("enrolledAt", "enrollment", F.col("enrolledAt").alias("occurredAt"), "orgUnit",
                           F.lit(program).alias("program"), "status", "trackedEntity",
                           F.lit(entity_type).alias("trackedEntityType"), "change_type")
 
 
 def grade_event_records(changes: DataFrame, program: str, stage: str, elements: dict) -> DataFrame:
+    """Grade event payload records with their data values."""
     return changes.select(F.lit(program).alias("program"), "event", F.lit(stage).alias("programStage"),
                           "orgUnit", "trackedEntity", "enrollment",
                           F.col("time_modified").alias("occurredAt"),
@@ -47,12 +50,14 @@ def grade_event_records(changes: DataFrame, program: str, stage: str, elements:
 
 
 def course_event_records(changes: DataFrame, program: str, stage: str, elements: dict) -> DataFrame:
+    """Course-enrolment event payload records with their data values."""
     return changes.select(F.lit(program).alias("program"), "event", F.lit(stage).alias("programStage"),
                           "orgUnit", "trackedEntity", "occurredAt",
                           data_values(COURSE_EVENT_FIELDS, elements).alias("dataValues"), "change_type")
 
 
 def option_records(options: DataFrame) -> DataFrame:
+    """Option payload records with the option set they belong to."""
     return options.select("id", "name", "code", F.struct(F.col("option_set_uid").alias("id")).alias("optionSet"),
                           F.lit("create").alias("change_type"))
 

@@ -64,6 +64,7 @@ def course_progress_full(enrollments: DataFrame, prepared_users: DataFrame, cert
 
 
 def course_progress(*args, **kwargs) -> DataFrame:
+    """``course_progress_full`` narrowed to the columns other steps read."""
     return course_progress_full(*args, **kwargs).select(
         "user_id", "course_id", "trackedEntity", "org_unit", "enrollment_date", "module", "category",
         "certificate_issued", "completion_status", "event")
@@ -113,6 +114,7 @@ def course_event_changes_full(progress: DataFrame, events: DataFrame, fields=Non
 
 
 def course_event_changes(progress: DataFrame, events: DataFrame, fields=None) -> DataFrame:
+    """``course_event_changes_full`` narrowed to the plan's key columns."""
     return course_event_changes_full(progress, events, fields).select(
         "event", "trackedEntity", "orgUnit", "user_id", "course_id", "occurredAt", "change_type")
 

@@ -121,6 +121,7 @@ def grade_event_changes_full(prepared: DataFrame, events: DataFrame, fields=None
 
 
 def grade_event_changes(prepared: DataFrame, events: DataFrame, fields=None) -> DataFrame:
+    """``grade_event_changes_full`` narrowed to the plan's key columns."""
     return grade_event_changes_full(prepared, events, fields).select(
         "event", "trackedEntity", "enrollment", "orgUnit", "course_id", "course_stage", "change_type")
 

@@ -21,6 +21,7 @@ RECORD_COLUMNS = ["dataElement", "period", "orgUnit", "categoryOptionCombo", "va
 
 
 def relay_sources(meta: DataFrame, codes=None) -> DataFrame:
+    """(source, group_uid, members) of the relay source rows, optionally only ``codes``."""
     rows = md.of_kind(meta, "relay_source")
     if codes:
         rows = rows.where(F.col("code").isin(*codes))
@@ -103,6 +104,7 @@ def filter_and_recode(values: DataFrame, meta: DataFrame, codes, start_date=None
 
 
 def all_sources(meta: DataFrame) -> list[str]:
+    """Codes of every relay source in the metadata."""
     return sorted(md.codes(meta, "relay_source"))
 
 

@@ -137,6 +137,7 @@ def plan_rows(plan: SyncPlan) -> DataFrame:
 
 
 def rejected_enrollments(plan: SyncPlan) -> DataFrame:
+    """Users whose person holds several learning enrollments, left out of the plan."""
     return plan.enrollments.where(F.col("change_type") == "rejected").select("user_id", "trackedEntity")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def of_kind(catalog: DataFrame, kind: str) -> DataFrame:
+    """Catalogue rows of one kind."""
     return catalog.where(F.col("kind") == kind)
 
 
@@ -24,11 +25,13 @@ def cohorts(catalog: DataFrame) -> DataFrame:
 
 
 def categories(catalog: DataFrame) -> DataFrame:
+    """(category_id, category_name) of every category."""
     return of_kind(catalog, "category").select(F.col("id").alias("category_id"),
                                                F.col("name").alias("category_name"))
 
 
 def courses(catalog: DataFrame) -> DataFrame:
+    """(course_id, course_name, category_id) of every course."""
     return of_kind(catalog, "course").select(F.col("id").alias("course_id"),
                                              F.col("name").alias("course_name"), "category_id")
 
@@ -56,5 +59,6 @@ def course_modules(catalog: DataFrame) -> DataFrame:
 
 
 def certificate_templates(catalog: DataFrame) -> DataFrame:
+    """(templateid, certificate_name) of every certificate template."""
     return of_kind(catalog, "certificate_template").select(
         F.col("id").alias("templateid"), F.col("name").alias("certificate_name"))

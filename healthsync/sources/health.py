@@ -13,6 +13,7 @@ from healthsync.sources import metadata as md
 
 
 def not_deleted(col: str = "deleted"):
+    """True unless the flag column is true; a null flag counts as not deleted."""
     return ~F.coalesce(F.col(col), F.lit(False))
 
 
@@ -57,6 +58,7 @@ def scan_enrollments(entities: DataFrame, meta: DataFrame, program_code: str) ->
 
 
 def typed_value(value, kind: str):
+    """A data value text read as long, double or text."""
     if kind == "long":
         return digits_to_long(value)
     if kind == "double":

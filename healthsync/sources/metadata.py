@@ -47,6 +47,7 @@ def bounded_count(df: DataFrame, limit: int) -> int:
 
 
 def of_kind(meta: DataFrame, kind: str) -> DataFrame:
+    """Metadata rows of one kind."""
     return meta.where(F.col("kind") == kind)
 
 
@@ -78,6 +79,7 @@ def index(meta: DataFrame) -> list:
 
 
 def rows_of(meta: DataFrame, kind: str, code: str | None = None) -> list:
+    """Index rows of one kind (and code)."""
     return [r for r in index(meta) if r["kind"] == kind and (code is None or r["code"] == code)]
 
 
@@ -167,6 +169,7 @@ def members(meta: DataFrame, kinds=("program", "org_unit_group", "dataset")) ->
 
 
 def names(meta: DataFrame, kind: str, uid_alias: str, name_alias: str) -> DataFrame:
+    """(uid, name) of one kind, renamed for a join."""
     return of_kind(meta, kind).select(F.col("uid").alias(uid_alias), F.col("name").alias(name_alias))
 
 
