@@ -161,14 +161,11 @@ def missing_options(spark: SparkSession, folder: str) -> DataFrame:
 def change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Planned records per payload kind and change type.
 
-    Prepared users and the person plan feed three of the four counts, so
-    they are written once to the shared work folder and reused.
+    The four counts are branches of one plan, so Spark reuses the shuffles
+    the branches share (prepared users feed three of them).
     """
-    from healthsync.session import materialize
-
     i = Inputs(spark, folder)
-    i.prepared_users = materialize(i.prepared_users, "prepared-users")
-    entity = materialize(i.entity_changes(), "entity-changes")
+    entity = i.entity_changes()
     parts = [
         entity.select(F.lit("entity").alias("kind"), "change_type"),
         i.enrollment_changes(entity).select(F.lit("enrollment").alias("kind"), "change_type"),
