@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthsync.config import MENTORSHIP, SUPERVISION
+from healthsync.config import MENTORSHIP, SUPERVISION, ImportOptions
 from healthsync.functions import periods
 from healthsync.jobs import DEFAULT_AS_OF, tables
 from healthsync.operators.batching import batch_payloads as pack
 from healthsync.operators.batching import with_row_index
 from healthsync.plans import bi, relay
-from healthsync.session import run_folder
+from healthsync.session import materialize, run_folder
+from healthsync.sinks.delivery import ValidatingDestination
 from healthsync.sinks.tables import replace_tables
 from healthsync.sources import health
 from healthsync.sources import metadata as md
@@ -62,10 +63,21 @@ def relay_filter_and_recode(spark: SparkSession, folder: str, source: str = DEFA
                                    as_of).select(*relay.VALUE_COLUMNS)
 
 
-def relay_values(spark: SparkSession, folder: str, start_date=None, as_of=DEFAULT_AS_OF, sources=None) -> DataFrame:
-    """Values to relay from every source server: listed, recent, recoded, never summed."""
+def relay_values(spark: SparkSession, folder: str, start_date=None, as_of=DEFAULT_AS_OF, sources=None,
+                 send=None, options: ImportOptions | None = None) -> DataFrame:
+    """Values relayed from every source server: listed, recent, recoded, never summed.
+
+    The whole relay runs: the selected rows are written once, packed into
+    envelopes of at most 5,000 values, delivered (by default to a validating
+    destination that commits nothing) and every receipt is checked; the rows
+    delivered are returned.
+    """
     t = tables(spark, folder, ["data_values", "hmis_metadata"])
-    return relay.relay_values(t["data_values"], t["hmis_metadata"], sources, start_date, as_of)
+    rows = materialize(relay.relay_values(t["data_values"], t["hmis_metadata"], sources, start_date, as_of),
+                       "relay-rows")
+    relay.deliver_relay(rows, send or ValidatingDestination(), options or ImportOptions(mode="VALIDATE"),
+                        f"{run_folder(spark, 'relay')}/receipts")
+    return rows
 
 
 def batch_payloads(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

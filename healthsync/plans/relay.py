@@ -164,10 +164,15 @@ def run_relay(values: DataFrame, meta: DataFrame, send, options, receipts_dir: s
     Receipts are written once to ``receipts_dir`` and returned; a receipt
     that is not OK fails the run.
     """
+    return deliver_relay(relay_values(values, meta, codes, start_date, as_of), send, options, receipts_dir, size)
+
+
+def deliver_relay(rows: DataFrame, send, options, receipts_dir: str, size: int = 5000) -> DataFrame:
+    """Pack selected relay rows into envelopes of at most ``size`` values,
+    deliver them, write the receipts once and fail on one that is not OK."""
     from healthsync.operators.batching import batch_payloads
     from healthsync.sinks import delivery
 
-    rows = relay_values(values, meta, codes, start_date, as_of)
     batches = batch_payloads(rows, RECORD_COLUMNS, "dataValues", size)
     receipts = delivery.write_receipts(delivery.deliver_batches(batches, send, options, "relay"), receipts_dir)
     delivery.check_import(delivery.import_summary(receipts))

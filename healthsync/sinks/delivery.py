@@ -16,6 +16,7 @@ import uuid
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from healthsync import schemas
 from healthsync.config import ImportOptions
@@ -119,7 +120,9 @@ def write_receipts(receipts: DataFrame, folder: str) -> DataFrame:
     """Append receipts to ``folder`` once and return them read back from there."""
     run_id = uuid.uuid4().hex
     receipts.withColumn("run_part", F.lit(run_id)).write.mode("append").partitionBy("run_part").parquet(folder)
-    return receipts.sparkSession.read.parquet(folder).where(F.col("run_part") == run_id).drop("run_part")
+    stored = T.StructType(schemas.RECEIPT.fields + [T.StructField("run_part", T.StringType(), True)])
+    return (receipts.sparkSession.read.schema(stored).parquet(folder)
+            .where(F.col("run_part") == run_id).drop("run_part"))
 
 
 def read_receipts(spark, folder: str) -> DataFrame | None:
