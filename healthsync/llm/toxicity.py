@@ -24,7 +24,8 @@ SIZES = (4, 5, 6)
 BUCKETS = 2 ** 20
 CHUNK = 2 ** 20  # characters handled at once
 MAX_TRAINING = 20_000
-MAX_FEATURES = 512
+MAX_FEATURES = 128
+MIN_TOXIC = 3  # toxic documents an n-gram must occur in
 THRESHOLD = 0.3
 
 
@@ -76,7 +77,7 @@ def _count_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"bucket": bucket, "clean": counts[0][bucket], "toxic": counts[1][bucket]})
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
+def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 20.0, steps: int = 25) -> np.ndarray:
     """Weights of a ridge-penalised logistic regression by Newton's method; the last is the bias."""
     x = np.hstack([x, np.ones((len(x), 1))])
     ridge = np.diag([penalty] * (x.shape[1] - 1) + [1e-6])
@@ -94,7 +95,8 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
                    max_training: int = MAX_TRAINING, max_features: int = MAX_FEATURES) -> ToxicityModel:
     """Fit the classifier on at most ``max_training`` labelled documents.
 
-    Documents that begin alike are mostly copies of each other and count once,
+    Features are the n-grams that tell the classes apart best and are more
+    common in toxic documents. Documents that begin alike are mostly copies of each other and count once,
     so that the words of a much-copied text don't pass for toxic. Rows without
     a label are ignored. Without both classes, every text scores the share of
     toxic rows.
@@ -115,7 +117,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
               .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     in_clean, in_toxic = F.col("clean") / n_clean, F.col("toxic") / n_toxic
     either = (F.col("clean") + F.col("toxic")) / (n_clean + n_toxic)
-    chosen = (counts.withColumn("gain", F.pow(in_toxic - in_clean, 2) / (either * (1 - either) + 1e-3))
+    chosen = (counts.filter((F.col("toxic") >= MIN_TOXIC) & (in_toxic > in_clean)).withColumn("gain", F.pow(in_toxic - in_clean, 2) / (either * (1 - either) + 1e-3))
               .orderBy(F.desc("gain"), "bucket").limit(max_features).toPandas())
     ratio = (np.log((chosen["toxic"] + 1) / (n_toxic + 2)) - np.log((chosen["clean"] + 1) / (n_clean + 2))).to_numpy()
     buckets = chosen["bucket"].to_numpy()
