@@ -49,9 +49,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         # A text outside every surviving group is unique; its row number keeps it apart.
         F.when(F.col("_shared"), F.sha2("_text", 256)).otherwise(F.concat(F.lit("row "), row.cast("string"))).alias("_hash")),
         "dedup-hashes")
-    groups = (hashed.filter("_hash not like 'row %'").groupBy("_hash")
-              .agg(F.max(F.struct(F.col(id_col).alias("id"), "_row")).alias("_keep"), F.count("*").alias("_size"))
-              .filter("_size > 1"))
+    # Written, so that the join deals both sides anew and can split the rows of a large group.
+    groups = materialize(
+        hashed.filter("_hash not like 'row %'").groupBy("_hash")
+        .agg(F.max(F.struct(F.col(id_col).alias("id"), "_row")).alias("_keep"), F.count("*").alias("_size"))
+        .filter("_size > 1"), "dedup-groups")
     alone = F.col("_size").isNull()
     return hashed.join(groups, "_hash", "left").select(
         id_col, F.when(alone, F.col(id_col)).otherwise(F.col("_keep.id")).alias("keep_id"),
