@@ -50,8 +50,8 @@ class _Hasher:
         return x ^ (x >> np.uint64(29))
 
 
-def window_runs(data: bytes, hasher: _Hasher, span: int = SPAN, anchor: int = ANCHOR) -> Iterator[pd.DataFrame]:
-    """Runs of the windows of a text: ``start``, number of ``windows``, ``anchor`` hash and hash of the ``run``."""
+def window_runs(data: bytes, hasher: _Hasher, span: int = SPAN, anchor: int = ANCHOR) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of the windows of a text: their starts, numbers of windows, anchor hashes and hashes of all their bytes."""
     for base in range(0, max(len(data) - span + 1, 0), CHUNK - span + 1):
         part = np.frombuffer(data[base:base + CHUNK], dtype=np.uint8).astype(np.uint64)
         sums = hasher.sums(part)
@@ -66,8 +66,8 @@ def window_runs(data: bytes, hasher: _Hasher, span: int = SPAN, anchor: int = AN
         at = (least & low).astype(np.int64)
         start = np.flatnonzero(np.r_[True, np.diff(at) != 0])
         windows = np.diff(np.r_[start, len(at)])
-        yield pd.DataFrame({"start": start + base, "windows": windows, "anchor": hashes[at[start]].view(np.int64),
-                            "run": hasher.hashes(sums, start, start + windows + span - 1).view(np.int64)})
+        yield (start + base, windows, hashes[at[start]].view(np.int64),
+               hasher.hashes(sums, start, start + windows + span - 1).view(np.int64))
 
 
 def _suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +79,7 @@ def _suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]
         key = key << np.uint64(9) | padded[i:i + n]
     width = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.r_[True, key[order][1:] != key[order][:-1]]
         if width >= depth:
             return order, ~new
@@ -125,9 +125,12 @@ def _runs(docs: DataFrame, span: int) -> DataFrame:
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = _Hasher(CHUNK)
         for batch in batches:
-            for doc, fp, data in zip(batch["doc"], batch["fp"], batch["data"]):
-                for found in window_runs(data, hasher, span):
-                    yield found.assign(doc=doc, fp=fp)
+            found = [(row, *part) for row, data in enumerate(batch["data"]) for part in window_runs(data, hasher, span)]
+            if found:
+                rows = np.repeat([part[0] for part in found], [len(part[1]) for part in found])
+                columns = {name: np.concatenate([part[i] for part in found])
+                           for i, name in enumerate(("start", "windows", "anchor", "run"), 1)}
+                yield pd.DataFrame(columns | {name: batch[name].to_numpy()[rows] for name in ("doc", "fp")})
 
     return docs.select("doc", "fp", "data").mapInPandas(
         runs, "start long, windows int, anchor long, run long, doc long, fp long")
@@ -164,14 +167,16 @@ def _compared(docs: DataFrame, mixed: DataFrame, span: int) -> DataFrame:
                .applyInPandas(compare, "doc long, fp long, start long, end long"))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = None
+        hasher = _Hasher(CHUNK)  # a run is shorter than a chunk
         for batch in batches:
-            for row in batch.itertuples():
-                data = np.frombuffer(row.piece, dtype=np.uint8).astype(np.uint64)
-                hasher = hasher if hasher and len(hasher.powers) > len(data) else _Hasher(len(data))
+            hashes = []
+            for piece in batch["piece"]:
+                data = np.frombuffer(piece, dtype=np.uint8).astype(np.uint64)
                 place = np.arange(len(data) - span + 1)
-                yield pd.DataFrame({"anchor": row.anchor, "hash": hasher.hashes(hasher.sums(data), place, place + span).view(np.int64),
-                                    "doc": row.doc, "fp": row.fp, "start": place + row.start})
+                hashes.append(hasher.hashes(hasher.sums(data), place, place + span).view(np.int64))
+            sizes = [len(x) for x in hashes]
+            rows = batch.loc[np.repeat(batch.index, sizes), ["anchor", "doc", "fp", "start"]]
+            yield rows.assign(hash=np.concatenate(hashes), start=rows["start"].to_numpy() + np.concatenate([np.arange(n) for n in sizes]))
 
     counted = materialize(pieces.filter("many").mapInPandas(
         windows, "anchor long, hash long, doc long, fp long, start long"), "span-windows")
