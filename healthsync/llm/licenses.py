@@ -86,8 +86,8 @@ def train_licenses(paragraphs: DataFrame) -> tuple[PipelineModel, float]:
     training = _rows(spark, notices, ("paragraph", "family")).unionByName(plain.filter(hash_ % 2 == 0))
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1
     model = Pipeline(stages=[
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=2 ** 14, binary=True),
-        LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60)]).fit(
+        HashingTF(inputCol="grams", outputCol="features", numFeatures=2 ** 12, binary=True),
+        LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40)]).fit(
         materialize(_features(training).withColumn("label", label).coalesce(1), "license-training"))  # bounded rows
     surest = (model.transform(_features(plain.filter(hash_ % 2 != 0)))
               .select(F.array_max(F.slice(vector_to_array("probability"), 2, len(FAMILIES))).alias("p")).agg(F.max("p")).first()[0])

@@ -105,7 +105,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, before = links.filter("a != b").select("a", "b"), None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        # Written, so that the join can split the many rows of a node with many links.
+        least = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(
@@ -171,7 +172,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sampled = materialize(_samples(docs, id_col, text_col), "near-samples")
     texts = sampled.filter("node is not null").groupBy("node").agg(F.min("_key").alias("_key"), F.first("samples").alias("samples"))
     agreed = materialize(texts.select("node", F.explode("samples").alias("sample")), "near-agreed")
-    pivots = (agreed.groupBy("sample").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low != high"))
+    # Pivots and classes are written before they are joined, so that the joins can split large groups.
+    pivots = materialize(agreed.groupBy("sample").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                         .filter("low != high"), "near-pivots")
     pairs = (agreed.join(pivots, "sample")
              .select(F.explode(F.array("low", "high")).alias("pivot"), "node").filter("node != pivot")
              .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
@@ -181,8 +184,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labelled = materialize(sampled.select(id_col, "_key", "node", row.alias("_row")).join(roots, "node", "left").select(
         id_col, "_key", "_row", F.coalesce(F.hex("root"), F.hex("node"), F.concat(F.lit("row "), F.col("_row").cast("string"))).alias("label")),
         "near-labels")
-    classes = labelled.groupBy("label").agg(
-        F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), "_row")).alias("_keep"), F.count("*").alias("class_size"))
+    classes = materialize(labelled.groupBy("label").agg(
+        F.min(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "_row")).alias("_keep"),
+        F.count("*").alias("class_size")), "near-classes")
     return labelled.join(classes, "label").select(
         id_col, F.col("_keep.id").alias("class_id"), F.col("class_size").cast("long").alias("class_size"),
         (F.col("_keep._row") == F.col("_row")).alias("kept"), "_key")
