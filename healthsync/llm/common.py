@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,14 @@ def whole_text(text_col: str = "text") -> Column:
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body names it.
+
+    Without it, Spark may inline the value in a lambda and compute it for every element.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """A non-null key of a document's id and text.
 

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthsync.llm.common import row_key, whole_text
+from healthsync.llm.common import let, row_key, whole_text
 from healthsync.session import materialize
 
 # Names of licences as notices give them, and the sentences that licence texts begin with, by SPDX identifier.
@@ -60,8 +60,7 @@ def _ngrams(words: Column, n: int) -> Column:
 
 
 def _features(rows: DataFrame) -> DataFrame:
-    return (rows.withColumn("words", _words(F.col("paragraph")))
-            .withColumn("grams", F.concat("words", _ngrams(F.col("words"), 2), _ngrams(F.col("words"), 3))))
+    return rows.withColumn("grams", let(_words(F.col("paragraph")), lambda w: F.concat(w, _ngrams(w, 2), _ngrams(w, 3))))
 
 
 def _rows(spark: SparkSession, rows: list[tuple[str, str]], names: tuple[str, str]) -> DataFrame:
@@ -113,7 +112,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   .withColumn("family", F.get(F.array(F.lit(UNKNOWN), *map(F.lit, FAMILIES)), F.col("prediction").cast("int")))
                   .filter((F.col("family") != UNKNOWN) & (F.col("p") >= least)))
     names = _rows(spark, [(family, name) for family, names in FAMILIES.items() for name in names], ("family", "name"))
-    names = names.select("family", F.array_distinct(_ngrams(_words(F.col("name")), 2)).alias("pairs"))
+    names = names.select("family", let(_words(F.col("name")), lambda w: F.array_distinct(_ngrams(w, 2))).alias("pairs"))
     names = names.groupBy("family").agg(F.collect_list("pairs").alias("names"))
     confirmed = classified.join(F.broadcast(names), "family").filter(F.exists("names", lambda pairs: F.size(
         F.array_intersect(pairs, F.col("grams"))) >= CONFIRMED * F.size(pairs)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from healthsync.llm.common import WORD, whole_text
+from healthsync.llm.common import WORD, let, whole_text
 from healthsync.session import materialize
 
 MIN_WORDS = 50
@@ -25,11 +25,6 @@ SPREAD = 4.0
 FLOORS = {"symbol_rate": 0.2, "line_rate": 0.5, "repeat_rate": 0.4, "word_length": 15.0}
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body names it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words lie in windows of three words that occur twice or more.
 
@@ -46,18 +41,18 @@ def _repeated_words(words: Column) -> Column:
             (sum_["total"] + at + 3 - F.greatest(sum_["end"], at)).alias("total"), (at + 3).alias("end")),
             lambda sum_: sum_["total"])
 
-    return F.when(F.size(words) < 3, 0).otherwise(_let(F.sort_array(windows), repeated)).cast("long")
+    return F.when(F.size(words) < 3, 0).otherwise(let(F.sort_array(windows), repeated)).cast("long")
 
 
 def measure(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns of each document and counts over its whole text."""
     text = whole_text(text_col)
     words = F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1))
-    counts = _let(words, lambda w: F.struct(
+    counts = let(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         _repeated_words(w).alias("n_repeat_words")))
-    lines = _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), lambda x: F.struct(
+    lines = let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), lambda x: F.struct(
         F.size(x).cast("long").alias("n_lines"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
     return docs.select(*keep, F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
