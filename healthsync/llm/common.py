@@ -24,6 +24,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def sample_rows(rows: DataFrame, most: int, seed: int = 42) -> DataFrame:
+    """At most ``most`` rows, drawn evenly. Few rows leave each task, however many tasks there are."""
+    total = rows.count()
+    return rows if total <= most else rows.sample(min(1.0, 1.1 * most / total), seed).limit(most)
+
+
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """A non-null key of a document's id and text.
 

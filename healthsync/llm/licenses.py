@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthsync.llm.common import let, row_key, whole_text
+from healthsync.llm.common import let, row_key, sample_rows, whole_text
 from healthsync.session import materialize
 
 # Names of licences as notices give them, and the sentences that licence texts begin with, by SPDX identifier.
@@ -102,8 +102,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = whole_text(text_col)
     spark = docs.sparkSession
-    some = docs.select(F.explode(F.split(text, "\n")).alias("paragraph")).filter("length(paragraph) between 20 and 2000").limit(20 * MAX_NEGATIVES)
-    model, least = train_licenses(some)
+    sample = sample_rows(docs.select(text.alias("text")), MAX_NEGATIVES)
+    model, least = train_licenses(sample.select(F.explode(F.split("text", "\n")).alias("paragraph")))
     found = docs.filter(text.rlike(SIGNAL)).select(
         row_key(id_col, text_col).alias("_key"), F.posexplode(F.split(text, "\n")).alias("place", "paragraph")).filter(
         F.col("paragraph").rlike(SIGNAL)).distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from healthsync.llm.common import whole_text
+from healthsync.llm.common import sample_rows, whole_text
 from healthsync.session import materialize
 
 SIZES = (4, 5, 6)
@@ -166,7 +166,7 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     Ids are sampled first, so only the sample's texts leave the scan. An id
     that is labelled both ways counts as toxic.
     """
-    ids = (labels.filter(~held_out(id_col) & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max("toxic").alias("_toxic"))
-           .orderBy(F.xxhash64(id_col), id_col).limit(max_training))
+    ids = sample_rows(materialize(labels.filter(~held_out(id_col) & F.col(id_col).isNotNull())
+                                  .groupBy(id_col).agg(F.max("toxic").alias("_toxic")), "toxicity-labels"), max_training)
     return train_toxicity(docs.select(id_col, F.col("text")).join(F.broadcast(ids), id_col), label_col="_toxic",
                           max_training=max_training)
