@@ -59,9 +59,6 @@ DEFAULT_COMBO_CODE = "COC_00"
 # Envelope size of one import request.
 BATCH_SIZE = 5000
 
-# Rows a lookup or membership list may have and still be broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
 IMPORT_MODES = ("VALIDATE", "COMMIT")
 IMPORT_STRATEGIES = ("CREATE_AND_UPDATE", "CREATE", "UPDATE")
 VALIDATION_MODES = ("FULL", "FAIL_FAST", "SKIP")

@@ -42,4 +42,4 @@ def unpivot_pairs(columns: list[tuple[str, Column]], key_field: str, value_field
 def is_digits_long(c) -> Column:
     """True when the text is ASCII digits only and fits a long."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.rlike("^[0-9]+$") & c.try_cast("long").isNotNull()
+    return c.rlike(r"\A[0-9]+\z") & c.try_cast("long").isNotNull()

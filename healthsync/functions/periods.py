@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MONTHLY_PERIOD = r"^[0-9]{6}$"
+MONTHLY_PERIOD = r"\A[0-9]{6}\z"
 
 
 def _date(value) -> dt.date:

@@ -12,7 +12,6 @@ from healthsync.functions.uid import hash_uid
 from healthsync.operators.changes import one_sided_differs
 from healthsync.operators.dedupe import keep_greatest
 from healthsync.operators.fields import exclude_category, require_fields
-from healthsync.operators.sizing import broadcast_if_bounded
 from healthsync.operators.linking import flag_certificates
 from healthsync.operators.scope import in_scope, out_of_scope
 from healthsync.sources import health
@@ -33,7 +32,7 @@ def enrich_course_enrollments(enrollments: DataFrame, prepared_users: DataFrame,
                               completions: DataFrame) -> DataFrame:
     """Add prepared user fields, course fields (all courses) and the completion state."""
     users = prepared_users.select("user_id", "first_name", "last_name", "org_unit", "trackedEntity")
-    course = broadcast_if_bounded(courses.select("course_id", "category_id", "category"))
+    course = courses.select("course_id", "category_id", "category")
     return (enrollments.join(users, "user_id", "left")
             .join(course, "course_id", "left")
             .join(max_completion(completions), ["user_id", "course_id"], "left")
@@ -80,19 +79,14 @@ COURSE_ORDER = ["enrollment_date", "completion_status", "certificate_issued", "t
                 "category", "module", "first_name", "last_name"]
 
 
-def mapped_fields(meta: DataFrame) -> list[str]:
-    """Course-event fields the destination has an element for."""
-    return list(md.element_uids(meta, COURSE_ELEMENT_PREFIX, [f for f, _ in COURSE_EVENT_FIELDS]))
-
-
-def course_event_changes_full(progress: DataFrame, events: DataFrame, fields=None) -> DataFrame:
+def course_event_changes_full(progress: DataFrame, events: DataFrame) -> DataFrame:
     """One planned course event per final event id, latest enrolment first.
 
     A row without an existing event is a create; otherwise an update when a
     non-null platform value differs from the event's (numbers as numbers,
     the certificate flag as 'true'/'false'). The event occurs on the
-    enrolment date. Fields outside ``fields`` (no element in the
-    destination) are not compared.
+    enrolment date. A field the destination has no element for reads as null
+    there, so its values count as different.
     """
     derived = hash_uid("course_event", "org_unit", "course_id", "user_id")
     keyed = progress.withColumn("event_id", F.coalesce(F.col("event"), derived))
@@ -104,8 +98,7 @@ def course_event_changes_full(progress: DataFrame, events: DataFrame, fields=Non
     j = best.join(dest, "event_id", "left")
     diff = F.lit(False)
     for f, _ in COURSE_EVENT_FIELDS:
-        if fields is None or f in fields:
-            diff = diff | F.coalesce(one_sided_differs(F.col(f), F.col(f"__d_{f}")), F.lit(False))
+        diff = diff | F.coalesce(one_sided_differs(F.col(f), F.col(f"__d_{f}")), F.lit(False))
     change = F.when(F.col("__exists").isNull(), "create").when(diff, "update").otherwise("unchanged")
     return j.select(F.col("event_id").alias("event"), "trackedEntity", F.col("org_unit").alias("orgUnit"),
                     "user_id", "course_id", F.col("enrollment_date").alias("occurredAt"),
@@ -113,9 +106,9 @@ def course_event_changes_full(progress: DataFrame, events: DataFrame, fields=Non
                     "certificate_issued", "completion_status")
 
 
-def course_event_changes(progress: DataFrame, events: DataFrame, fields=None) -> DataFrame:
+def course_event_changes(progress: DataFrame, events: DataFrame) -> DataFrame:
     """``course_event_changes_full`` narrowed to the plan's key columns."""
-    return course_event_changes_full(progress, events, fields).select(
+    return course_event_changes_full(progress, events).select(
         "event", "trackedEntity", "orgUnit", "user_id", "course_id", "occurredAt", "change_type")
 
 

@@ -33,13 +33,13 @@ def source_elements(meta: DataFrame, codes=None) -> DataFrame:
     in: every use is a semi join or a set, which collapses them."""
     rows = (relay_sources(meta, codes).select("source", F.explode("members").alias("dataElement"))
             .where(F.col("dataElement").isNotNull() & (F.col("dataElement") != "")))
-    return md.within(rows, md.list_bound(meta, "relay_source", "n_members", codes=set(codes) if codes else None))
+    return rows
 
 
 def source_element_lists(meta: DataFrame, codes=None) -> DataFrame:
     """(source, elements): each source's listed elements as one array."""
     lists = source_elements(meta, codes).groupBy("source").agg(F.collect_set("dataElement").alias("elements"))
-    return md.within(lists, md.list_bound(meta, "relay_source", "n_members", codes=set(codes) if codes else None))
+    return lists
 
 
 def source_org_units(meta: DataFrame, codes=None) -> DataFrame:
@@ -48,7 +48,7 @@ def source_org_units(meta: DataFrame, codes=None) -> DataFrame:
     units = (relay_sources(meta, codes).join(groups, "group_uid")
              .select("source", F.explode("org_units").alias("orgUnit")))
     parents = {r["parent"] for r in md.rows_of(meta, "relay_source") if not codes or r["code"] in codes}
-    return md.within(units, md.list_bound(meta, "org_unit_group", "n_org_units", uids=parents))
+    return units
 
 
 def period_list(spark: SparkSession, start_date, as_of) -> list[str]:

@@ -11,7 +11,7 @@ from the saved plan and sends only batches without an OK receipt.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from healthsync.plans import courses as c
 from healthsync.plans import grades as g
 from healthsync.plans import users as u
 from healthsync.sinks import delivery
-from healthsync.sinks.files import write_payload
+from healthsync.sinks.files import complete_parts, new_version, write_payload
 from healthsync.sources import health
 from healthsync.sources import metadata as md
 
@@ -103,7 +103,7 @@ def plan_sync(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame, m
     course_events = c.course_events(events_raw, meta)
     progress = c.course_progress_full(snapshots["enrollments"], planned_users, snapshots["certificates"],
                                       snapshots["courses"], snapshots["completions"], course_events, meta)
-    course_ch = c.course_event_changes_full(progress, course_events, c.mapped_fields(meta))
+    course_ch = c.course_event_changes_full(progress, course_events)
 
     records = {
         "option": payloads.option_records(options),
@@ -178,43 +178,50 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     return materialize(df, "sync-stage")
 
 
-def save_plan(plan: SyncPlan, run_dir: str, size: int) -> None:
-    """Write every stage's emitted payload as JSON Lines and its batches as
-    Parquet into the (new) run folder; the plan rows are written last and
-    mark the saved plan complete."""
+def save_plan(spark: SparkSession, plan: SyncPlan, run_dir: str, size: int) -> None:
+    """Write every stage's emitted payload as JSON Lines and its batches as Parquet.
+
+    Each attempt has a folder of its own below the run folder; the plan rows
+    are written last and mark it complete. So a run that was stopped while it
+    saved its plan can start again. Every stage is evaluated once.
+    """
+    attempt = f"{run_dir}/attempt={new_version()}"
+    saved = {}
     for stage, kind, envelope, id_col in STAGES:
-        records = payloads.emitted(plan.records[kind])
-        write_payload(records, f"{run_dir}/payloads", kind)
+        plan.records[kind].write.mode("errorifexists").parquet(f"{attempt}/records/{kind}")
+        saved[kind] = spark.read.schema(plan.records[kind].schema).parquet(f"{attempt}/records/{kind}")
+        records = payloads.emitted(saved[kind])
+        write_payload(records, f"{attempt}/payloads", kind)
         body = [c for c in records.columns if c != "change_type"]
         parts = []
         for change_type in ("create", "update"):
             subset = records.where(F.col("change_type") == change_type)
             parts.append(batch_payloads(subset, body, envelope, size, order=[id_col])
                          .withColumn("change_type", F.lit(change_type)))
-        parts[0].unionByName(parts[1]).write.mode("errorifexists").parquet(f"{run_dir}/batches/{kind}")
-    plan_rows(plan).write.mode("errorifexists").parquet(f"{run_dir}/plan")
-
+        parts[0].unionByName(parts[1]).write.mode("errorifexists").parquet(f"{attempt}/batches/{kind}")
+    plan_rows(replace(plan, records=saved)).write.mode("errorifexists").parquet(f"{attempt}/plan")
 
-def has_saved_plan(spark: SparkSession, run_dir: str) -> bool:
-    """Whether the run folder already holds a complete saved plan."""
-    from healthsync.sinks.files import exists
 
-    return exists(spark, f"{run_dir}/plan/_SUCCESS")
+def saved_plan(spark: SparkSession, run_dir: str) -> str | None:
+    """Folder of the run's first complete saved plan, or None."""
+    found = complete_parts(spark, run_dir, "attempt=", "plan/_SUCCESS")
+    return found[0] if found else None
 
 
 def deliver_plan(spark: SparkSession, run_dir: str, send, options: ImportOptions) -> DataFrame:
     """Send the saved plan stage by stage; return every receipt of the run.
 
-    Batches that already have an OK receipt are skipped, so a restarted run
-    sends only what is left. A stage whose receipts are not all OK stops the
+    Batches that already have an OK receipt for the same mode and strategy are
+    skipped, so a restarted run sends only what is left. A stage whose receipts are not all OK stops the
     run before the next stage.
     """
     receipts_dir = f"{run_dir}/receipts"
+    plan_dir = saved_plan(spark, run_dir)
     for stage, kind, _, _ in STAGES:
-        batches = spark.read.parquet(f"{run_dir}/batches/{kind}")
+        batches = spark.read.parquet(f"{plan_dir}/batches/{kind}")
         done = delivery.read_receipts(spark, receipts_dir)
         if done is not None:
-            ok = done.where((F.col("stage") == kind) & (F.col("status") == "OK")).select(
+            ok = delivery.accepted(done, options).where(F.col("stage") == kind).select(
                 "change_type", "batch_id").distinct()
             batches = batches.join(ok, ["change_type", "batch_id"], "left_anti")
         sent = delivery.write_receipts(delivery.deliver_batches(batches, send, options, kind), receipts_dir)
@@ -227,8 +234,8 @@ def run_sync(spark: SparkSession, snapshots: dict, entities_raw: DataFrame, even
              meta: DataFrame, run_dir: str, send, options: ImportOptions, created_at: str,
              size: int = 5000) -> DataFrame:
     """Plan (unless this run folder already holds a plan) and deliver it."""
-    if not has_saved_plan(spark, run_dir):
-        save_plan(plan_sync(snapshots, entities_raw, events_raw, meta, created_at), run_dir, size)
+    if saved_plan(spark, run_dir) is None:
+        save_plan(spark, plan_sync(snapshots, entities_raw, events_raw, meta, created_at), run_dir, size)
     return deliver_plan(spark, run_dir, send, options)
 
 
@@ -262,7 +269,7 @@ def full_payloads(snapshots: dict, entities_raw: DataFrame, events_raw: DataFram
     course_events = c.course_events(events_raw, meta)
     progress = c.course_progress_full(snapshots["enrollments"], planned, snapshots["certificates"],
                                       snapshots["courses"], snapshots["completions"], course_events, meta)
-    course_ch = c.course_event_changes_full(progress, course_events, c.mapped_fields(meta))
+    course_ch = c.course_event_changes_full(progress, course_events)
     kinds = {
         "entity": (payloads.entity_records(ent, ids["entity_type"]), "trackedEntity"),
         "enrollment": (payloads.enrollment_records(enr, ids["learning"], ids["entity_type"]), "enrollment"),

@@ -9,6 +9,7 @@ after a lost task is an upsert under CREATE_AND_UPDATE.
 
 from __future__ import annotations
 
+import inspect
 import json
 import os
 import uuid
@@ -92,6 +93,8 @@ def deliver_batches(batches: DataFrame, send, options: ImportOptions, stage: str
     is called with the first three only. The result is lazy: persist it
     (``write_receipts``) before acting on it more than once.
     """
+    wanted = inspect.signature(send).parameters
+    named = {"stage", "batch_id"} <= set(wanted) or any(p.kind is p.VAR_KEYWORD for p in wanted.values())
     opts = {"mode": options.mode, "strategy": options.strategy, "validation": options.validation}
     has_type = "change_type" in batches.columns
     cols = ["batch_id", "records", "payload"] + (["change_type"] if has_type else [])
@@ -101,10 +104,8 @@ def deliver_batches(batches: DataFrame, send, options: ImportOptions, stage: str
             out = []
             for row in frame.itertuples(index=False):
                 change_type = getattr(row, "change_type", None) if has_type else None
-                try:
-                    rep = send(row.payload, opts, change_type, stage=stage, batch_id=int(row.batch_id))
-                except TypeError:
-                    rep = send(row.payload, opts, change_type)
+                place = {"stage": stage, "batch_id": int(row.batch_id)} if named else {}
+                rep = send(row.payload, opts, change_type, **place)
                 stats = rep.get("stats", {}) or {}
                 out.append({"stage": stage, "batch_id": int(row.batch_id), "records": int(row.records),
                             "change_type": change_type, "status": rep.get("status"),
@@ -135,6 +136,15 @@ def read_receipts(spark, folder: str) -> DataFrame | None:
         raise
 
 
+def accepted(receipts: DataFrame, options: ImportOptions) -> DataFrame:
+    """Receipts that are OK and were given under the same mode and strategy.
+
+    A batch that was only validated still has to be committed.
+    """
+    return receipts.where((F.col("status") == "OK") & (F.col("mode") == options.mode)
+                          & (F.col("strategy") == options.strategy))
+
+
 def import_summary(receipts: DataFrame) -> DataFrame:
     """Totals of a run: status OK only when every receipt is OK, and the four counters."""
     return receipts.agg(

@@ -29,14 +29,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest ``version=...`` folder below ``folder``, or None."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def complete_parts(spark: SparkSession, folder: str, prefix: str, marker: str = "_SUCCESS") -> list[str]:
+    """Folders below ``folder`` named ``<prefix>...`` whose writing was finished, in order of name."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    versions = sorted(n for n in names if n.startswith("version="))
-    return f"{folder.rstrip('/')}/{versions[-1]}" if versions else None
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    paths = [f"{folder.rstrip('/')}/{name}" for name in names if name.startswith(prefix)]
+    return [path for path in paths if exists(spark, f"{path}/{marker}")]
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest finished ``version=...`` folder below ``folder``, or None.
+
+    A version whose writing was stopped is never read.
+    """
+    versions = complete_parts(spark, folder, "version=")
+    return versions[-1] if versions else None
 
 
 def write_snapshot(df: DataFrame, folder: str, name: str, csv: bool = True, version: str | None = None) -> int:

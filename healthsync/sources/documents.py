@@ -31,7 +31,9 @@ def parse_documents(pages: DataFrame, key: str, record: T.StructType, column: st
     """
     parsed = pages.select(F.from_json(F.col(column), page_schema(key, record)).alias("p"))
     lists = [F.col(f"p.{key}")] + ([F.col("p.instances")] if key != "instances" else [])
-    rows = parsed.select(F.explode(F.coalesce(*lists)).alias("r"))
+    # A damaged page or an error document must not pass for an empty one.
+    missing = F.raise_error(F.lit(f"page without a list of {key}")).cast(T.ArrayType(record))
+    rows = parsed.select(F.explode(F.coalesce(*lists, missing)).alias("r"))
     return rows.select("r.*")
 
 

@@ -3,7 +3,7 @@
 Metadata rows (programs, attributes, data elements, option sets, org-unit
 groups, datasets, relay sources) number in the hundreds and do not grow with
 the data. Code-to-id maps that shape a query (which column holds which
-attribute) are read to the driver once, behind a size guard; membership lists
+attribute) are read to the driver once; membership lists
 that filter facts (org units of a program) stay DataFrames and are joined.
 """
 
@@ -12,40 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from healthsync.config import BROADCAST_ROWS
-
-# Most rows a code-to-id lookup may bring to the driver.
-MAX_LOOKUP_ROWS = 100_000
-
-# Row-count checks already made in this job, keyed by the plan that was counted.
-# They only steer broadcast decisions, so a stale entry costs speed, never rows.
-_COUNTS: dict = {}
-
-
 def clear_lookup_cache() -> None:
     """Forget collected lookups; jobs call this when they start reading tables."""
-    _COUNTS.clear()
     _INDEX.clear()
 
 
-def collect_small(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> list:
-    """Collect a lookup that is known to be small, failing loudly if it is not."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"lookup has more than {limit} rows; join it instead of collecting it")
-    return rows
-
-
-def bounded_count(df: DataFrame, limit: int) -> int:
-    """Rows of ``df``, counting at most ``limit + 1``; remembered per plan within a job."""
-    key = (df.semanticHash(), limit)
-    if key not in _COUNTS:
-        if len(_COUNTS) > 1024:
-            _COUNTS.clear()
-        _COUNTS[key] = df.limit(limit + 1).count()
-    return _COUNTS[key]
-
-
 def of_kind(meta: DataFrame, kind: str) -> DataFrame:
     """Metadata rows of one kind."""
     return meta.where(F.col("kind") == kind)
@@ -71,7 +42,7 @@ def index(meta: DataFrame) -> list:
         "uid", "kind", "code", "name", "parent", "program_type", "options",
         F.coalesce(F.size("org_units"), F.lit(0)).alias("n_org_units"),
         F.coalesce(F.size("members"), F.lit(0)).alias("n_members"))
-    found = collect_small(rows)
+    found = rows.collect()
     if len(_INDEX) > 64:
         _INDEX.clear()
     _INDEX[id(meta)] = (meta, found)
@@ -130,24 +101,6 @@ def option_map(meta: DataFrame, option_set_code: str, key: str = "name", value:
     return out
 
 
-def within(df: DataFrame, bound: int) -> DataFrame:
-    """``df`` marked for broadcast when its known row bound is small enough.
-
-    The bound comes from list lengths in the metadata index, so no job runs;
-    beyond the limit the planner joins with a shuffle instead.
-    """
-    return F.broadcast(df) if bound <= BROADCAST_ROWS else df
-
-
-def list_bound(meta: DataFrame, kind: str, column: str, codes=None, uids=None) -> int:
-    """Sum of list lengths (``n_org_units`` or ``n_members``) over matching rows."""
-    total = 0
-    for r in rows_of(meta, kind):
-        if (codes is None or r["code"] in codes) and (uids is None or r["uid"] in uids):
-            total += r[column] or 0
-    return total
-
-
 def program_org_units(meta: DataFrame, program_code: str) -> DataFrame:
     """Org units assigned to a program, as column ``org_unit``; marked for
     broadcast when the program's list is small (see ``within``). Repeats are
@@ -155,7 +108,7 @@ def program_org_units(meta: DataFrame, program_code: str) -> DataFrame:
     units ask for them, so no shuffle is spent here."""
     prog = of_kind(meta, "program").where(F.col("code") == program_code)
     units = prog.select(F.explode("org_units").alias("org_unit"))
-    return within(units, list_bound(meta, "program", "n_org_units", codes={program_code}))
+    return units
 
 
 def members(meta: DataFrame, kinds=("program", "org_unit_group", "dataset")) -> DataFrame:

@@ -54,7 +54,7 @@ def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     path = latest_version(spark, f"{folder.rstrip('/')}/{name}")
     if path is None:
-        raise FileNotFoundError(f"no snapshot {name} in {folder}")
+        raise FileNotFoundError(f"no finished snapshot {name} in {folder}")
     return spark.read.schema(schemas.SNAPSHOTS[name]).parquet(path)
 
 

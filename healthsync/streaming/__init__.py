@@ -9,17 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from healthsync.sinks.files import is_folder
+
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None,
                       glob: str | None = None) -> DataFrame:
     """Appended Parquet files of one table as a stream, with its declared schema.
 
-    ``glob`` picks the table's files when the folder holds other tables too.
+    The table is the folder ``<folder>/<name>.parquet`` with all its part
+    files, if there is one, or else files in ``folder`` itself. ``glob`` picks
+    those files when the folder holds other tables too.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob or f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", glob or f"{name}*.parquet").parquet(folder)
 
 
 def run_available(query_builder, checkpoint: str):

@@ -12,7 +12,7 @@ from healthsync.config import BATCH_SIZE, ImportOptions
 from healthsync.operators.batching import batch_payloads
 from healthsync.plans import relay
 from healthsync.sinks import delivery
-from healthsync.sinks.files import exists
+from healthsync.sinks.files import complete_parts, exists
 from healthsync.streaming import read_table_stream, run_available
 
 
@@ -26,12 +26,11 @@ def stream_relay(spark: SparkSession, source_folder: str, meta: DataFrame, run_d
                  glob: str | None = None, size: int = BATCH_SIZE) -> DataFrame:
     """Deliver selected values batch by batch and keep what was delivered.
 
-    Each micro-batch is written under its epoch and a fresh attempt id,
-    packed into envelopes of at most ``size`` values and sent; receipts name
-    the epoch and attempt. A replayed epoch that already has OK receipts is
-    not sent again. Delivered rows are those of attempts whose receipts are
-    all OK, so a replay after a failure neither loses nor repeats a row, and
-    nothing is ever overwritten.
+    Each micro-batch is written under its epoch and a fresh attempt id and
+    packed once into envelopes of at most ``size`` values. Receipts name the
+    epoch and attempt. A replayed epoch takes up its saved envelopes and sends
+    only those without an OK receipt, so a restart after a failure neither
+    loses nor resends an accepted value. Nothing is ever overwritten.
     """
     codes = codes or relay.all_sources(meta)
     values = read_table_stream(spark, source_folder, "data_values", schemas.HEALTH["data_values"], max_files, glob)
@@ -40,19 +39,22 @@ def stream_relay(spark: SparkSession, source_folder: str, meta: DataFrame, run_d
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         prefix = f"relay-{epoch_id:010d}-"
+        epoch_dir = f"{run_dir}/envelopes/epoch={epoch_id}"
+        packed = complete_parts(spark, epoch_dir, "attempt=")
+        if not packed:
+            attempt = uuid.uuid4().hex[:12]
+            path = f"{delivered_dir}/epoch={epoch_id}/attempt={attempt}"
+            batch.write.mode("errorifexists").parquet(path)
+            packed = [f"{epoch_dir}/attempt={attempt}"]
+            batch_payloads(spark.read.parquet(path), relay.RECORD_COLUMNS, "dataValues", size).write.mode(
+                "errorifexists").parquet(packed[0])
+        stage = prefix + packed[0].rpartition("=")[2]
+        batches = spark.read.parquet(packed[0])
         done = delivery.read_receipts(spark, receipts_dir)
         if done is not None:
-            attempts = done.where(F.col("stage").startswith(prefix)).groupBy("stage").agg(
-                F.bool_and(F.col("status") == "OK").alias("ok"))
-            if attempts.where("ok").limit(1).count():
-                return
-        attempt = uuid.uuid4().hex[:12]
-        path = f"{delivered_dir}/epoch={epoch_id}/attempt={attempt}"
-        batch.write.mode("errorifexists").parquet(path)
-        saved = spark.read.parquet(path)
-        batches = batch_payloads(saved, relay.RECORD_COLUMNS, "dataValues", size)
-        sent = delivery.write_receipts(delivery.deliver_batches(batches, send, options, prefix + attempt),
-                                       receipts_dir)
+            ok = delivery.accepted(done, options).where(F.col("stage") == stage).select("batch_id").distinct()
+            batches = batches.join(ok, "batch_id", "left_anti")
+        sent = delivery.write_receipts(delivery.deliver_batches(batches, send, options, stage), receipts_dir)
         delivery.check_import(delivery.import_summary(sent))
 
     run_available(selected.writeStream.foreachBatch(handle), f"{run_dir}/checkpoint")
@@ -60,12 +62,13 @@ def stream_relay(spark: SparkSession, source_folder: str, meta: DataFrame, run_d
 
 
 def delivered_rows(spark: SparkSession, delivered_dir: str, receipts_dir: str) -> DataFrame:
-    """Rows of every attempt whose receipts are all OK."""
+    """Rows of every attempt whose envelopes all have an OK receipt."""
     empty = spark.createDataFrame([], "source string, " + ", ".join(f"{c} string" for c in relay.RECORD_COLUMNS))
     receipts = delivery.read_receipts(spark, receipts_dir)
     if receipts is None or not exists(spark, delivered_dir):
         return empty
-    ok = (receipts.groupBy("stage").agg(F.bool_and(F.col("status") == "OK").alias("ok")).where("ok")
+    ok = (receipts.groupBy("stage", "batch_id").agg(F.bool_or(F.col("status") == "OK").alias("ok"))
+          .groupBy("stage").agg(F.bool_and("ok").alias("ok")).where("ok")
           .select(F.substring_index("stage", "-", -1).alias("attempt")))
     rows = spark.read.parquet(delivered_dir)
     return rows.join(F.broadcast(ok), "attempt", "left_semi").select("source", *relay.RECORD_COLUMNS)

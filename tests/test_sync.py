@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from healthsync.config import ENTITY_ATTRIBUTES, ImportOptions
+from healthsync.config import COURSE_ELEMENT_PREFIX, COURSE_EVENT_FIELDS, ENTITY_ATTRIBUTES, ImportOptions
 from healthsync.jobs import persons
 from healthsync.jobs import sync as sync_jobs
 from healthsync.plans import extract as x
@@ -13,6 +13,7 @@ from healthsync.plans import sync as s
 from healthsync.plans import users as u
 from healthsync.sinks.delivery import FolderDestination, ValidatingDestination
 from healthsync.sources import health
+from healthsync.sources.metadata import element_uids
 from healthsync.sources.tables import read_tables
 
 
@@ -27,11 +28,16 @@ def test_rerun_only_resends_what_cannot_settle(spark, which):
     """A second plan after import still updates two kinds of person: one whose
     cleared attribute is a difference that is never sent, and one whose
     facility differs from the org unit it was registered at (an update keeps
-    the registered org unit). Nothing else may come back."""
+    the registered org unit). Course events also come back where the
+    destination has no element for one of their fields. Nothing else may."""
     small_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     rerun = sync_jobs.sync_rerun_check(spark, small_dir).collect()
-    assert all(r["kind"] == "entity" and r["change_type"] == "update" for r in rerun)
     t = read_tables(spark, small_dir)
+    fields = [field for field, _ in COURSE_EVENT_FIELDS]
+    if len(element_uids(t["hmis_metadata"], COURSE_ELEMENT_PREFIX, fields)) < len(fields):
+        assert any(r["kind"] == "course_event" for r in rerun)
+        rerun = [r for r in rerun if r["kind"] != "course_event"]
+    assert all(r["kind"] == "entity" and r["change_type"] == "update" for r in rerun)
     entities = health.scan_entities(t["tracked_entities"], t["hmis_metadata"])
     prepared = u.prepare_users(x.extract_users(t), entities, t["hmis_metadata"])
     cleared = ~F.col("p.org_unit").eqNullSafe(F.col("e.orgUnit"))
