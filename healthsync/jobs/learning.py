@@ -16,6 +16,7 @@ from healthsync.plans import courses as c
 from healthsync.plans import extract as x
 from healthsync.plans import grades as g
 from healthsync.plans import users as u
+from healthsync.plans.sync import save_changes
 from healthsync.sources import health
 from healthsync.sources import metadata as md
 
@@ -63,13 +64,16 @@ class Inputs:
         return changes.entity_changes(self.prepared_users, self.entities,
                                       md.attribute_uids(self.meta, ENTITY_ATTRIBUTES))
 
-    def enrollment_changes(self, planned_entities=None):
-        planned = planned_entities if planned_entities is not None else self.entity_changes()
-        prepared = self.prepared_users.drop("trackedEntity").join(
-            planned.select("user_id", "trackedEntity"), "user_id")
-        return changes.enrollment_changes(prepared, self.learning_enrollments,
+    def enrollment_changes(self):
+        return changes.enrollment_changes(changes.with_planned_ids(self.prepared_users), self.learning_enrollments,
                                           md.uid_of(self.meta, "program", LEARNING))
 
+    def grade_event_changes(self):
+        return g.grade_event_changes_full(self.prepared_grades(), self.learning_events, g.mapped_fields(self.meta))
+
+    def course_event_changes(self):
+        return c.course_event_changes_full(self.progress_full(), self.course_events)
+
 
 def attach_courses(spark: SparkSession, folder: str) -> DataFrame:
     """Grades with course name, module and class taken from complete courses only."""
@@ -111,9 +115,10 @@ def prepare_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grade_event_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Planned grade events: create, update or unchanged per final event id."""
+    """Planned grade events: create, update or unchanged per final event id. Saves their payload."""
     i = Inputs(spark, folder)
-    return g.grade_event_changes(i.prepared_grades(), i.learning_events, g.mapped_fields(i.meta))
+    return save_changes(i.grade_event_changes(), "grade_event", i.meta).select(
+        "event", "trackedEntity", "enrollment", "orgUnit", "course_id", "course_stage", "change_type")
 
 
 def max_completion(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,9 +147,10 @@ def course_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def course_event_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Planned course-enrolment events: create, update or unchanged per final event id."""
+    """Planned course-enrolment events: create, update or unchanged per final event id. Saves their payload."""
     i = Inputs(spark, folder)
-    return c.course_event_changes(i.progress_full(), i.course_events)
+    return save_changes(i.course_event_changes(), "course_event", i.meta).select(
+        "event", "trackedEntity", "orgUnit", "user_id", "course_id", "occurredAt", "change_type")
 
 
 def distinct_modules(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,14 +171,11 @@ def change_counts(spark: SparkSession, folder: str) -> DataFrame:
     the branches share (prepared users feed three of them).
     """
     i = Inputs(spark, folder)
-    entity = i.entity_changes()
     parts = [
-        entity.select(F.lit("entity").alias("kind"), "change_type"),
-        i.enrollment_changes(entity).select(F.lit("enrollment").alias("kind"), "change_type"),
-        g.grade_event_changes(i.prepared_grades(), i.learning_events, g.mapped_fields(i.meta))
-        .select(F.lit("grade_event").alias("kind"), "change_type"),
-        c.course_event_changes(i.progress_full(), i.course_events)
-        .select(F.lit("course_event").alias("kind"), "change_type"),
+        i.entity_changes().select(F.lit("entity").alias("kind"), "change_type"),
+        i.enrollment_changes().select(F.lit("enrollment").alias("kind"), "change_type"),
+        i.grade_event_changes().select(F.lit("grade_event").alias("kind"), "change_type"),
+        i.course_event_changes().select(F.lit("course_event").alias("kind"), "change_type"),
     ]
     union = parts[0]
     for p in parts[1:]:

@@ -11,6 +11,7 @@ from healthsync.jobs import tables
 from healthsync.operators import changes, linking
 from healthsync.plans import extract as x
 from healthsync.plans import users as u
+from healthsync.plans.sync import save_changes
 from healthsync.sources import health
 from healthsync.sources import metadata as md
 
@@ -67,9 +68,14 @@ def drop_moved_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Eligible, linked and option-coded users ready to compare with persons."""
+    """Eligible, linked and option-coded users ready to compare with persons.
+
+    Logs how many rows each step drops.
+    """
     t, meta, entities = _base(spark, folder)
-    return u.prepare_users(x.extract_users(t), entities, meta)
+    users = x.extract_users(t)
+    u.log_stage_counts(u.stage_counts(users, entities, meta))
+    return u.prepare_users(users, entities, meta)
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,10 +85,11 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Planned person creates and updates for the prepared users."""
+    """Planned person creates and updates for the prepared users. Saves their payload."""
     t, meta, entities = _base(spark, folder)
     prepared = u.prepare_users(x.extract_users(t), entities, meta)
-    return changes.entity_changes(prepared, entities, md.attribute_uids(meta, ENTITY_ATTRIBUTES))
+    planned = changes.entity_changes(prepared, entities, md.attribute_uids(meta, ENTITY_ATTRIBUTES))
+    return save_changes(planned, "entity", meta)
 
 
 def assign_uids(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,10 +108,9 @@ def scan_enrollments(spark: SparkSession, folder: str, program: str = LEARNING)
 
 
 def enrollment_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """One planned ACTIVE learning enrollment per prepared user."""
+    """One planned ACTIVE learning enrollment per prepared user. Saves their payload."""
     t, meta, entities = _base(spark, folder)
-    prepared = u.prepare_users(x.extract_users(t), entities, meta)
-    planned = changes.entity_changes(prepared, entities, md.attribute_uids(meta, ENTITY_ATTRIBUTES))
-    with_ids = prepared.drop("trackedEntity").join(planned.select("user_id", "trackedEntity"), "user_id")
+    prepared = changes.with_planned_ids(u.prepare_users(x.extract_users(t), entities, meta))
     enrollments = health.scan_enrollments(t["tracked_entities"], meta, LEARNING)
-    return changes.enrollment_changes(with_ids, enrollments, md.uid_of(meta, "program", LEARNING))
+    planned = changes.enrollment_changes(prepared, enrollments, md.uid_of(meta, "program", LEARNING))
+    return save_changes(planned, "enrollment", meta)

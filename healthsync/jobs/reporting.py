@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthsync.config import MENTORSHIP, SUPERVISION, ImportOptions
+from healthsync.config import BATCH_SIZE, MENTORSHIP, SUPERVISION, ImportOptions
 from healthsync.functions import periods
 from healthsync.jobs import DEFAULT_AS_OF, tables
 from healthsync.operators.batching import batch_payloads as pack
@@ -14,7 +14,7 @@ from healthsync.operators.batching import with_row_index
 from healthsync.plans import bi, relay
 from healthsync.session import materialize, run_folder
 from healthsync.sinks.delivery import ValidatingDestination
-from healthsync.sinks.tables import replace_tables
+from healthsync.sinks.tables import replace_tables, table_names
 from healthsync.sources import health
 from healthsync.sources import metadata as md
 
@@ -82,16 +82,31 @@ def relay_values(spark: SparkSession, folder: str, start_date=None, as_of=DEFAUL
 
 def batch_payloads(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Relay values packed into JSON envelopes of at most 5,000 values each."""
-    rows = relay_values(spark, folder, as_of=as_of)
+    t = tables(spark, folder, ["data_values", "hmis_metadata"])
+    rows = relay.relay_values(t["data_values"], t["hmis_metadata"], None, None, as_of)
     return pack(rows, relay.RECORD_COLUMNS, "dataValues")
 
 
+def relay_batches_per_source(spark: SparkSession, folder: str, size: int = BATCH_SIZE, as_of=DEFAULT_AS_OF, send=None,
+                             options: ImportOptions | None = None, run_dir: str | None = None) -> DataFrame:
+    """Relay values in envelopes of one source server each, delivered with a receipt for each.
+
+    By default to a validating destination that commits nothing. Running it
+    again with the same ``run_dir`` sends only envelopes that were refused.
+    """
+    t = tables(spark, folder, ["data_values", "hmis_metadata"])
+    rows = relay.relay_values(t["data_values"], t["hmis_metadata"], None, None, as_of)
+    return relay.relay_by_source(rows, send or ValidatingDestination(), options or ImportOptions(mode="VALIDATE"),
+                                 run_dir or run_folder(spark, "relay"), size)
+
+
 def upsert_relay_values(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Central values merged with relayed values, one row per cell key."""
+    """Central values merged with relayed values, one row per cell key; the merged table is written."""
     t = tables(spark, folder, ["data_values", "hmis_metadata"])
     values, meta = t["data_values"], t["hmis_metadata"]
     central = values.where((F.col("source") == "central") & health.not_deleted())
-    return relay.upsert_relay_values(central, relay.relay_values_full(values, meta, None, None, as_of))
+    return materialize(relay.upsert_relay_values(central, relay.relay_values_full(values, meta, None, None, as_of)),
+                       "central-values")
 
 
 def late_value_report(spark: SparkSession, folder: str, lag_days: int = 60) -> DataFrame:
@@ -104,23 +119,28 @@ def explode_members(spark: SparkSession, folder: str) -> DataFrame:
     return md.members(tables(spark, folder, ["hmis_metadata"])["hmis_metadata"])
 
 
-def option_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per option of every option set, for reporting tables."""
-    return bi.option_tables(tables(spark, folder, ["hmis_metadata"])["hmis_metadata"])
+def option_tables(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """One row per option of every option set; also writes one table per option set."""
+    rows = materialize(bi.option_tables(tables(spark, folder, ["hmis_metadata"])["hmis_metadata"]), "option-rows")
+    bi.write_by(rows, "option_set", ["code", "name", "uid"], folder=output_dir or run_folder(spark, "option-tables"))
+    return rows
 
 
 def export_row_index(spark: SparkSession, folder: str, option_set: str = "POSITION") -> DataFrame:
     """Options of one set numbered by code, then name, then uid."""
-    options = option_tables(spark, folder).where(F.col("option_set") == option_set)
+    rows = bi.option_tables(tables(spark, folder, ["hmis_metadata"])["hmis_metadata"])
+    options = rows.where(F.col("option_set") == option_set)
     numbered = with_row_index(options, [F.col("code").asc_nulls_first(), F.col("name").asc_nulls_first(),
                                         F.col("uid").asc_nulls_first()])
     return numbered.select("id", "option_set", "code", "name", "uid")
 
 
-def dataset_tables(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Central aggregate values of each dataset's elements and facilities, with names."""
+def dataset_tables(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Central aggregate values of each dataset's elements and facilities, with names; also writes one table per dataset."""
     t = tables(spark, folder, ["data_values", "hmis_metadata"])
-    return bi.dataset_tables(t["data_values"], t["hmis_metadata"], as_of)
+    rows = materialize(bi.dataset_tables(t["data_values"], t["hmis_metadata"], as_of), "dataset-rows")
+    bi.write_by(rows, "dataset", ["dx", "pe", "ou", "co", "value"], folder=output_dir or run_folder(spark, "dataset-tables"))
+    return rows
 
 
 def flatten_program_events(spark: SparkSession, folder: str, program: str = SUPERVISION,
@@ -149,6 +169,5 @@ def program_tables(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, output
     frames = bi.program_tables(t["tracker_events"], health.scan_entities(t["tracked_entities"], meta), meta, as_of)
     output_dir = output_dir or run_folder(spark, "program-tables")
     written = replace_tables(frames, {k: ["event_id"] for k in frames}, folder=output_dir)
-    rows = [(code, name, written[name], len(frames[code].columns))
-            for code, name in ((c, n) for c, n in zip(frames, written))]
+    rows = [(code, name, written[name], len(frames[code].columns)) for code, name in table_names(frames).items()]
     return spark.createDataFrame(rows, "program string, table_name string, rows long, columns int")

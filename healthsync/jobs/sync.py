@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from healthsync.config import BATCH_SIZE, LEARNING, ImportOptions
 from healthsync.jobs import DEFAULT_AS_OF, tables
+from healthsync.jobs.learning import Inputs
 from healthsync.operators import merge, payloads
 from healthsync.operators.batching import batch_payloads as pack
 from healthsync.plans import extract as x
 from healthsync.plans import relay
 from healthsync.plans import sync as s
-from healthsync.session import run_folder
+from healthsync.session import materialize, run_folder, work_dir
 from healthsync.sinks import delivery
 from healthsync.sinks.files import read_payload, write_payload
 from healthsync.sources import metadata as md
@@ -32,9 +33,32 @@ def plan(spark: SparkSession, folder: str) -> s.SyncPlan:
     return s.plan_sync(snapshots, entities, events, meta, CREATED_AT)
 
 
-def sync_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every planned record of the five stages with its change type."""
-    return s.plan_rows(plan(spark, folder))
+def _run(spark: SparkSession, folder: str, options: ImportOptions, send, run_dir: str) -> DataFrame:
+    snapshots, entities, events, meta = _inputs(spark, folder)
+    return s.run_sync(spark, snapshots, entities, events, meta, run_dir, send, options, CREATED_AT)
+
+
+def sync_plan(spark: SparkSession, folder: str, options: ImportOptions | None = None, send=None,
+              run_dir: str | None = None) -> DataFrame:
+    """Run the whole sync and return every planned record of the five stages with its change type.
+
+    The plan and its payloads are saved in ``run_dir``, then delivered stage by
+    stage; by default to a validating destination that commits nothing.
+    """
+    run_dir = run_dir or run_folder(spark, "sync")
+    _run(spark, folder, options or ImportOptions(mode="VALIDATE"), send or delivery.ValidatingDestination(), run_dir)
+    return spark.read.parquet(f"{s.saved_plan(spark, run_dir)}/plan")
+
+
+def import_receipts(spark: SparkSession, folder: str, options: ImportOptions | None = None, send=None,
+                    run_dir: str | None = None) -> DataFrame:
+    """Run the whole sync and return what the destination reported per stage and change type.
+
+    By default every record is committed to a destination that accepts all and keeps none.
+    """
+    options = options or ImportOptions(mode="COMMIT", validation="FAIL_FAST")
+    receipts = _run(spark, folder, options, send or delivery.AcceptingDestination(), run_dir or run_folder(spark, "sync"))
+    return s.delivered_counts(receipts, options)
 
 
 def sync_rerun_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,20 +75,18 @@ def full_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def _grade_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Planned grade events (standalone, against the destination as it is) and their payload records."""
-    from healthsync.jobs.learning import Inputs
-    from healthsync.plans import grades as g
-
     i = Inputs(spark, folder)
-    changes = g.grade_event_changes_full(i.prepared_grades(), i.learning_events, g.mapped_fields(i.meta))
-    ids = s._ids(i.meta)
-    records = payloads.grade_event_records(changes, ids["learning"], ids["learning_stage"], ids["grade_elements"])
-    return payloads.emitted(records), changes
+    changes = i.grade_event_changes()
+    return payloads.emitted(s.payload_records("grade_event", changes, s.destination_ids(i.meta))), changes
 
 
 def write_payloads(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """Save the grade-event payload in a per-run folder and read it back."""
+    """Save the grade-event payload in the folder ``payloads-<run_id>`` below the work folder and read it back.
+
+    The folder must be new. Without a run id it gets a random one.
+    """
     records, _ = _grade_records(spark, folder)
-    run_dir = run_folder(spark, f"payloads-{run_id}" if run_id else "payloads")
+    run_dir = f"{work_dir(spark)}/payloads-{run_id}" if run_id else run_folder(spark, "payloads")
     body = records.drop("change_type")
     path = write_payload(body, run_dir, "grade_events")
     back = read_payload(spark, path, body.schema)
@@ -79,18 +101,20 @@ def sample_payload(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def apply_entity_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Persons after merging the planned person changes."""
-    snapshots, entities, events, meta = _inputs(spark, folder)
-    p = s.plan_sync(snapshots, entities, events, meta, CREATED_AT)
-    return merge.apply_entity_changes(entities, p.entities, md.uid_of(meta, "tracked_entity_type"), CREATED_AT)
+    """Persons after merging the planned person changes; the merged table is written."""
+    i = Inputs(spark, folder)
+    merged = merge.apply_entity_changes(i.t["tracked_entities"], i.entity_changes(), md.uid_of(i.meta, "tracked_entity_type"),
+                                        CREATED_AT)
+    return materialize(merged, "merged-persons")
 
 
 def apply_event_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Grade events after merging the planned grade-event changes."""
+    """Grade events after merging the planned grade-event changes; the merged table is written."""
     records, _ = _grade_records(spark, folder)
     t = tables(spark, folder, ["tracker_events", "hmis_metadata"])
-    return merge.apply_event_changes(t["tracker_events"], records, md.uid_of(t["hmis_metadata"], "program", LEARNING),
-                                     CREATED_AT)
+    merged = merge.apply_event_changes(t["tracker_events"], records, md.uid_of(t["hmis_metadata"], "program", LEARNING),
+                                       CREATED_AT)
+    return materialize(merged, "merged-events")
 
 
 def _relay_receipts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -36,7 +36,7 @@ def with_row_index(df: DataFrame, order: list | None, name: str = "id") -> DataF
 
 
 def batch_payloads(df: DataFrame, record_cols: list[str], envelope: str = "dataValues",
-                   size: int = BATCH_SIZE, order: list | None = None) -> DataFrame:
+                   size: int = BATCH_SIZE, order: list | None = None, by: str | None = None) -> DataFrame:
     """Pack rows into JSON envelopes of at most ``size`` records.
 
     Rows are numbered densely (see ``with_row_index``) and cut into runs of
@@ -45,16 +45,29 @@ def batch_payloads(df: DataFrame, record_cols: list[str], envelope: str = "dataV
     records, so building its JSON document in one task is bounded. Without
     ``order`` rows are numbered where they lie, with no sort, so many equal
     rows cannot pile up in one sort partition. Null fields are written as null.
+
+    With ``by`` every batch holds rows of one value of that column, which is
+    returned too, and batches are numbered from 0 for each value. Rows are
+    then numbered by that column and by where they lie, so a frequent value
+    spreads over many sort partitions.
     """
-    indexed = with_row_index(df, order, "__idx")
+    if by:
+        placed = materialize(df, "batch-rows").withColumn("__row", F.monotonically_increasing_id())
+        indexed = with_row_index(placed, [by, "__row"], "__idx")
+        first = indexed.groupBy(F.col(by).alias("__by")).agg(F.min("__idx").alias("__first"))
+        indexed = (indexed.join(first, F.col(by).eqNullSafe(F.col("__by")))
+                   .withColumn("__idx", F.col("__idx") - F.col("__first")))
+    else:
+        indexed = with_row_index(df, order, "__idx")
+    keys = [by, "batch_id"] if by else ["batch_id"]
     rec = F.struct(*[F.col(c) for c in record_cols])
     grouped = (indexed.withColumn("batch_id", F.floor(F.col("__idx") / size).cast("long"))
-               .groupBy("batch_id")
+               .groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("records"),
                     F.sort_array(F.collect_list(F.struct(F.col("__idx"), rec.alias("r")))).alias("__items")))
     payload = F.to_json(F.struct(F.transform("__items", lambda x: x["r"]).alias(envelope)),
                         {"ignoreNullFields": "false"})
-    return grouped.select("batch_id", "records", payload.alias("payload"))
+    return grouped.select(*keys, "records", payload.alias("payload"))
 
 
 def sample_payload(df: DataFrame, order: list, n: int = 10) -> DataFrame:

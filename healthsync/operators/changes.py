@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from healthsync.config import ENTITY_ATTRIBUTES
 from healthsync.functions.pairs import unpivot_pairs
 from healthsync.functions.times import format_ts
-from healthsync.functions.uid import hash_uid
+from healthsync.functions.uid import assign_uid, hash_uid
 
 
 def differs(src, dst):
@@ -58,6 +58,11 @@ def entity_changes(prepared: DataFrame, entities: DataFrame, attribute_uids: dic
     )
 
 
+def with_planned_ids(prepared: DataFrame) -> DataFrame:
+    """Prepared users with the person id that ``entity_changes`` plans for each: the linked or the derived one."""
+    return prepared.withColumn("trackedEntity", assign_uid("trackedEntity", "entity", "user_id"))
+
+
 def enrollment_changes(prepared: DataFrame, enrollments: DataFrame, program_uid: str) -> DataFrame:
     """Plan one ACTIVE program enrollment per person.
 

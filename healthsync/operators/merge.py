@@ -2,8 +2,8 @@
 
 A merge is a join on the record id: rows the plan does not touch pass
 through unchanged, updated rows get the sent values over their old ones,
-and created rows are added. Applying the same changes twice gives the same
-table, because every write is keyed by a stable id and overwrites values.
+and created rows are added. A create whose id is already there acts as an
+update, so applying the same changes twice gives the same table.
 """
 
 from __future__ import annotations
@@ -44,12 +44,12 @@ def overlay_entities(entities: DataFrame, entity_changes: DataFrame, enrollment_
     enrolment date of the enrollment with the same id.
     """
     emitted = entity_changes.where(F.col("change_type").isin("create", "update"))
-    ups = emitted.where(F.col("change_type") == "update").select(
-        "trackedEntity", F.col("attributes").alias("__sent"))
+    ups = emitted.select("trackedEntity", F.col("attributes").alias("__sent"))
     base = entities.join(ups, "trackedEntity", "left").withColumn(
         "attributes", F.when(F.col("__sent").isNotNull(), overwrite_pairs("attributes", "__sent", "attribute"))
         .otherwise(F.col("attributes"))).drop("__sent")
-    new = emitted.where(F.col("change_type") == "create").select(
+    created = emitted.where(F.col("change_type") == "create").join(entities.select("trackedEntity"), "trackedEntity", "left_anti")
+    new = created.select(
         "trackedEntity", F.lit(entity_type).alias("trackedEntityType"), F.lit(created_at).alias("createdAt"),
         F.lit(created_at).alias("updatedAt"), "orgUnit", F.lit(False).alias("inactive"),
         F.lit(False).alias("deleted"), F.lit(None).cast(schemas.HEALTH["tracked_entities"]["programOwners"].dataType)
@@ -72,7 +72,9 @@ def overlay_entities(entities: DataFrame, entity_changes: DataFrame, enrollment_
             e["enrollment"], e["program"], hit[0]["status"].alias("status"), hit[0]["orgUnit"].alias("orgUnit"),
             hit[0]["enrolledAt"].alias("enrolledAt"), e["occurredAt"])).otherwise(e)
 
-    creates = F.transform(F.filter(F.coalesce(F.col("__plan"), F.array()), lambda p: p["change_type"] == "create"),
+    held = F.coalesce(F.transform("enrollments", lambda e: e["enrollment"]), F.array().cast("array<string>"))
+    creates = F.transform(F.filter(F.coalesce(F.col("__plan"), F.array()), lambda p: (p["change_type"] == "create")
+                                   & ~F.coalesce(F.array_contains(held, p["__e"]["enrollment"]), F.lit(False))),
                           lambda p: p["__e"])
     merged = F.concat(F.transform(F.coalesce(F.col("enrollments"), F.array()), updated), creates)
     return j.withColumn("enrollments", F.when(F.col("__plan").isNotNull(), merged).otherwise(F.col("enrollments"))) \
@@ -98,12 +100,13 @@ def overlay_events(events: DataFrame, records: DataFrame, default_combo: str | N
     emitted = records.where(F.col("change_type").isin("create", "update"))
     if "enrollment" not in emitted.columns:
         emitted = emitted.withColumn("enrollment", F.lit(None).cast("string"))
-    ups = emitted.where(F.col("change_type") == "update").select("event", F.col("dataValues").alias("__sent"))
+    ups = emitted.select("event", F.col("dataValues").alias("__sent"))
     base = events.join(ups, "event", "left").withColumn(
         "dataValues", F.when(F.col("__sent").isNotNull(), overwrite_pairs("dataValues", "__sent", "dataElement"))
         .otherwise(F.col("dataValues"))).drop("__sent")
     pair = schemas.HEALTH["tracker_events"]["dataValues"].dataType
-    new = emitted.where(F.col("change_type") == "create").select(
+    created = emitted.where(F.col("change_type") == "create").join(events.select("event"), "event", "left_anti")
+    new = created.select(
         "event", F.lit("ACTIVE").alias("status"), "program", "programStage", "enrollment", "trackedEntity",
         "orgUnit", F.lit(None).cast("string").alias("orgUnitName"), "occurredAt",
         F.lit(created_at).alias("createdAt"), F.lit(created_at).alias("updatedAt"), F.lit(False).alias("deleted"),

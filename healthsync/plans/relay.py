@@ -47,7 +47,6 @@ def source_org_units(meta: DataFrame, codes=None) -> DataFrame:
     groups = md.of_kind(meta, "org_unit_group").select(F.col("uid").alias("group_uid"), "org_units")
     units = (relay_sources(meta, codes).join(groups, "group_uid")
              .select("source", F.explode("org_units").alias("orgUnit")))
-    parents = {r["parent"] for r in md.rows_of(meta, "relay_source") if not codes or r["code"] in codes}
     return units
 
 
@@ -72,9 +71,7 @@ def scan_data_values(values: DataFrame, meta: DataFrame, codes, start_date=None,
 def filter_any_cell(df: DataFrame, lists: DataFrame, cols=VALUE_COLUMNS) -> DataFrame:
     """Rows where any cell equals an element listed for the row's source."""
     j = df.join(lists, "source", "inner")
-    hit = F.exists(F.array(*[F.col(c).cast("string") for c in cols]),
-                   lambda x: F.array_contains(F.col("elements"), x))
-    return j.where(hit).drop("elements")
+    return j.where(F.arrays_overlap("elements", F.array(*[F.col(c).cast("string") for c in cols]))).drop("elements")
 
 
 def recode_cells(df: DataFrame, mapping: dict, cols=None) -> DataFrame:
@@ -177,3 +174,30 @@ def deliver_relay(rows: DataFrame, send, options, receipts_dir: str, size: int =
     receipts = delivery.write_receipts(delivery.deliver_batches(batches, send, options, "relay"), receipts_dir)
     delivery.check_import(delivery.import_summary(receipts))
     return receipts
+
+
+def relay_by_source(rows: DataFrame, send, options, run_dir: str, size: int = 5000) -> DataFrame:
+    """Deliver relay rows in envelopes of one source server each; return the envelopes.
+
+    Envelopes are packed once per run folder. Every envelope is tried, whatever
+    happens to those of other sources, and has a receipt that names its source.
+    Then the run fails if any was refused; running it again with the same
+    folder sends only envelopes without an OK receipt.
+    """
+    from healthsync.operators.batching import batch_payloads
+    from healthsync.sinks import delivery
+    from healthsync.sinks.files import complete_parts, new_version
+
+    spark = rows.sparkSession
+    if not complete_parts(spark, run_dir, "envelopes="):
+        batch_payloads(rows, RECORD_COLUMNS, "dataValues", size, by="source").write.mode("errorifexists").parquet(
+            f"{run_dir}/envelopes={new_version()}")
+    envelopes = spark.read.parquet(complete_parts(spark, run_dir, "envelopes=")[0])
+    waiting = envelopes.withColumn("stage", F.concat(F.lit("relay-"), F.coalesce("source", F.lit("unknown"))))
+    done = delivery.read_receipts(spark, f"{run_dir}/receipts")
+    if done is not None:
+        waiting = waiting.join(delivery.accepted(done, options).select("stage", "batch_id").distinct(),
+                               ["stage", "batch_id"], "left_anti")
+    sent = delivery.write_receipts(delivery.deliver_batches(waiting, send, options, "relay"), f"{run_dir}/receipts")
+    delivery.check_import(delivery.import_summary(sent))
+    return envelopes

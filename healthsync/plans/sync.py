@@ -27,6 +27,7 @@ from healthsync.operators.options import missing_options
 from healthsync.plans import courses as c
 from healthsync.plans import grades as g
 from healthsync.plans import users as u
+from healthsync.session import run_folder
 from healthsync.sinks import delivery
 from healthsync.sinks.files import complete_parts, new_version, write_payload
 from healthsync.sources import health
@@ -44,6 +45,10 @@ STAGES = (
 )
 
 
+# Change types that each import strategy sends.
+SENT_BY_STRATEGY = {"CREATE_AND_UPDATE": ("create", "update"), "CREATE": ("create",), "UPDATE": ("update",)}
+
+
 @dataclass
 class SyncPlan:
     """Planned records of every stage, each with its change type."""
@@ -56,7 +61,8 @@ class SyncPlan:
     records: dict
 
 
-def _ids(meta: DataFrame) -> dict:
+def destination_ids(meta: DataFrame) -> dict:
+    """Ids of the programs, stages, attributes and elements that payloads name."""
     learning = md.uid_of(meta, "program", LEARNING)
     courses = md.uid_of(meta, "program", COURSES)
     stages = {r["parent"]: r["uid"] for r in md.rows_of(meta, "program_stage")}
@@ -71,6 +77,34 @@ def _ids(meta: DataFrame) -> dict:
     }
 
 
+def payload_records(kind: str, changes_: DataFrame, ids: dict) -> DataFrame:
+    """Payload records of one kind of planned change, with their change type."""
+    if kind == "option":
+        return payloads.option_records(changes_)
+    if kind == "entity":
+        return payloads.entity_records(changes_, ids["entity_type"])
+    if kind == "enrollment":
+        return payloads.enrollment_records(changes_, ids["learning"], ids["entity_type"])
+    if kind == "grade_event":
+        return payloads.grade_event_records(changes_, ids["learning"], ids["learning_stage"], ids["grade_elements"])
+    return payloads.course_event_records(changes_, ids["courses"], ids["courses_stage"], ids["course_elements"])
+
+
+def save_changes(planned: DataFrame, kind: str, meta: DataFrame, run_dir: str | None = None) -> DataFrame:
+    """Write planned changes once, and those to send as JSON Lines; return the changes read back.
+
+    Both go to ``run_dir``, by default a new folder below the work folder:
+    ``<kind>-changes`` and the payload ``<kind>``.
+    """
+    spark = planned.sparkSession
+    run_dir = run_dir or run_folder(spark, "changes")
+    planned.write.mode("errorifexists").parquet(f"{run_dir}/{kind}-changes")
+    saved = spark.read.schema(planned.schema).parquet(f"{run_dir}/{kind}-changes")
+    records = payloads.emitted(payload_records(kind, saved, destination_ids(meta)))
+    write_payload(records.drop("change_type"), run_dir, kind)
+    return saved
+
+
 def plan_sync(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame, meta: DataFrame,
               created_at: str, materialize: bool = True) -> SyncPlan:
     """Plan the five stages from the six snapshots and the destination tables.
@@ -78,24 +112,24 @@ def plan_sync(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame, m
     ``created_at`` stamps persons created by the plan when later stages are
     planned against them; it never reaches a payload. With ``materialize``
     the person-level results that several stages share (flat persons,
-    prepared users with planned ids, the person and enrollment plans, and the
-    persons as they will be) are written once to the shared work folder: each
-    is computed once, later stages start from short plans, and a lost
-    executor does not recompute earlier stages.
+    prepared users, the person and enrollment plans, and the persons as they
+    will be) are written once to the shared work folder: each is computed
+    once, later stages start from short plans, and a lost executor does not
+    recompute earlier stages.
     """
     keep = (lambda df: _materialize(df.sparkSession, df)) if materialize else (lambda df: df)
-    ids = _ids(meta)
+    ids = destination_ids(meta)
     options = missing_options(snapshots["courses"], meta)
     entities = keep(health.scan_entities(entities_raw, meta))
-    prepared = u.prepare_users(snapshots["users"], entities, meta)
+    prepared = keep(u.prepare_users(snapshots["users"], entities, meta))
     ent = keep(changes.entity_changes(prepared, entities, ids["attributes"]))
-    planned_users = keep(prepared.drop("trackedEntity").join(ent.select("user_id", "trackedEntity"), "user_id"))
+    planned_users = changes.with_planned_ids(prepared)
     learning_enr = health.scan_enrollments(entities_raw, meta, LEARNING)
     enr = keep(changes.enrollment_changes(planned_users, learning_enr, ids["learning"]))
 
-    overlaid = merge.overlay_entities(entities_raw, ent, enr, ids["entity_type"], ids["learning"], created_at)
-    entities_after = keep(health.scan_entities(overlaid, meta))
-    enr_after = keep(health.scan_enrollments(overlaid, meta, LEARNING))
+    overlaid = keep(merge.overlay_entities(entities_raw, ent, enr, ids["entity_type"], ids["learning"], created_at))
+    entities_after = health.scan_entities(overlaid, meta)
+    enr_after = health.scan_enrollments(overlaid, meta, LEARNING)
     learning_events = g.learning_events(events_raw, meta)
     grades = g.prepare_grades(snapshots["grades"], snapshots["courses"], entities_after, enr_after,
                               learning_events, meta)
@@ -105,15 +139,8 @@ def plan_sync(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame, m
                                       snapshots["courses"], snapshots["completions"], course_events, meta)
     course_ch = c.course_event_changes_full(progress, course_events)
 
-    records = {
-        "option": payloads.option_records(options),
-        "entity": payloads.entity_records(ent, ids["entity_type"]),
-        "enrollment": payloads.enrollment_records(enr, ids["learning"], ids["entity_type"]),
-        "grade_event": payloads.grade_event_records(grade_ch, ids["learning"], ids["learning_stage"],
-                                                    ids["grade_elements"]),
-        "course_event": payloads.course_event_records(course_ch, ids["courses"], ids["courses_stage"],
-                                                      ids["course_elements"]),
-    }
+    planned = {"option": options, "entity": ent, "enrollment": enr, "grade_event": grade_ch, "course_event": course_ch}
+    records = {kind: payload_records(kind, rows, ids) for kind, rows in planned.items()}
     return SyncPlan(options, ent, enr, grade_ch, course_ch, records)
 
 
@@ -144,7 +171,7 @@ def rejected_enrollments(plan: SyncPlan) -> DataFrame:
 def apply_plan(plan: SyncPlan, entities_raw: DataFrame, events_raw: DataFrame, meta: DataFrame,
                created_at: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The destination tables as they are once every planned change is imported."""
-    ids = _ids(meta)
+    ids = destination_ids(meta)
     persons = merge.overlay_entities(entities_raw, plan.entities, plan.enrollments, ids["entity_type"],
                                      ids["learning"], created_at)
     records = plan.records["grade_event"].unionByName(plan.records["course_event"], allowMissingColumns=True)
@@ -199,6 +226,8 @@ def save_plan(spark: SparkSession, plan: SyncPlan, run_dir: str, size: int) -> N
             parts.append(batch_payloads(subset, body, envelope, size, order=[id_col])
                          .withColumn("change_type", F.lit(change_type)))
         parts[0].unionByName(parts[1]).write.mode("errorifexists").parquet(f"{attempt}/batches/{kind}")
+    rejected = saved["enrollment"].where(F.col("change_type") == "rejected").count()
+    log.info("%d persons have several learning enrollments and are left out", rejected)
     plan_rows(replace(plan, records=saved)).write.mode("errorifexists").parquet(f"{attempt}/plan")
 
 
@@ -211,14 +240,16 @@ def saved_plan(spark: SparkSession, run_dir: str) -> str | None:
 def deliver_plan(spark: SparkSession, run_dir: str, send, options: ImportOptions) -> DataFrame:
     """Send the saved plan stage by stage; return every receipt of the run.
 
-    Batches that already have an OK receipt for the same mode and strategy are
-    skipped, so a restarted run sends only what is left. A stage whose receipts are not all OK stops the
-    run before the next stage.
+    The strategy decides whether creates, updates or both are sent. Batches
+    that already have an OK receipt for the same mode and strategy are
+    skipped, so a restarted run sends only what is left. A stage whose
+    receipts are not all OK stops the run before the next stage.
     """
     receipts_dir = f"{run_dir}/receipts"
     plan_dir = saved_plan(spark, run_dir)
     for stage, kind, _, _ in STAGES:
-        batches = spark.read.parquet(f"{plan_dir}/batches/{kind}")
+        batches = spark.read.parquet(f"{plan_dir}/batches/{kind}").where(
+            F.col("change_type").isin(*SENT_BY_STRATEGY[options.strategy]))
         done = delivery.read_receipts(spark, receipts_dir)
         if done is not None:
             ok = delivery.accepted(done, options).where(F.col("stage") == kind).select(
@@ -239,6 +270,22 @@ def run_sync(spark: SparkSession, snapshots: dict, entities_raw: DataFrame, even
     return deliver_plan(spark, run_dir, send, options)
 
 
+def delivered_counts(receipts: DataFrame, options: ImportOptions) -> DataFrame:
+    """What the destination reported per stage and change type under these options.
+
+    A batch that was sent several times counts once, by its OK receipt if it
+    has one. Receipts of another mode or strategy don't count.
+    """
+    counters = ["created", "updated", "ignored", "deleted"]
+    per_batch = (receipts.where((F.col("mode") == options.mode) & (F.col("strategy") == options.strategy))
+                 .groupBy(F.col("stage").alias("kind"), "change_type", "batch_id")
+                 .agg(F.max(F.struct(F.coalesce(F.col("status") == "OK", F.lit(False)).alias("ok"), *counters)).alias("r")))
+    stage = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(number)) for number, kind, _, _ in STAGES])
+    return per_batch.groupBy(stage.alias("stage"), "kind", "change_type").agg(
+        F.when(F.bool_and("r.ok"), "OK").otherwise("ERROR").alias("status"),
+        *[F.sum(f"r.{name}").cast("long").alias(name) for name in counters])
+
+
 def full_payloads(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame, meta: DataFrame) -> DataFrame:
     """All four payloads with no diff, reusing destination ids found by natural keys.
 
@@ -246,11 +293,11 @@ def full_payloads(snapshots: dict, entities_raw: DataFrame, events_raw: DataFram
     events on person, course and stage; course events on org unit, course and
     user. Returns (kind, record_id, payload JSON) per record.
     """
-    ids = _ids(meta)
+    ids = destination_ids(meta)
     entities = health.scan_entities(entities_raw, meta)
     prepared = u.prepare_users(snapshots["users"], entities, meta)
     ent = changes.entity_changes(prepared, entities, ids["attributes"])
-    planned = prepared.drop("trackedEntity").join(ent.select("user_id", "trackedEntity"), "user_id")
+    planned = changes.with_planned_ids(prepared)
     enr_all = health.scan_enrollments(entities_raw, meta, LEARNING)
     existing_enr = keep_greatest(enr_all.select("trackedEntity", "orgUnit", "enrollment"),
                                  ["trackedEntity", "orgUnit"], ["enrollment"])
@@ -270,16 +317,10 @@ def full_payloads(snapshots: dict, entities_raw: DataFrame, events_raw: DataFram
     progress = c.course_progress_full(snapshots["enrollments"], planned, snapshots["certificates"],
                                       snapshots["courses"], snapshots["completions"], course_events, meta)
     course_ch = c.course_event_changes_full(progress, course_events)
-    kinds = {
-        "entity": (payloads.entity_records(ent, ids["entity_type"]), "trackedEntity"),
-        "enrollment": (payloads.enrollment_records(enr, ids["learning"], ids["entity_type"]), "enrollment"),
-        "grade_event": (payloads.grade_event_records(grade_ch, ids["learning"], ids["learning_stage"],
-                                                     ids["grade_elements"]), "event"),
-        "course_event": (payloads.course_event_records(course_ch, ids["courses"], ids["courses_stage"],
-                                                       ids["course_elements"]), "event"),
-    }
+    planned = {"entity": ent, "enrollment": enr, "grade_event": grade_ch, "course_event": course_ch}
     parts = []
-    for kind, (records, id_col) in kinds.items():
+    for _, kind, _, id_col in STAGES[1:]:
+        records = payload_records(kind, planned[kind], ids)
         body = [col for col in records.columns if col != "change_type"]
         parts.append(records.select(F.lit(kind).alias("kind"), F.col(id_col).alias("record_id"),
                                     F.to_json(F.struct(*body)).alias("payload")))

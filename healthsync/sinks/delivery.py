@@ -38,6 +38,16 @@ class ValidatingDestination:
         return report("OK", ignored=records)
 
 
+class AcceptingDestination:
+    """Reports every record as imported and keeps none: a rehearsal of a commit."""
+
+    def __call__(self, payload: str, options: dict, change_type: str | None = None) -> dict:
+        records = sum(len(v) for v in json.loads(payload).values() if isinstance(v, list))
+        if options.get("mode") == "VALIDATE":
+            return report("OK", ignored=records)
+        return report("OK", updated=records) if change_type == "update" else report("OK", created=records)
+
+
 def local_path(path: str) -> str:
     """A plain file-system path for ``path``, which may be a ``file:`` URI."""
     from urllib.parse import urlparse
@@ -55,9 +65,8 @@ class FolderDestination:
 
     Files are named by stage, change type and batch id and replaced
     atomically, so resending a batch leaves one copy. VALIDATE mode stores
-    nothing. The strategy decides which batches are imported: CREATE ignores
-    updates and UPDATE ignores creates. ``root`` (a path or ``file:`` URI)
-    must be a folder every executor mounts.
+    nothing. ``root`` (a path or ``file:`` URI) must be a folder every
+    executor mounts.
     """
 
     def __init__(self, root: str):
@@ -67,10 +76,7 @@ class FolderDestination:
                  stage: str = "payload", batch_id: int = 0) -> dict:
         doc = json.loads(payload)
         records = sum(len(v) for v in doc.values() if isinstance(v, list))
-        strategy = options.get("strategy", "CREATE_AND_UPDATE")
-        wanted = (strategy == "CREATE_AND_UPDATE" or (strategy == "CREATE" and change_type != "update")
-                  or (strategy == "UPDATE" and change_type == "update"))
-        if options.get("mode") == "VALIDATE" or not wanted:
+        if options.get("mode") == "VALIDATE":
             return report("OK", ignored=records)
         folder = os.path.join(self.root, stage)
         os.makedirs(folder, exist_ok=True)
@@ -87,7 +93,8 @@ class FolderDestination:
 def deliver_batches(batches: DataFrame, send, options: ImportOptions, stage: str) -> DataFrame:
     """Send each batch with its import options; one receipt row per batch.
 
-    ``batches`` has batch_id, records, payload and optionally change_type.
+    ``batches`` has batch_id, records, payload and optionally change_type and
+    stage, which then replaces the argument.
     ``send(payload, options, change_type, stage=..., batch_id=...)`` returns
     an import report; a sender that does not take ``stage`` and ``batch_id``
     is called with the first three only. The result is lazy: persist it
@@ -97,17 +104,18 @@ def deliver_batches(batches: DataFrame, send, options: ImportOptions, stage: str
     named = {"stage", "batch_id"} <= set(wanted) or any(p.kind is p.VAR_KEYWORD for p in wanted.values())
     opts = {"mode": options.mode, "strategy": options.strategy, "validation": options.validation}
     has_type = "change_type" in batches.columns
-    cols = ["batch_id", "records", "payload"] + (["change_type"] if has_type else [])
+    cols = ["batch_id", "records", "payload"] + [c for c in ("change_type", "stage") if c in batches.columns]
 
     def run(frames):
         for frame in frames:
             out = []
             for row in frame.itertuples(index=False):
                 change_type = getattr(row, "change_type", None) if has_type else None
-                place = {"stage": stage, "batch_id": int(row.batch_id)} if named else {}
+                own_stage = getattr(row, "stage", stage)
+                place = {"stage": own_stage, "batch_id": int(row.batch_id)} if named else {}
                 rep = send(row.payload, opts, change_type, **place)
                 stats = rep.get("stats", {}) or {}
-                out.append({"stage": stage, "batch_id": int(row.batch_id), "records": int(row.records),
+                out.append({"stage": own_stage, "batch_id": int(row.batch_id), "records": int(row.records),
                             "change_type": change_type, "status": rep.get("status"),
                             "created": int(stats.get("created", 0)), "updated": int(stats.get("updated", 0)),
                             "deleted": int(stats.get("deleted", 0)), "ignored": int(stats.get("ignored", 0)),

@@ -6,7 +6,10 @@ import shutil
 import pytest
 
 from healthsync import schemas
-from healthsync.jobs import extract, learning, persons, reporting, sync
+from healthsync.jobs import DEFAULT_AS_OF, extract, learning, persons, reporting, sync
+from healthsync.plans import bi, relay
+from healthsync.plans.sync import plan_rows
+from healthsync.sources.tables import read_tables
 
 FACT_TABLES = [n for n in schemas.TABLES if n not in ("lms_catalog", "hmis_metadata")]
 
@@ -55,8 +58,22 @@ def test_stage_counts_account_for_every_row(spark, small_dir):
     assert counts["kept"] == persons.prepare_users(spark, small_dir).count()
 
 
+# Jobs that write their result return a plain scan, so what they write is planned here.
+WRITTEN = {
+    "entity_changes": lambda spark, folder: learning.Inputs(spark, folder).entity_changes(),
+    "enrollment_changes": lambda spark, folder: learning.Inputs(spark, folder).enrollment_changes(),
+    "grade_event_changes": lambda spark, folder: learning.Inputs(spark, folder).grade_event_changes(),
+    "course_event_changes": lambda spark, folder: learning.Inputs(spark, folder).course_event_changes(),
+    "sync_plan": lambda spark, folder: plan_rows(sync.plan(spark, folder)),
+    "dataset_tables": lambda spark, folder: bi.dataset_tables(*read_tables(
+        spark, folder, ["data_values", "hmis_metadata"]).values(), DEFAULT_AS_OF),
+    "upsert_relay_values": lambda spark, folder: relay.upsert_relay_values(*[relay.relay_values_full(*read_tables(
+        spark, folder, ["data_values", "hmis_metadata"]).values(), as_of=DEFAULT_AS_OF)] * 2),
+}
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_plans_stay_in_the_jvm_without_cross_products(spark, small_dir, name):
-    plan = JOBS[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = (JOBS | WRITTEN)[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "Window "):
         assert node not in plan, f"{name} plans {node}"

@@ -11,6 +11,7 @@ from healthsync.jobs import sync as sync_jobs
 from healthsync.plans import extract as x
 from healthsync.plans import sync as s
 from healthsync.plans import users as u
+from healthsync.session import materialize
 from healthsync.sinks.delivery import FolderDestination, ValidatingDestination
 from healthsync.sources import health
 from healthsync.sources.metadata import element_uids
@@ -78,12 +79,19 @@ def test_validating_destination_counts_records():
     assert ValidatingDestination()(payload, {})["stats"]["ignored"] == 2
 
 
-def test_entity_merge_is_idempotent(spark, small_dir):
-    def flat(df):
-        return df.select("trackedEntity", "orgUnit", F.array_sort(F.map_entries("attributes")).alias("a"))
-
-    first = flat(sync_jobs.apply_entity_changes(spark, small_dir))
-    again = flat(sync_jobs.apply_entity_changes(spark, small_dir))
-    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+def test_merging_a_plan_twice_changes_nothing_more(spark, small_dir):
+    t = read_tables(spark, small_dir)
+    entities, events, meta = t["tracked_entities"], t["tracker_events"], t["hmis_metadata"]
+    plan = s.plan_sync(x.extract_all(t), entities, events, meta, "2026-06-30T00:00:00.000")
+    once = [materialize(df) for df in s.apply_plan(plan, entities, events, meta, "2026-06-30T00:00:00.000")]
+    twice = s.apply_plan(plan, once[0], once[1], meta, "2026-06-30T00:00:00.000")
+    for first, again in zip(once[:2], twice[:2]):
+        assert first.count() > 0
+        as_text = [df.select(F.to_json(F.struct(*first.columns))) for df in (first, again)]
+        assert as_text[0].exceptAll(as_text[1]).count() == 0 and as_text[1].exceptAll(as_text[0]).count() == 0
+
+
+def test_merged_persons_hold_every_planned_one(spark, small_dir):
+    first = sync_jobs.apply_entity_changes(spark, small_dir)
     planned = persons.entity_changes(spark, small_dir).where("change_type = 'create'").select("trackedEntity")
     assert planned.join(first, "trackedEntity", "left_anti").count() == 0
