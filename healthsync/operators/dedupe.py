@@ -12,7 +12,7 @@ def keep_greatest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     """One row per key: the greatest by ``order`` (nulls lowest), the remaining
     columns breaking ties so the choice never depends on partitioning.
 
-    Written as a hash aggregate of a struct rather than a sorted window, so it
+    Written as an aggregate of a struct rather than a sorted window, so it
     combines partially before the shuffle and a large key group is reduced on
     the map side instead of being sorted in one task.
     """

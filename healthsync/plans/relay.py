@@ -127,7 +127,7 @@ def upsert_relay_values(central: DataFrame, relayed: DataFrame) -> DataFrame:
 
     A key with relayed values takes the relayed value last updated, ties to
     the greatest value, null last; other keys keep the central value chosen
-    the same way. A hash aggregate of a ranking struct, so each key reduces
+    the same way. An aggregate of a ranking struct, so each key reduces
     on the map side before the shuffle; rerunning gives the same table.
     """
     key = ["dataElement", "period", "orgUnit", "categoryOptionCombo"]
