@@ -3,8 +3,9 @@
 Order MinHash samples, several times over, the two smallest occurrence-labelled
 shingles of five words and keeps them in text order. Documents that agree in
 a sample are likely to be close in edit distance. Each such document is aligned
-word by word with two pivots of its sample instead of with every other, and
-what aligns to 0.8 or more is linked. Classes are the connected components.
+word by word with two pivots of its sample first, and what aligns to 0.8 or more
+is linked. The other pairs of a sample are then compared block by block, unless
+they are in one class by now. Classes are the connected components.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from healthsync.session import materialize
 SHINGLE = 5
 SIMILARITY = 0.8
 SAMPLES = 12
+# Documents, and words of them, that are compared with each other in one task.
+BLOCK_TEXTS = 512
+BLOCK_WORDS = 2 ** 21
+COUNTERS = 1024  # word counters that rule out most pairs before their alignment
 _WORDS = re.compile(r"[^\W_]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,22 +138,24 @@ def _samples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(id_col, "_key", text_col).mapInPandas(sample, schema)
 
 
-def _links(docs: DataFrame, texts: DataFrame, pairs: DataFrame, text_col: str, similarity: float) -> DataFrame:
-    """The pairs of ``a`` and ``b`` whose texts align to at least ``similarity``."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
-    needed = materialize(needed, "near-needed")
-    # Only texts that some pair needs are shuffled.
+def _words_of(docs: DataFrame, texts: DataFrame, nodes: DataFrame, text_col: str) -> DataFrame:
+    """The word hashes and their number of each of the ``nodes``, which may repeat."""
+    needed = materialize(nodes.distinct().join(texts, "node"), "near-needed")
+    # Only texts that are needed are shuffled.
     likely = may_be_member(docs.select("_key", text_col), member_filter(needed.select(F.xxhash64("_key").alias("h")), "h"),
                            F.xxhash64("_key"), "_needed").filter("_needed")
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "words": [
-                (word_hashes(t) >> np.uint64(32)).astype("<u4").tobytes() for t in batch[text_col]]})
+            words = [(word_hashes(t) >> np.uint64(32)).astype("<u4") for t in batch[text_col]]
+            yield pd.DataFrame({"node": batch["node"], "words": [w.tobytes() for w in words], "length": [len(w) for w in words]})
+
+    return materialize(likely.join(needed, "_key").dropDuplicates(["node"]).select("node", text_col)
+                       .mapInPandas(hashed, "node binary, words binary, length long"), "near-words")
 
-    words = materialize(likely.join(needed, "_key").dropDuplicates(["node"]).select("node", text_col)
-                        .mapInPandas(hashed, "node binary, words binary"), "near-words")
 
+def _links(words: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of ``a`` and ``b`` whose texts align to at least ``similarity``."""
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             fits = [aligned_share(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), similarity) >= similarity
@@ -160,6 +167,70 @@ def _links(docs: DataFrame, texts: DataFrame, pairs: DataFrame, text_col: str, s
     return materialize(pairs.join(first, "a").join(second, "b").mapInPandas(align, "a binary, b binary"), "near-links")
 
 
+def linked_in_blocks(group: pd.DataFrame, similarity: float = SIMILARITY) -> pd.DataFrame:
+    """Links ``a``, ``b`` between the texts of two blocks of a sample, or within one block.
+
+    Pairs are skipped if they are in one class (``root``) by now or meet in an
+    earlier sample too. Texts whose word counts differ by more than an
+    alignment to ``similarity`` allows are not aligned; this loses no link.
+    """
+    words = [np.frombuffer(w, "<u4") for w in group["words"]]
+    length = np.array([len(w) for w in words])
+    counts = np.stack([np.minimum(np.bincount(w % COUNTERS, minlength=COUNTERS), 255).astype(np.uint8) for w in words])
+    samples, sample = np.stack(group["samples"].to_list()), group["sample"].iloc[0]
+    root, nodes, block = pd.factorize(group["root"])[0], group["node"].to_list(), group["block"].to_numpy()
+    within = block.min() == block.max()
+    links = []
+    for i in range(len(words)) if within else np.flatnonzero(block == block.min()):
+        fits = (root != root[i]) & (np.minimum(length, length[i]) >= similarity * np.maximum(length, length[i]))
+        fits &= np.arange(len(words)) > i if within else block != block[i]
+        at = np.flatnonzero(fits)
+        at = at[samples[at, (samples[at] == samples[i]).argmax(axis=1)] == sample]
+        apart = (np.maximum(counts[at], counts[i]) - np.minimum(counts[at], counts[i])).sum(axis=1, dtype=np.int64)
+        close = apart <= length[at] + length[i] - 2 * similarity * np.maximum(length[at], length[i]) + 1e-6
+        for j in at[close][np.argsort(apart[close], kind="stable")]:
+            if root[i] != root[j] and aligned_share(words[i], words[j], similarity) >= similarity:
+                links.append((nodes[i], nodes[j]))
+                root[root == root[j]] = root[i]
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def _remaining_links(docs: DataFrame, texts: DataFrame, agreed: DataFrame, pivots: DataFrame, roots: DataFrame,
+                     text_col: str, similarity: float) -> DataFrame:
+    """Links between texts that agree in a sample, are no pivots of it and aren't in one class yet.
+
+    The texts of a sample are dealt into blocks and every two blocks meet in a
+    task of their own, so a sample that most texts share is split too. Its
+    largest class isn't compared with itself.
+    """
+    members = materialize(agreed.join(pivots, "sample").filter("node != low and node != high").select("sample", "node")
+                          .join(roots, "node", "left").select("sample", "node", F.coalesce("root", "node").alias("root")), "near-members")
+    mixed = members.groupBy("sample").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+    members = materialize(members.join(materialize(mixed.select("sample"), "near-mixed"), "sample"), "near-unsettled")
+    words = _words_of(docs, texts.select("node", "_key"), members.select("node"), text_col)
+    members = materialize(members.join(words.select("node", "length"), "node"), "near-sized")
+    load = F.sum(1 / F.lit(BLOCK_TEXTS) + F.col("length") / BLOCK_WORDS)
+    sizes = (members.groupBy("sample", "root").agg(load.alias("load")).groupBy("sample")
+             .agg(F.max_by("root", F.struct("load", "root")).alias("home"), F.max("load").alias("home_load"), F.sum("load").alias("load"))
+             .select("sample", "home", F.ceil("home_load").alias("home_blocks"),
+                     F.greatest(F.ceil(F.col("load") - F.col("home_load")), F.lit(1)).alias("other_blocks")))
+    at_home, dealt = F.col("root") == F.col("home"), F.xxhash64("node", "sample")
+    blocks = F.col("home_blocks") + F.col("other_blocks")
+    met = (members.join(materialize(sizes, "near-sizes"), "sample")
+           .withColumn("block", F.when(at_home, F.pmod(dealt, "home_blocks")).otherwise(F.col("home_blocks") + F.pmod(dealt, "other_blocks")))
+           .withColumn("other", F.explode(F.sequence(F.when(at_home, F.col("home_blocks")).otherwise(F.lit(0)), blocks - 1)))
+           .select("sample", "node", "root", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")))
+    # A block that meets an empty one has nothing to compare.
+    met = materialize(met, "near-blocks").join(words.select("node", "words"), "node").join(texts.select("node", "samples"), "node")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        if group["first"].iloc[0] != group["second"].iloc[0] and group["block"].nunique() == 1:
+            return pd.DataFrame({"a": [], "b": []})
+        return linked_in_blocks(group, similarity)
+
+    return materialize(met.groupBy("sample", "first", "second").applyInPandas(compare, "a binary, b binary"), "near-more-links")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: id, ``class_id``, ``class_size``, ``kept`` and ``_key`` (see ``row_key``).
@@ -178,8 +249,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = (agreed.join(pivots, "sample")
              .select(F.explode(F.array("low", "high")).alias("pivot"), "node").filter("node != pivot")
              .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
-    links = _links(docs, texts.select("node", "_key"), materialize(pairs, "near-pairs"), text_col, similarity)
-    roots = connected_components(links)
+    pairs = materialize(pairs, "near-pairs")
+    words = _words_of(docs, texts.select("node", "_key"), pairs.select(F.explode(F.array("a", "b")).alias("node")), text_col)
+    roots = connected_components(_links(words, pairs, similarity))
+    more = _remaining_links(docs, texts, agreed, pivots, roots, text_col, similarity)
+    if not more.isEmpty():
+        roots = connected_components(more.unionAll(roots.select("node", "root")))
     row = F.monotonically_increasing_id()
     labelled = materialize(sampled.select(id_col, "_key", "node", row.alias("_row")).join(roots, "node", "left").select(
         id_col, "_key", "_row", F.coalesce(F.hex("root"), F.hex("node"), F.concat(F.lit("row "), F.col("_row").cast("string"))).alias("label")),

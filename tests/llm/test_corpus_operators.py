@@ -117,6 +117,23 @@ def test_near_duplicates(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_dedup.BLOCK_TEXTS, 7])
+def test_versions_that_resemble_only_their_original_join_its_class(spark, monkeypatch, block):
+    """Each version has another passage replaced, so it aligns with the original but with few other versions."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", block)
+    rng = random.Random(9)
+    original = words(rng, 400).split()
+    texts = [original]
+    for i in range(60):
+        start = rng.randrange(340)
+        texts.append(original[:start] + words(rng, 60).split() + original[start + 60:])
+    rows = [(i, " ".join(t), None, None, None) for i, t in enumerate(texts)]
+    hashed = [near_dedup.order_minhash(near_dedup.word_hashes(r[1])) for r in rows]
+    agreeing = {i for i, h in enumerate(hashed) if i and (h == hashed[0]).any()}
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(agreeing) > 40 and {found[i] for i in agreeing} == {0}
+
+
 def longest_common(a, b):
     row = [0] * (len(b) + 1)
     for x in a:
