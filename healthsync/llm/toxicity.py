@@ -96,17 +96,15 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     """Fit the classifier on at most ``max_training`` labelled documents.
 
     Features are the n-grams that tell the classes apart best and are more
-    common in toxic documents. Documents that begin alike are mostly copies of each other and count once,
-    so that the words of a much-copied text don't pass for toxic. Rows without
-    a label are ignored. Without both classes, every text scores the share of
+    common in toxic documents. Equal texts count once, and as toxic if any of
+    them is. Rows without a label are ignored. Without both classes, every text scores the share of
     toxic rows.
     """
     text = whole_text(text_col)
     sample = (labelled.filter(F.col(label_col).isin(0, 1))
               .select(text.alias("text"), F.col(label_col).cast("int").alias("toxic"))
-              .withColumn("_start", F.xxhash64(F.substring("text", 1, 40))))
-    sample = materialize(sample.dropDuplicates(["_start"]).orderBy("_start").limit(max_training)
-                         .repartition(8, "_start").select("text", "toxic"), "toxicity-sample")
+              .groupBy(F.sha2("text", 256).alias("_hash")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")))
+    sample = materialize(sample.orderBy("_hash").limit(max_training).repartition(8, "_hash").select("text", "toxic"), "toxicity-sample")
     sizes = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not n_clean or not n_toxic:

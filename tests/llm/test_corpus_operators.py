@@ -244,6 +244,16 @@ def test_toxicity_finds_insults_in_held_out_texts(spark, docs, empty):
     assert toxicity.score_toxicity(empty, toxicity.train_toxicity(table.limit(0))).count() == 0
 
 
+def test_toxicity_learns_from_texts_that_begin_alike(spark):
+    """All texts share a header; the insult is planted in texts that are made up for the test."""
+    rng = random.Random(10)
+    header = "Example forum, archive of all posts of the year. "
+    rows = [(header + words(rng, 30) + (" you idiot" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "text string, toxic int")
+    scored = toxicity.score_toxicity(table, toxicity.train_toxicity(table)).collect()
+    assert all((r["score"] >= toxicity.THRESHOLD) == bool(r["toxic"]) for r in scored)
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title></head><body><header><p>Site, name</p></header><nav><a href="/">Home</a></nav>
       <div class="cookie-notice"><p>We use cookies, yes.</p></div>
