@@ -16,12 +16,13 @@ from healthsync.session import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A language and source with fewer documents takes the limits of its language, or of all documents.
-MIN_GROUP = 200
-# A limit is median + SPREAD * (upper quantile - median), but never under the floor: text that is
-# ordinary anywhere is not rejected for standing out in a very uniform source.
-UPPER_QUANTILE = 0.95
-SPREAD = 4.0
+# A language counts as so many documents in the limits of each of its sources, and all documents in those of a language.
+PRIOR = 200
+# A limit is median + SPREAD * (upper quartile - median), which junk in less than a quarter of the documents
+# hardly moves, but never under the floor: text that is ordinary anywhere is not rejected for standing out in
+# a very uniform source.
+UPPER_QUANTILE = 0.75
+SPREAD = 10.0
 FLOORS = {"symbol_rate": 0.2, "line_rate": 0.5, "repeat_rate": 0.4, "word_length": 15.0}
 
 
@@ -78,20 +79,24 @@ def adaptive_limits(measured: DataFrame, lang_col: str = "lang", source_col: str
               .agg(F.grouping_id().alias("level"), F.count("*").alias("n"),
                    *[F.kll_sketch_agg_double(rate.cast("double")).alias(name) for name, rate in _rates().items()]))
 
-    def limit(name: str) -> Column:
+    def usual(name: str) -> Column:
         middle, upper = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.5, UPPER_QUANTILE))
-        return F.greatest(F.lit(FLOORS[name]), middle + SPREAD * (upper - middle)).alias(name)
+        return (middle + SPREAD * (upper - middle)).alias(name)
 
-    limits = levels.select("lang", "source", "level", "n", F.struct(*[limit(name) for name in FLOORS]).alias("limit"))
+    limits = levels.select("lang", "source", "level", "n", F.struct(*[usual(name) for name in FLOORS]).alias("limit"))
     own = limits.filter("level = 0").alias("own")
     by_lang = limits.filter("level = 1").alias("by_lang")
     overall = limits.filter("level = 3").select(F.col("limit").alias("all_limit"))
+
+    def blended(name: str) -> Column:
+        lang = (F.col("by_lang.n") * F.col(f"by_lang.limit.{name}") + PRIOR * F.col(f"all_limit.{name}")) / (F.col("by_lang.n") + PRIOR)
+        limit = (F.col("own.n") * F.col(f"own.limit.{name}") + PRIOR * lang) / (F.col("own.n") + PRIOR)
+        return F.greatest(F.lit(FLOORS[name]), limit).alias(name)
+
     return (own.join(by_lang, F.col("own.lang").eqNullSafe(F.col("by_lang.lang")), "left")
             .join(F.broadcast(overall))  # one row
             .select(F.col("own.lang").alias("_lang"), F.col("own.source").alias("_source"),
-                    F.when(F.col("own.n") >= MIN_GROUP, F.col("own.limit"))
-                    .when(F.col("by_lang.n") >= MIN_GROUP, F.col("by_lang.limit"))
-                    .otherwise(F.col("all_limit")).alias("_limit")))
+                    F.struct(*[blended(name) for name in FLOORS]).alias("_limit")))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", source_col: str = "source",

@@ -82,6 +82,14 @@ def test_documents_far_above_their_source_fail(spark):
     assert [r["doc_id"] for r in judged.filter("not kept").collect()] == [300]
 
 
+@pytest.mark.parametrize("n", [100, 400])
+def test_junk_in_a_tenth_of_a_source_fails(spark, n):
+    rng = random.Random(12)
+    rows = [(i, " ".join(w + "###" * (i % 10 == 0) for w in words(rng, 100).split()), "en", "a", None) for i in range(n)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, SCHEMA))
+    assert sorted(r["doc_id"] for r in judged.filter("not kept").collect()) == list(range(0, n, 10))
+
+
 def removed(texts, span):
     often = Counter(t[i:i + span] for t in texts for i in range(len(t) - span + 1))
     out = []
