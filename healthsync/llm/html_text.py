@@ -37,6 +37,7 @@ _MARKS = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner",
           "replies", "reply", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
           "widget"}
 _WHOLE = {"html", "body", "main", "article"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class _Element:
@@ -129,6 +130,23 @@ def _parse(html: str) -> tuple[list[tuple[_Element, str]], list[_Element]]:
     return blocks, elements
 
 
+def _kept_siblings(best: _Element, elements: list[_Element]) -> set[int]:
+    """Siblings with many points, paragraphs beside ``best`` that are long and hardly links, and headings right before what is kept."""
+    siblings = [e for e in elements if e.parent is best.parent and (e is best or not e.left_out)]
+    within, chars, links = {id(e): id(e) for e in siblings}, {}, {}
+    for element in elements:  # parents come first
+        top = within.get(id(element)) or within.get(id(element.parent))
+        if top:
+            within[id(element)] = top
+            chars[top] = chars.get(top, 0) + element.chars
+            links[top] = links.get(top, 0) + element.link_chars
+    keep = [e is best or e.points >= max(3, 0.2 * best.points)
+            or e.tag in _PARAGRAPHS and chars[id(e)] >= 80 and links[id(e)] < 0.25 * chars[id(e)] for e in siblings]
+    for i in range(len(siblings) - 2, -1, -1):
+        keep[i] = keep[i] or siblings[i].tag in _HEADINGS and keep[i + 1]
+    return {id(e) for e, is_kept in zip(siblings, keep) if is_kept}
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by empty lines; empty if the page has none."""
     blocks, elements = _parse(html or "")
@@ -148,7 +166,7 @@ def main_text(html: str | None) -> str:
         at = at.parent
     if not best.points:
         best = next((e for e in elements if e.tag in ("article", "main")), elements[0])
-    kept = {id(best)} | {id(e) for e in elements if e.parent is best.parent and e.points >= max(3, 0.2 * best.points)}
+    kept = {id(best)} | _kept_siblings(best, elements)
 
     def is_kept(element: _Element | None) -> bool:
         while element is not None and id(element) not in kept:

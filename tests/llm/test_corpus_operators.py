@@ -276,6 +276,14 @@ def test_main_text(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
 
 
+def test_main_text_keeps_paragraphs_and_headings_beside_the_article():
+    lead, end = "A long lead, with commas, that opens the text. " * 3, "A long end, with commas, that closes the text. " * 3
+    middle = [f"Paragraph {i}, of the text, " * 8 for i in range(9)]
+    page = (f"<body><h1>Title</h1><p>{lead}</p><div>{''.join(f'<p>{m}</p>' for m in middle)}</div><p>{end}</p>"
+            f"<p><a href='/'>{'Another page, ' * 9}</a></p></body>")
+    assert html_text.main_text(page) == "\n\n".join(t.strip() for t in ["Title", lead, *middle, end])
+
+
 def test_url_rules_match_a_search_over_all_rules(spark):
     rng = random.Random(7)
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"),
