@@ -41,10 +41,10 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "left_out", "points", "chars", "link_chars", "commas")
+    __slots__ = ("tag", "parent", "left_out", "marked", "points", "chars", "link_chars", "commas")
 
     def __init__(self, tag: str, parent: _Element | None, left_out: bool):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
+        self.tag, self.parent, self.left_out, self.marked = tag, parent, left_out, False
         self.points, self.chars, self.link_chars, self.commas = 0.0, 0, 0, 0
 
 
@@ -54,12 +54,37 @@ def _is_left_out(tag: str, attributes: str) -> bool:
     if not attributes.strip() or tag in _WHOLE:
         return False
     values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
-    names = set(re.split(r"[^a-z]+", values.get("class", "") + " " + values.get("id", "")))
-    return bool(names & _MARKS or values.get("role") in _ROLES or values.get("aria-hidden") == "true"
+    return bool(values.get("role") in _ROLES or values.get("aria-hidden") == "true"
                 or re.search(r"(^|\s)hidden(\s|=|/|$)", re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes.lower()))
                 or re.search(r"display\s*:\s*none", values.get("style", "")))
 
 
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether a word of the class or id says that the element isn't part of the article."""
+    if not attributes.strip() or tag in _WHOLE:
+        return False
+    values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
+    return not _MARKS.isdisjoint(re.split(r"[^a-z]+", values.get("class", "") + " " + values.get("id", "")))
+
+
+def _leave_out_marked(blocks: list[tuple[_Element, str]], elements: list[_Element]) -> list[tuple[_Element, str]]:
+    """The blocks outside marked elements. One that holds an article, main or most of the page's text isn't left out."""
+    if not any(e.marked for e in elements):
+        return blocks
+    held = {id(e): [0, e.tag in ("article", "main") and not e.left_out] for e in elements}
+    for element, text in blocks:
+        held[id(element)][0] += len(text) if element.tag in _PARAGRAPHS else 0
+    for element in reversed(elements[1:]):  # parents come first
+        chars, whole = held[id(element)]
+        around = held[id(element.parent)]
+        around[0], around[1] = around[0] + chars, around[1] or whole
+    total = held[id(elements[0])][0]
+    for element in elements[1:]:
+        chars, whole = held[id(element)]
+        element.left_out |= element.parent.left_out or element.marked and not whole and 2 * chars <= total
+    return [(element, text) for element, text in blocks if not element.left_out]
+
+
 def _parse(html: str) -> tuple[list[tuple[_Element, str]], list[_Element]]:
     """Blocks of text with the element that holds each, and all elements, in page order."""
     here = root = _Element("", None, False)
@@ -107,9 +132,12 @@ def _parse(html: str) -> tuple[list[tuple[_Element, str]], list[_Element]]:
             # Inline elements don't hold blocks; only those that are left out matter.
             if tag in ("td", "th"):
                 words.append(" ")
-            if not token["end"] and not here.left_out and _is_left_out(tag, token["attributes"]):
+            if not token["end"] and not here.left_out and (
+                    (left_out := _is_left_out(tag, token["attributes"])) or _is_marked(tag, token["attributes"])):
                 flush()
-                here = holder = _Element(tag, here, True)
+                here = holder = _Element(tag, here, left_out)
+                here.marked = not left_out
+                elements.append(here)
             elif token["end"] and here.tag == tag:
                 flush()
                 here = holder = here.parent
@@ -124,10 +152,11 @@ def _parse(html: str) -> tuple[list[tuple[_Element, str]], list[_Element]]:
             elif opened := inside("p", {"div", "article", "section", "table"}):
                 here = opened.parent
             here = _Element(tag, here, here.left_out or _is_left_out(tag, token["attributes"]))
+            here.marked = not here.left_out and _is_marked(tag, token["attributes"])
             elements.append(here)
         holder = here
     flush()
-    return blocks, elements
+    return _leave_out_marked(blocks, elements), elements
 
 
 def _kept_siblings(best: _Element, elements: list[_Element]) -> set[int]:

@@ -284,6 +284,14 @@ def test_main_text_keeps_paragraphs_and_headings_beside_the_article():
     assert html_text.main_text(page) == "\n\n".join(t.strip() for t in ["Title", lead, *middle, end])
 
 
+@pytest.mark.parametrize("wrapper", ['class="content has-sidebar"', 'id="page-with-header"'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_in_a_wrapper_named_after_its_layout(wrapper, tag):
+    page = (f"<body><div {wrapper}><{tag}><p>First, a paragraph of the text.</p><p>Second, another one.</p></{tag}>"
+            "<div class='sidebar'><p>Other, things</p></div></div></body>")
+    assert html_text.main_text(page) == "First, a paragraph of the text.\n\nSecond, another one."
+
+
 def test_url_rules_match_a_search_over_all_rules(spark):
     rng = random.Random(7)
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"),
