@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from healthsync.llm import exact_dedup, html_text, licenses, mixing, near_dedup, packing, quality_rules, repeated_spans
-from healthsync.llm import toxicity, url_rules
+from healthsync.llm import centroids, exact_dedup, html_text, licenses, mixing, near_dedup, packing, quality_rules
+from healthsync.llm import repeated_spans, toxicity, url_rules
 from healthsync.llm.common import whole_text
 
 # Host, path and verdict of the rules for page addresses.
@@ -76,3 +76,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether it is kept, by limits of its language and source."""
     return quality_rules.judge_quality(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, with the summed distances of its cluster and of all."""
+    members, clusters = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    # One row per centroid, so few rows are broadcast and summed.
+    clusters = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"),
+                               F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+                               F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
