@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from healthsync.llm import centroids, exact_dedup, html_text, licenses, mixing, near_dedup, packing, quality_rules
-from healthsync.llm import repeated_spans, toxicity, url_rules
+from healthsync.llm import centroids, exact_dedup, genetic_packing, html_text, licenses, mixing, near_dedup, packing
+from healthsync.llm import quality_rules, repeated_spans, toxicity, url_rules
 from healthsync.llm.common import whole_text
 
 # Host, path and verdict of the rules for page addresses.
@@ -87,3 +87,9 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
                                F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
     return members.join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in as few training sequences as possible; only long documents are cut."""
+    return genetic_packing.pack_whole_documents(_table(spark, folder, "documents"), carry={"ids_crc32": F.crc32("ids")}).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
