@@ -155,8 +155,7 @@ def cut_documents(docs: DataFrame, tokenizer: str | None, id_col: str, text_col:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, rows, tokens = WordIds(definition), [], 0
         for batch in batches:
-            ids_known = batch[id_col].astype(object).where(batch[id_col].notna(), None)
-            for doc_id, text in zip(ids_known, batch[text_col]):
+            for doc_id, text in zip(batch[id_col], batch[text_col]):
                 ids = words.text(text or "") + END_ID.to_bytes(4, "little")
                 for piece, start in enumerate(range(0, len(ids) // 4, size)):
                     part = ids[4 * start:4 * (start + size)]
@@ -168,7 +167,9 @@ def cut_documents(docs: DataFrame, tokenizer: str | None, id_col: str, text_col:
         yield pd.DataFrame(rows, columns=columns)
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInPandas(cut, f"`{id_col}` {id_type}, piece int, start long, length long, ids binary")
+    as_text = docs.select(F.col(id_col).cast("string").alias(id_col), text_col)  # pandas keeps text exact, unlike numbers beside nulls
+    return (as_text.mapInPandas(cut, f"`{id_col}` string, piece int, start long, length long, ids binary")
+            .withColumn(id_col, F.col(id_col).cast(id_type)))
 
 
 def pack_whole_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text",

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from healthsync.llm import centroids, exact_dedup, genetic_packing, html_text, licenses, mixing, near_dedup, packing
-from healthsync.llm import quality_rules, repeated_spans, toxicity, url_rules
+from healthsync.llm import centroids, exact_dedup, genetic_packing, html_text, licenses, manifest, mixing
+from healthsync.llm import near_dedup, packing, quality_rules, repeated_spans, toxicity, url_rules
 from healthsync.llm.common import whole_text
 
 # Host, path and verdict of the rules for page addresses.
@@ -93,3 +93,18 @@ def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in as few training sequences as possible; only long documents are cut."""
     return genetic_packing.pack_whole_documents(_table(spark, folder, "documents"), carry={"ids_crc32": F.crc32("ids")}).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle root of the documents, and a proof for each of them."""
+    return check_documents(_table(spark, folder, "documents"))
+
+
+def check_documents(docs: DataFrame, received: dict[str, str] | None = None) -> DataFrame:
+    """Whether a copy of each document is the original, by its proof.
+
+    ``received`` maps fields to the columns that hold them as the copy has them.
+    """
+    proofs = manifest.prove_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], received=received)
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+                         "folded_root", "verified")
