@@ -136,10 +136,11 @@ def prove_rows(rows: DataFrame, fields: list[str], tree_col: str = "lang", id_co
     """
     received = received or {}
     id_type = rows.schema[id_col].dataType.simpleString()
+    # Written, so that sorting, which reads its rows twice, doesn't hash them twice.
     leaves = rows.select(F.col(id_col).alias("_id"), F.col(tree_col).alias("_tree"),
                          leaf_digest([F.col(f) for f in fields]).alias("leaf"),
                          leaf_digest([F.col(received.get(f, f)) for f in fields]).alias("copy"))
-    numbered = with_row_index(leaves, [F.col("_tree").asc_nulls_first(), F.col("_id").asc_nulls_first(), F.col("leaf")], "_row")
+    numbered = with_row_index(materialize(leaves, "manifest-leaves"), [F.col("_tree").asc_nulls_first(), F.col("_id").asc_nulls_first(), F.col("leaf")], "_row")
     # Written, so that its size is known and decides how it is joined. Its first row stands for a tree.
     trees = materialize(numbered.groupBy(F.col("_tree").alias("_of")).agg(F.min("_row").alias("tree"), F.count("*").alias("size")),
                         "manifest-trees")
