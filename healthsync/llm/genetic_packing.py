@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from healthsync.llm.packing import SEQUENCE, WordIds, tokenizer_json
+from healthsync.llm.packing import SEQUENCE, tokenizer_json, word_ids
 from healthsync.session import materialize
 
 END_ID = 0
@@ -153,7 +153,7 @@ def cut_documents(docs: DataFrame, tokenizer: str | None, id_col: str, text_col:
     columns = [id_col, "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, rows, tokens = WordIds(definition), [], 0
+        words, rows, tokens = word_ids(definition), [], 0
         for batch in batches:
             for doc_id, text in zip(batch[id_col], batch[text_col]):
                 ids = words.text(text or "") + END_ID.to_bytes(4, "little")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import TaskContext
@@ -23,6 +24,8 @@ BLOCK_TOKENS = 4_000_000  # tokens packed at once: 16 MB of ids
 CACHED_WORDS = 1_000_000
 TOKENIZER = "word_bpe_49k.json"
 _PUNCTUATION = ".,;:!?"
+# Tells whether a tokenizer treats words as WordIds does.
+_PROBE = "Words apart, in Any case:\n it's one text;  (so are) these... yes?! Über naïve 12 ones!"
 
 
 class WordIds(dict):
@@ -31,12 +34,17 @@ class WordIds(dict):
     The tokenizer drops white space and never joins what it separates, so a
     text's ids are those of its words in turn. Letters and the punctuation
     after them are separate tokens as well, which lets words share entries.
+    Plain lower-case words need none of the tokenizer's normalising, so its
+    model alone splits them. A tokenizer that works otherwise gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.by_word = True
+        self.by_word = self.text(_PROBE) == self._encode(_PROBE)
 
     def _encode(self, word: str) -> bytes:
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -44,21 +52,31 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(_PUNCTUATION)
-        if core.isascii() and core.isalpha() and core != word:
+        if core != word and core.isalpha():
             ids = self[core] + self[word[len(core):]]
         elif core == word and word.isascii() and word != word.lower():
             ids = self[word.lower()]
+        elif word.isascii() and word.isalpha():
+            ids = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(word))
         else:
             ids = self._encode(word)
         self[word] = ids
         return ids
 
     def text(self, text: str) -> bytes:
+        if not self.by_word:
+            return self._encode(text)
         if len(self) > CACHED_WORDS:
             self.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The tokenizer's word ids; a Python worker keeps what it learnt for its next tasks."""
+    return WordIds(tokenizer_json)
+
+
 def best_fill(counts: dict[int, int], room: int) -> list[int]:
     """Lengths, at most as many of each as ``counts`` has, whose sum comes closest to ``room`` from below."""
     limit = (1 << (room + 1)) - 1
@@ -154,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str =
         for name in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")]])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(definition)
+        words = word_ids(definition)
         first = TaskContext.get().partitionId() << 36  # sequence ids are unique over all tasks
         block, tokens = [], 0
 
