@@ -56,6 +56,9 @@ AGGREGATES_FROM_PERIOD = "202001"
 LEGACY_COMBO_CODES = ("COC_01", "COC_02", "COC_03", "COC_04")
 DEFAULT_COMBO_CODE = "COC_00"
 
+# Who is named as having stored the data values that are sent.
+STORED_BY = "healthsync"
+
 # Envelope size of one import request.
 BATCH_SIZE = 5000
 

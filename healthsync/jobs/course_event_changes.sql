@@ -1,29 +1,3 @@
 -- Planned course events: one per final event id, created or updated on a one-sided difference.
-WITH {{users_cte}}, {{scope_cte}}, {{entities_cte}}, {{prepared_cte}}, {{grades_cte}}, {{completions_cte}}, {{events_cte}}, {{progress_cte}},
-keyed AS (
-  SELECT p.*, coalesce(p.event, HASH_UID('course_event:' || coalesce(p.org_unit, '\N') || ':'
-      || coalesce(CAST(p.course_id AS VARCHAR), '\N') || ':' || coalesce(CAST(p.user_id AS VARCHAR), '\N'))) AS event_id
-  FROM progress p
-),
-best AS (
-  SELECT * FROM (
-    SELECT k.*, row_number() OVER (PARTITION BY event_id ORDER BY
-        enrollment_date DESC NULLS LAST, completion_status DESC NULLS LAST, certificate_issued DESC NULLS LAST,
-        trackedEntity DESC NULLS LAST, category DESC NULLS LAST, module DESC NULLS LAST,
-        first_name DESC NULLS LAST, last_name DESC NULLS LAST, org_unit DESC NULLS LAST,
-        course_id DESC NULLS LAST, user_id DESC NULLS LAST, event DESC NULLS LAST) AS rn
-    FROM keyed k) WHERE rn = 1
-)
-SELECT b.event_id AS event, b.trackedEntity, b.org_unit AS orgUnit, b.user_id, b.course_id,
-       b.enrollment_date AS occurredAt,
-       CASE WHEN d.event IS NULL THEN 'create'
-            WHEN (b.user_id IS NOT NULL AND b.user_id IS DISTINCT FROM d.user_id)
-              OR (b.first_name IS NOT NULL AND b.first_name IS DISTINCT FROM d.first_name)
-              OR (b.last_name IS NOT NULL AND b.last_name IS DISTINCT FROM d.last_name)
-              OR (b.course_id IS NOT NULL AND b.course_id IS DISTINCT FROM d.course_id)
-              OR (b.module IS NOT NULL AND b.module IS DISTINCT FROM d.module)
-              OR (b.category IS NOT NULL AND b.category IS DISTINCT FROM d.category)
-              OR (CASE WHEN b.certificate_issued THEN 'true' ELSE 'false' END IS DISTINCT FROM d.certificate_issued)
-              OR (b.completion_status IS DISTINCT FROM d.completion_status) THEN 'update'
-            ELSE 'unchanged' END AS change_type
-FROM best b CROSS JOIN element_ids ei LEFT JOIN course_events d ON d.event = b.event_id
+WITH {{users_cte}}, {{scope_cte}}, {{entities_cte}}, {{prepared_cte}}, {{grades_cte}}, {{completions_cte}}, {{events_cte}}, {{progress_cte}}, {{course_changes_cte}}
+SELECT event, trackedEntity, orgUnit, user_id, course_id, occurredAt, change_type FROM course_changes

@@ -11,10 +11,10 @@ SELECT j.user_id,
             ELSE j.trackedEntity END AS trackedEntity,
        CASE WHEN j.trackedEntity IS NULL THEN j.org_unit ELSE j.d_ou END AS orgUnit,
        CASE WHEN j.trackedEntity IS NULL THEN 'create'
-            WHEN j.org_unit IS DISTINCT FROM j.d_ou OR (a.a_first_name IS NOT NULL AND j.first_name IS DISTINCT FROM j.d_first_name)
-              OR (a.a_last_name IS NOT NULL AND j.last_name IS DISTINCT FROM j.d_last_name) OR (a.a_user_id IS NOT NULL AND j.user_id IS DISTINCT FROM j.d_user_id)
-              OR (a.a_gender IS NOT NULL AND j.gender IS DISTINCT FROM j.d_gender) OR (a.a_position IS NOT NULL AND j.position IS DISTINCT FROM j.d_position)
-              OR (a.a_phase IS NOT NULL AND j.phase IS DISTINCT FROM j.d_phase) OR (a.a_is_sister IS NOT NULL AND j.is_sister IS DISTINCT FROM j.d_is_sister)
+            WHEN j.org_unit IS DISTINCT FROM j.d_ou OR (j.first_name IS DISTINCT FROM j.d_first_name)
+              OR (j.last_name IS DISTINCT FROM j.d_last_name) OR (j.user_id IS DISTINCT FROM j.d_user_id)
+              OR (j.gender IS DISTINCT FROM j.d_gender) OR (j.position IS DISTINCT FROM j.d_position)
+              OR (j.phase IS DISTINCT FROM j.d_phase) OR (j.is_sister IS DISTINCT FROM j.d_is_sister)
             THEN 'update' ELSE 'unchanged' END AS change_type,
        list_filter([
          {'attribute': a.a_first_name, 'value': j.first_name},

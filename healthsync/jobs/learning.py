@@ -12,11 +12,13 @@ from healthsync.functions.text import course_stage as stage_of
 from healthsync.jobs import tables
 from healthsync.operators import changes, linking
 from healthsync.operators import options as opt
+from healthsync.operators.payloads import payload_values
 from healthsync.plans import courses as c
 from healthsync.plans import extract as x
 from healthsync.plans import grades as g
 from healthsync.plans import users as u
-from healthsync.plans.sync import save_changes
+from healthsync.plans.sync import destination_ids, payload_records, save_changes
+from healthsync.session import materialize
 from healthsync.sources import health
 from healthsync.sources import metadata as md
 
@@ -69,7 +71,7 @@ class Inputs:
                                           md.uid_of(self.meta, "program", LEARNING))
 
     def grade_event_changes(self):
-        return g.grade_event_changes_full(self.prepared_grades(), self.learning_events, g.mapped_fields(self.meta))
+        return g.grade_event_changes_full(self.prepared_grades(), self.learning_events)
 
     def course_event_changes(self):
         return c.course_event_changes_full(self.progress_full(), self.course_events)
@@ -109,9 +111,45 @@ def match_existing_events(spark: SparkSession, folder: str) -> DataFrame:
         "user_id", "trackedEntity", "orgUnit", "course_id", "course_stage", "event")
 
 
+def _count_links(i: Inputs) -> tuple[DataFrame, g.LinkCounts]:
+    counts = g.LinkCounts()
+    rows = materialize(g.prepare_grades_counted(i.grades, i.courses, i.entities, i.learning_enrollments,
+                                                i.learning_events, i.meta, counts), "prepared-grades")
+    counts.log()
+    return rows, counts
+
+
 def prepare_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Grades linked to persons, enrollments and existing events, ready to compare."""
-    return Inputs(spark, folder).prepared_grades()
+    """Grades linked to persons, enrollments and existing events, ready to compare.
+
+    Logs the rows dropped at each link and the org units missing from the learning program.
+    """
+    return _count_links(Inputs(spark, folder))[0]
+
+
+def grade_link_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Grades kept and lost at each link to persons, enrollments, the program and events."""
+    _, counts = _count_links(Inputs(spark, folder))
+    return spark.createDataFrame(counts.steps(), "position int, step string, rows long, dropped long")
+
+
+def pre_post_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Pre-test and post-test scores per course over the learners who took both."""
+    i = Inputs(spark, folder)
+    return g.pre_post_results(i.grades, i.courses)
+
+
+def facility_training_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per facility of the course program, how many linked staff take courses, complete them and are certified."""
+    i = Inputs(spark, folder)
+    return c.facility_training_report(i.progress_full(), i.meta)
+
+
+def event_payload_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data value that the sync sends with new and changed events, with who stored it."""
+    i, ids = Inputs(spark, folder), destination_ids(tables(spark, folder)["hmis_metadata"])
+    return payload_values(payload_records("grade_event", i.grade_event_changes(), ids), "grade_event").unionByName(
+        payload_values(payload_records("course_event", i.course_event_changes(), ids), "course_event"))
 
 
 def grade_event_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from healthsync.operators.batching import with_row_index
 from healthsync.plans import bi, relay
 from healthsync.session import materialize, run_folder
 from healthsync.sinks.delivery import ValidatingDestination
-from healthsync.sinks.tables import replace_tables, table_names
+from healthsync.sinks.tables import TableFolder, table_names
 from healthsync.sources import health
 from healthsync.sources import metadata as md
 
@@ -120,27 +120,35 @@ def explode_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def option_tables(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """One row per option of every option set; also writes one table per option set."""
-    rows = materialize(bi.option_tables(tables(spark, folder, ["hmis_metadata"])["hmis_metadata"]), "option-rows")
-    bi.write_by(rows, "option_set", ["code", "name", "uid"], folder=output_dir or run_folder(spark, "option-tables"))
-    return rows
+    """One row per option of every option set; also replaces one table per option set."""
+    meta = tables(spark, folder, ["hmis_metadata"])["hmis_metadata"]
+    target = TableFolder(spark, output_dir or run_folder(spark, "option-tables"))
+    bi.write_option_tables(target, meta)
+    target.publish()
+    return bi.option_tables(meta)
 
 
-def export_row_index(spark: SparkSession, folder: str, option_set: str = "POSITION") -> DataFrame:
-    """Options of one set numbered by code, then name, then uid."""
+def export_row_index(spark: SparkSession, folder: str, option_set: str = "POSITION", output_dir: str | None = None) -> DataFrame:
+    """Options of one set numbered by code, then name, then uid; also replaces the set's table."""
     rows = bi.option_tables(tables(spark, folder, ["hmis_metadata"])["hmis_metadata"])
     options = rows.where(F.col("option_set") == option_set)
     numbered = with_row_index(options, [F.col("code").asc_nulls_first(), F.col("name").asc_nulls_first(),
                                         F.col("uid").asc_nulls_first()])
-    return numbered.select("id", "option_set", "code", "name", "uid")
+    numbered = materialize(numbered.select("id", "option_set", "code", "name", "uid"), "row-index")
+    target = TableFolder(spark, output_dir or run_folder(spark, "exported-table"))
+    target.add(table_names([option_set])[option_set], numbered)
+    target.publish()
+    return numbered
 
 
 def dataset_tables(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
-    """Central aggregate values of each dataset's elements and facilities, with names; also writes one table per dataset."""
+    """Central aggregate values of each dataset's elements and facilities, with names; also replaces one table per dataset."""
     t = tables(spark, folder, ["data_values", "hmis_metadata"])
     rows = materialize(bi.dataset_tables(t["data_values"], t["hmis_metadata"], as_of), "dataset-rows")
-    bi.write_by(rows, "dataset", ["dx", "pe", "ou", "co", "value"], folder=output_dir or run_folder(spark, "dataset-tables"))
-    return rows
+    target = TableFolder(spark, output_dir or run_folder(spark, "dataset-tables"))
+    bi.write_dataset_tables(target, rows, t["hmis_metadata"])
+    target.publish()
+    return rows.drop("dataset_uid")
 
 
 def flatten_program_events(spark: SparkSession, folder: str, program: str = SUPERVISION,
@@ -163,11 +171,41 @@ def attach_entity_attributes(spark: SparkSession, folder: str, program: str = ME
 
 
 def program_tables(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
-    """Write one wide table per program and return what was written."""
+    """Replace one wide table per program and return what was written."""
     t = tables(spark, folder, ["tracker_events", "tracked_entities", "hmis_metadata"])
     meta = t["hmis_metadata"]
-    frames = bi.program_tables(t["tracker_events"], health.scan_entities(t["tracked_entities"], meta), meta, as_of)
-    output_dir = output_dir or run_folder(spark, "program-tables")
-    written = replace_tables(frames, {k: ["event_id"] for k in frames}, folder=output_dir)
-    rows = [(code, name, written[name], len(frames[code].columns)) for code, name in table_names(frames).items()]
-    return spark.createDataFrame(rows, "program string, table_name string, rows long, columns int")
+    target = TableFolder(spark, output_dir or run_folder(spark, "program-tables"))
+    written = bi.write_program_tables(target, t["tracker_events"], health.scan_entities(t["tracked_entities"], meta), meta, as_of)
+    target.publish()
+    codes = {r["uid"]: r["code"] or r["uid"] for r in md.rows_of(meta, "program")}
+    names = table_names(codes)
+    return spark.createDataFrame([(codes[uid], names[uid], *sizes) for uid, sizes in written.items()],
+                                 "program string, table_name string, rows long, columns int")
+
+
+def refresh_reporting(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, output_dir: str | None = None) -> DataFrame:
+    """Rebuild every option-set, program and dataset table of the reporting database and list what was written.
+
+    The tables lie in ``option_sets``, ``programs`` and ``datasets`` below ``output_dir``. Each group
+    replaces the last run's once it is complete.
+    """
+    t = tables(spark, folder, ["tracker_events", "tracked_entities", "data_values", "hmis_metadata"])
+    meta = t["hmis_metadata"]
+    output_dir = output_dir or run_folder(spark, "reporting")
+    options, programs, datasets = (TableFolder(spark, f"{output_dir}/{kind}") for kind in ("option_sets", "programs", "datasets"))
+    long = materialize(bi.dataset_tables(t["data_values"], meta, as_of), "dataset-rows")
+    entities = health.scan_entities(t["tracked_entities"], meta)
+    written = {"option_set": bi.write_option_tables(options, meta),
+               "program": {uid: rows for uid, (rows, _) in bi.write_program_tables(programs, t["tracker_events"], entities, meta, as_of).items()},
+               "dataset": bi.write_dataset_tables(datasets, long, meta)}
+    for target in (options, programs, datasets):
+        target.publish()
+    named = {r["uid"]: r["code"] if r["kind"] == "program" else r["name"] for r in md.index(meta)}
+    return spark.createDataFrame([(kind, uid, named[uid], rows) for kind, found in written.items() for uid, rows in found.items()],
+                                 "kind string, uid string, name string, rows long")
+
+
+def reporting_rates(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per dataset and month, how many of its assigned facilities reported and how much of the form they filled in."""
+    t = tables(spark, folder, ["data_values", "hmis_metadata"])
+    return bi.reporting_rates(t["data_values"], t["hmis_metadata"], as_of)

@@ -34,17 +34,16 @@ def entity_changes(prepared: DataFrame, entities: DataFrame, attribute_uids: dic
     linked user is updated when its org unit or any profile attribute differs
     from the person's, null against a value included; the update keeps the
     person's org unit. ``attributes`` lists the non-null values in profile
-    order, so a cleared attribute is a difference that is not sent.
-    Attributes the destination does not define can be neither read nor
-    sent, so they are not compared.
+    order, so a cleared attribute is a difference that is not sent. Nor is one
+    that the destination does not define: it reads as null there, so its user
+    is updated on every run until it is defined.
     """
     dest = entities.select("trackedEntity", F.col("orgUnit").alias("__ou"),
                            *[F.col(a).alias(f"__{a}") for a in ENTITY_ATTRIBUTES])
     j = prepared.join(dest, "trackedEntity", "left")
     diff = differs("org_unit", "__ou")
     for a in ENTITY_ATTRIBUTES:
-        if a in attribute_uids:
-            diff = diff | differs(a, f"__{a}")
+        diff = diff | differs(a, f"__{a}")
     new = F.col("trackedEntity").isNull()
     change = F.when(new, "create").when(diff, "update").otherwise("unchanged")
     attrs = unpivot_pairs([(attribute_uids[a], F.col(a).cast("string")) for a in ENTITY_ATTRIBUTES

@@ -97,21 +97,22 @@ def overlay_events(events: DataFrame, records: DataFrame, default_combo: str | N
     when the program has one. Sent values overwrite old values of the same
     element; elements not sent keep theirs.
     """
+    pair = schemas.HEALTH["tracker_events"]["dataValues"].dataType
     emitted = records.where(F.col("change_type").isin("create", "update"))
     if "enrollment" not in emitted.columns:
         emitted = emitted.withColumn("enrollment", F.lit(None).cast("string"))
+    emitted = emitted.withColumn("dataValues", F.transform("dataValues", lambda d: F.struct(d["dataElement"], d["value"])).cast(pair))
     ups = emitted.select("event", F.col("dataValues").alias("__sent"))
     base = events.join(ups, "event", "left").withColumn(
         "dataValues", F.when(F.col("__sent").isNotNull(), overwrite_pairs("dataValues", "__sent", "dataElement"))
         .otherwise(F.col("dataValues"))).drop("__sent")
-    pair = schemas.HEALTH["tracker_events"]["dataValues"].dataType
     created = emitted.where(F.col("change_type") == "create").join(events.select("event"), "event", "left_anti")
     new = created.select(
         "event", F.lit("ACTIVE").alias("status"), "program", "programStage", "enrollment", "trackedEntity",
         "orgUnit", F.lit(None).cast("string").alias("orgUnitName"), "occurredAt",
         F.lit(created_at).alias("createdAt"), F.lit(created_at).alias("updatedAt"), F.lit(False).alias("deleted"),
         F.lit(default_combo).cast("string").alias("attributeOptionCombo"),
-        F.transform("dataValues", lambda d: F.struct(d["dataElement"], d["value"])).cast(pair).alias("dataValues"))
+        "dataValues")
     return base.select(*new.columns).unionByName(new)
 
 

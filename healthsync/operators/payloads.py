@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from healthsync.config import COURSE_EVENT_FIELDS, GRADE_EVENT_FIELDS
+from healthsync.config import COURSE_EVENT_FIELDS, GRADE_EVENT_FIELDS, STORED_BY
 from healthsync.functions.pairs import unpivot_pairs
 from healthsync.functions.text import number_text
 
@@ -22,10 +22,10 @@ def _value_text(field: str, kind: str) -> Column:
     return F.col(field).cast("string") if kind != "string" else F.col(field)
 
 
-def data_values(fields, elements: dict) -> Column:
-    """dataValues list of an event: (element uid, text) for each mapped, non-null field."""
+def data_values(fields, elements: dict, stored_by: str) -> Column:
+    """dataValues list of an event: who stored it, element uid and text for each mapped, non-null field."""
     return unpivot_pairs([(elements[f], _value_text(f, kind)) for f, kind in fields if f in elements],
-                         "dataElement")
+                         "dataElement", extra={"storedBy": stored_by})
 
 
 def entity_records(changes: DataFrame, entity_type: str) -> DataFrame:
@@ -41,19 +41,25 @@ def enrollment_records(changes: DataFrame, program: str, entity_type: str) -> Da
                           F.lit(entity_type).alias("trackedEntityType"), "change_type")
 
 
-def grade_event_records(changes: DataFrame, program: str, stage: str, elements: dict) -> DataFrame:
+def grade_event_records(changes: DataFrame, program: str, stage: str, elements: dict, stored_by: str = STORED_BY) -> DataFrame:
     """Grade event payload records with their data values."""
     return changes.select(F.lit(program).alias("program"), "event", F.lit(stage).alias("programStage"),
                           "orgUnit", "trackedEntity", "enrollment",
                           F.col("time_modified").alias("occurredAt"),
-                          data_values(GRADE_EVENT_FIELDS, elements).alias("dataValues"), "change_type")
+                          data_values(GRADE_EVENT_FIELDS, elements, stored_by).alias("dataValues"), "change_type")
 
 
-def course_event_records(changes: DataFrame, program: str, stage: str, elements: dict) -> DataFrame:
+def course_event_records(changes: DataFrame, program: str, stage: str, elements: dict, stored_by: str = STORED_BY) -> DataFrame:
     """Course-enrolment event payload records with their data values."""
     return changes.select(F.lit(program).alias("program"), "event", F.lit(stage).alias("programStage"),
                           "orgUnit", "trackedEntity", "occurredAt",
-                          data_values(COURSE_EVENT_FIELDS, elements).alias("dataValues"), "change_type")
+                          data_values(COURSE_EVENT_FIELDS, elements, stored_by).alias("dataValues"), "change_type")
+
+
+def payload_values(records: DataFrame, kind: str) -> DataFrame:
+    """The data values of event records that are sent, a row each."""
+    return (emitted(records).select(F.lit(kind).alias("kind"), "event", F.explode("dataValues").alias("v"))
+            .select("kind", "event", F.col("v.dataElement").alias("data_element"), "v.value", F.col("v.storedBy").alias("stored_by")))
 
 
 def option_records(options: DataFrame) -> DataFrame:

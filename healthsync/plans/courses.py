@@ -120,3 +120,24 @@ def completion_summary(progress: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("completion_status") == "1", 1).otherwise(0)).cast("long").alias("completed"),
         F.sum(F.when(F.col("certificate_issued"), 1).otherwise(0)).cast("long").alias("certified"),
         F.count("event").alias("with_event"))
+
+
+def facility_training_report(progress: DataFrame, meta: DataFrame) -> DataFrame:
+    """Learners, enrolments, completions and certificates of every facility of the course program.
+
+    An enrolment is a user and course, however many rows it has. Each level
+    aggregates the one below, so a large facility's rows are combined before
+    they meet. Facilities without learners stay, with zeros.
+    """
+    enrolments = progress.groupBy("org_unit", "user_id", "course_id").agg(
+        F.max(F.when(F.col("completion_status") == "1", 1).otherwise(0)).alias("completed"),
+        F.max(F.when(F.col("certificate_issued"), 1).otherwise(0)).alias("certified"))
+    learners = enrolments.groupBy("org_unit", "user_id").agg(
+        F.count(F.lit(1)).alias("enrolments"), F.sum("completed").alias("completed"), F.sum("certified").alias("certified"))
+    sums = ["enrolments", "completed", "certified"]
+    found = learners.groupBy("org_unit").agg(F.count(F.lit(1)).alias("learners"), *[F.sum(name).alias(name) for name in sums])
+    units = md.program_org_units(meta, COURSES).where(F.col("org_unit").isNotNull()).distinct()
+    places = meta.select(F.col("uid").alias("org_unit"), F.col("name").alias("ou_name"), "parent")
+    countries = meta.select(F.col("uid").alias("parent"), F.col("name").alias("country"))
+    return (units.join(places, "org_unit", "left").join(countries, "parent", "left").join(found, "org_unit", "left")
+            .select("org_unit", "ou_name", "country", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ["learners", *sums]]))

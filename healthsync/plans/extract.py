@@ -16,7 +16,7 @@ from healthsync.config import QUIZ_MODULE_TYPE
 from healthsync.functions.text import (course_category, decode_gender, percent_score,
                                        sister_flag, unassigned_to_null)
 from healthsync.functions.times import epoch_to_timestamp
-from healthsync.sinks.files import latest_version, new_version, write_snapshot
+from healthsync.sinks.files import current_folder, write_snapshot
 from healthsync.sources import catalog as cat
 
 log = logging.getLogger(__name__)
@@ -129,15 +129,15 @@ def extract_all(t: dict) -> dict[str, DataFrame]:
 
 
 def previous_counts(spark: SparkSession, previous_dir: str | None, names=SNAPSHOT_NAMES) -> dict[str, int]:
-    """Row counts of the latest snapshots in a folder, 0 for each that does not exist.
+    """Row counts of the snapshots in a folder, 0 for each that does not exist.
 
-    Counted eagerly, before a new version is written.
+    Counted eagerly, before they are replaced.
     """
     counts = {}
     for name in names:
         counts[name] = 0
         if previous_dir:
-            path = latest_version(spark, f"{previous_dir.rstrip('/')}/{name}")
+            path = current_folder(spark, f"{previous_dir.rstrip('/')}/{name}")
             if path:
                 counts[name] = spark.read.parquet(path).count()
     return counts
@@ -162,16 +162,13 @@ def snapshot_drift(spark: SparkSession, new: dict[str, DataFrame], old_counts: d
 def extract_snapshots(spark: SparkSession, t: dict, output_dir: str, csv: bool = True) -> DataFrame:
     """Refresh the six snapshots in ``output_dir`` and report any that shrank.
 
-    Old counts are taken first; each snapshot then gets a new version, as
-    Parquet and as CSV copied from the saved Parquet (so the query runs
-    once). Readers take the latest version; earlier ones are left in place.
-    A shrinking snapshot is logged as a warning and still written.
+    Old counts are taken first; each snapshot is then replaced, as Parquet and
+    as CSV copied from the saved Parquet (so the query runs once). A shrinking snapshot is logged as a warning and still written.
     """
     old = previous_counts(spark, output_dir)
-    version = new_version()
     new_counts = {}
     for name, frame in extract_all(t).items():
-        new_counts[name] = write_snapshot(frame, output_dir, name, csv=csv, version=version)
+        new_counts[name] = write_snapshot(frame, output_dir, name, csv=csv)
     for name in SNAPSHOT_NAMES:
         if new_counts[name] < old[name]:
             log.warning("snapshot %s shrank from %d to %d rows", name, old[name], new_counts[name])

@@ -1,7 +1,7 @@
 """File sinks: snapshots and payload folders.
 
-Nothing here deletes or overwrites: a snapshot is replaced by writing a new
-version folder beside the old ones (readers take the latest), and run-folder
+Nothing here deletes: what replaces a folder is written beside it and then takes
+its place, the former goes to a folder that plain reads skip, and run-folder
 outputs must not exist yet.
 """
 
@@ -45,30 +45,54 @@ def complete_parts(spark: SparkSession, folder: str, prefix: str, marker: str =
     return [path for path in paths if exists(spark, f"{path}/{marker}")]
 
 
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest finished ``version=...`` folder below ``folder``, or None.
+REPLACED = "_replaced"  # plain reads skip folders whose names start with an underscore
 
-    A version whose writing was stopped is never read.
-    """
-    versions = complete_parts(spark, folder, "version=")
-    return versions[-1] if versions else None
 
+def put_in_place(spark: SparkSession, written: str, target: str) -> None:
+    """Give the finished folder ``written`` the place of ``target``, which need not exist.
 
-def write_snapshot(df: DataFrame, folder: str, name: str, csv: bool = True, version: str | None = None) -> int:
-    """Write a new version of snapshot ``name`` below ``folder``, optionally with a CSV copy.
+    The former ``target`` moves to ``_replaced`` beside it. Whoever reads
+    ``target`` sees all of the old rows or all of the new ones, also after a
+    run that stopped while it was writing.
+    """
+    parent, _, name = target.rstrip("/").rpartition("/")
+    fs, place = _fs(spark, target)
+    moves = [(written, place)]
+    if fs.exists(place):
+        former = f"{parent}/{REPLACED}/{name}-{new_version()}"
+        fs.mkdirs(_fs(spark, f"{parent}/{REPLACED}")[1])
+        moves.insert(0, (target, _fs(spark, former)[1]))
+    for source, goal in moves:
+        if not fs.rename(_fs(spark, source)[1], goal):
+            raise OSError(f"could not move {source} to {goal}")
+
+
+def current_folder(spark: SparkSession, target: str) -> str | None:
+    """``target``, or the last one it had if a run stopped between the two moves of ``put_in_place``."""
+    if exists(spark, target):
+        return target
+    parent, _, name = target.rstrip("/").rpartition("/")
+    former = complete_parts(spark, f"{parent}/{REPLACED}", f"{name}-")
+    return former[-1] if former else None
+
+
+def write_snapshot(df: DataFrame, folder: str, name: str, csv: bool = True) -> int:
+    """Replace snapshot ``name`` in ``folder``, optionally with a CSV copy in ``<name>_csv``.
 
     The CSV copy is written from the saved Parquet, so the query behind
     ``df`` runs once. Returns the number of rows written.
     """
-    version = version or new_version()
-    path = f"{folder.rstrip('/')}/{name}/version={version}"
-    df.write.mode("errorifexists").parquet(path)
+    folder, version = folder.rstrip("/"), new_version()
+    fresh = f"{folder}/_new-{name}-{version}"
+    df.write.mode("errorifexists").parquet(fresh)
     spark = df.sparkSession
-    saved = spark.read.schema(df.schema).parquet(path)
+    saved = spark.read.schema(df.schema).parquet(fresh)
+    rows = saved.count()
     if csv:
-        saved.write.mode("errorifexists").option("header", True).csv(
-            f"{folder.rstrip('/')}/{name}_csv/version={version}")
-    return saved.count()
+        saved.write.mode("errorifexists").option("header", True).csv(f"{fresh}_csv")
+        put_in_place(spark, f"{fresh}_csv", f"{folder}/{name}_csv")
+    put_in_place(spark, fresh, f"{folder}/{name}")
+    return rows
 
 
 def write_payload(df: DataFrame, run_dir: str, name: str) -> str:

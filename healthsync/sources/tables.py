@@ -49,12 +49,12 @@ def read_tables(spark: SparkSession, folder: str, names=None) -> dict[str, DataF
 
 
 def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The latest version of one snapshot written by the extract job."""
-    from healthsync.sinks.files import latest_version
+    """One snapshot written by the extract job."""
+    from healthsync.sinks.files import current_folder
 
-    path = latest_version(spark, f"{folder.rstrip('/')}/{name}")
+    path = current_folder(spark, f"{folder.rstrip('/')}/{name}")
     if path is None:
-        raise FileNotFoundError(f"no finished snapshot {name} in {folder}")
+        raise FileNotFoundError(f"no snapshot {name} in {folder}")
     return spark.read.schema(schemas.SNAPSHOTS[name]).parquet(path)
 
 
@@ -65,12 +65,11 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: di
 
     With ``partition_column`` and bounds, each of ``num_partitions`` tasks reads
     one range, so a large table is pulled in parallel rather than by one task.
+    A query is read as a derived table, because Spark splits nothing else.
     """
-    reader = spark.read.format("jdbc").option("url", url)
-    if table_or_query.lstrip().lower().startswith("select"):
-        reader = reader.option("query", table_or_query)
-    else:
-        reader = reader.option("dbtable", table_or_query)
+    is_query = table_or_query.lstrip().lower().startswith("select")
+    reader = (spark.read.format("jdbc").option("url", url)
+              .option("dbtable", f"({table_or_query}) src" if is_query else table_or_query))
     if partition_column:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)

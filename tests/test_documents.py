@@ -1,11 +1,7 @@
-"""Paged API documents back to rows, and per-dataset reporting tables."""
+"""Paged API documents back to rows."""
 
 import json
-import os
 
-from pyspark.sql import functions as F
-
-from healthsync.plans.bi import dataset_tables, write_dataset_tables
 from healthsync.schemas import HEALTH
 from healthsync.sources.documents import parse_documents, scan_pages
 from healthsync.sources.tables import read_table
@@ -35,18 +31,3 @@ def test_parse_documents_of_another_kind(spark):
     rows = parse_documents(spark.createDataFrame([(page,)], "value string"), "enrollments",
                            HEALTH["tracked_entities"]["enrollments"].dataType.elementType).collect()
     assert [(r["enrollment"], r["orgUnit"]) for r in rows] == [("E1", None)]
-
-
-def test_one_table_per_non_empty_dataset(spark, small_dir, tmp_path):
-    values = read_table(spark, small_dir, "data_values")
-    meta = read_table(spark, small_dir, "hmis_metadata")
-    written = write_dataset_tables(values, meta, "2026-06-30", folder=str(tmp_path))
-    long = dataset_tables(values, meta, "2026-06-30")
-    counts = {r["dataset"]: r["count"] for r in long.groupBy("dataset").count().collect()}
-    assert sum(written.values()) == long.count()
-    assert len(written) == len(counts)
-    for table in written:
-        path = os.path.join(tmp_path, table)
-        (version,) = os.listdir(path)
-        ids = spark.read.parquet(os.path.join(path, version)).select("id")
-        assert ids.agg(F.min("id"), F.max("id"), F.count("id")).first()[:] == (0, written[table] - 1, written[table])

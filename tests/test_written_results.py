@@ -1,5 +1,6 @@
 """What jobs send and write, on the smallest tables and on small rows made up for the tests."""
 
+import functools
 import json
 import os
 
@@ -13,6 +14,7 @@ from healthsync.operators.merge import apply_event_changes
 from healthsync.plans import bi, relay
 from healthsync.session import work_dir
 from healthsync.sinks.delivery import ImportFailed, report
+from healthsync.sinks.tables import TableFolder, table_names
 
 
 def test_change_jobs_save_what_they_would_send(spark, small_dir):
@@ -101,17 +103,43 @@ def test_full_payloads_hold_each_record_as_json(spark, small_dir):
 
 
 def test_written_tables_hold_the_returned_rows(spark, small_dir, tmp_path):
-    for job, name in ((reporting.dataset_tables, "dataset"), (reporting.option_tables, "option_set")):
-        rows = job(spark, small_dir, output_dir=str(tmp_path / name))
-        tables = list((tmp_path / name).iterdir())
-        assert len(tables) == rows.select(name).distinct().count() > 1
-        written = [spark.read.parquet(str(next(table.glob("version=*")))) for table in tables]
-        assert sum(table.count() for table in written) == rows.count()
-        assert all(table.agg(F.max("id")).first()[0] == table.count() - 1 for table in written)
+    def plain(folder):
+        return {t.name: spark.read.parquet(str(t)) for t in folder.iterdir() if not t.name.startswith(("_", "."))}
+
+    for job, name, sets in ((reporting.dataset_tables, "dataset", None), (reporting.option_tables, "option_set", "option_set")):
+        for _ in range(2):  # the second run replaces the tables of the first
+            rows = job(spark, small_dir, output_dir=str(tmp_path / name))
+            written = plain(tmp_path / name)
+            assert len(written) == rows.select(name).distinct().count() > 1
+            both = functools.reduce(lambda a, b: a.unionByName(b), written.values())
+            assert both.select(rows.columns).exceptAll(rows).count() == 0 and both.count() == rows.count()
+            for table in written.values():
+                assert sorted(r["id"] for r in table.select("id").collect()) == list(range(table.count()))
     programs = reporting.program_tables(spark, small_dir, output_dir=str(tmp_path / "programs")).collect()
     for row in programs:
-        table = spark.read.parquet(str(next((tmp_path / "programs" / row["table_name"]).glob("version=*"))))
+        table = plain(tmp_path / "programs")[row["table_name"]]
         assert (table.count(), len(table.columns) - 1) == (row["rows"], row["columns"])
+        assert sorted(r["id"] for r in table.select("id").collect()) == list(range(row["rows"]))
+
+
+def test_refresh_lists_each_table(spark, odd_dir, tmp_path):
+    rows = reporting.refresh_reporting(spark, odd_dir, output_dir=str(tmp_path)).collect()
+    folders = {"option_set": "option_sets", "program": "programs", "dataset": "datasets"}
+    for kind, folder in folders.items():
+        counts = sorted(r["rows"] for r in rows if r["kind"] == kind)
+        tables = [t for t in (tmp_path / folder).iterdir() if not t.name.startswith(("_", "."))]
+        assert sorted(spark.read.parquet(str(t)).count() for t in tables) == counts
+
+
+def test_tables_with_like_names_and_without_rows(spark, tmp_path):
+    """Keys and names made up for the test."""
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 3), ("other", 4)], "key string, value int")
+    target = TableFolder(spark, str(tmp_path / "out"))
+    names = table_names({"a": "HIV/TB", "b": "hiv tb", "c": "Empty"})
+    assert target.add_split(rows, "key", names) == {"a": 1, "b": 2, "c": 0}
+    target.publish()
+    read = {key: sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/{table}").select("value").collect()) for key, table in names.items()}
+    assert read == {"a": [(1,)], "b": [(2,), (3,)], "c": []}
 
 
 def test_elements_named_like_a_tables_own_column_stay_apart(spark):
