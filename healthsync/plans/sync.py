@@ -220,12 +220,8 @@ def save_plan(spark: SparkSession, plan: SyncPlan, run_dir: str, size: int) -> N
         records = payloads.emitted(saved[kind])
         write_payload(records, f"{attempt}/payloads", kind)
         body = [c for c in records.columns if c != "change_type"]
-        parts = []
-        for change_type in ("create", "update"):
-            subset = records.where(F.col("change_type") == change_type)
-            parts.append(batch_payloads(subset, body, envelope, size, order=[id_col])
-                         .withColumn("change_type", F.lit(change_type)))
-        parts[0].unionByName(parts[1]).write.mode("errorifexists").parquet(f"{attempt}/batches/{kind}")
+        batches = batch_payloads(records, body, envelope, size, by="change_type")
+        batches.write.mode("errorifexists").parquet(f"{attempt}/batches/{kind}")
     rejected = saved["enrollment"].where(F.col("change_type") == "rejected").count()
     log.info("%d persons have several learning enrollments and are left out", rejected)
     plan_rows(replace(plan, records=saved)).write.mode("errorifexists").parquet(f"{attempt}/plan")
