@@ -54,7 +54,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the passages of 400 bytes that repeat anywhere."""
     return repeated_spans.remove_repeated_spans(_table(spark, folder, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
