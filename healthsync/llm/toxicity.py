@@ -24,7 +24,8 @@ SIZES = (4, 5, 6)
 BUCKETS = 2 ** 20
 CHUNK = 2 ** 20  # characters handled at once
 MAX_TRAINING = 20_000
-MAX_FEATURES = 128
+MAX_FEATURES = 2_048  # n-grams, the most telling ones first: room for over a hundred different insults
+PENALTIES = (1.0, 3.0, 10.0, 30.0)
 MIN_TOXIC = 3  # toxic documents an n-gram must occur in
 THRESHOLD = 0.3
 
@@ -77,20 +78,48 @@ def _count_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"bucket": bucket, "clean": counts[0][bucket], "toxic": counts[1][bucket]})
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 20.0, steps: int = 25) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression by Newton's method; the last is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    ridge = np.diag([penalty] * (x.shape[1] - 1) + [1e-6])
-    w = np.zeros(x.shape[1])
+def _logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, y: np.ndarray, penalty: float, steps: int = 25) -> np.ndarray:
+    """Weights of a ridge-penalised logistic regression; the last is the bias.
+
+    Features are sparse: row ``row[i]`` has ``value[column[i]]`` in ``column[i]``.
+    Each Newton step is solved by conjugate gradients, which need products with the features only.
+    """
+    size = len(value) + 1
+    ridge = np.r_[np.full(size - 1, penalty), 1e-6]
+    forward = lambda w: np.bincount(row, (w[:-1] * value)[column], len(y)) + w[-1]
+    back = lambda u: np.r_[np.bincount(column, u[row], size - 1) * value, u.sum()]
+    w = np.zeros(size)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - y) + ridge @ w)
-        w -= step
+        p = 1 / (1 + np.exp(-np.clip(forward(w), -30, 30)))
+        left = -(back(p - y) + ridge * w)
+        step, direction, norm = np.zeros(size), left.copy(), left @ left
+        for _ in range(100):
+            if norm < 1e-8:
+                break
+            product = back(p * (1 - p) * forward(direction)) + ridge * direction
+            length = norm / (direction @ product)
+            step, left = step + length * direction, left - length * product
+            norm, before = left @ left, norm
+            direction = left + norm / before * direction
+        w += step
         if np.abs(step).max() < 1e-4:
             break
     return w
 
 
+def _best_penalty(row: np.ndarray, column: np.ndarray, value: np.ndarray, y: np.ndarray) -> float:
+    """The penalty whose weights, learnt from three quarters of the rows, tell the labels of the others best."""
+    tested = np.arange(len(y)) % 4 == 0
+    learnt = ~tested[row]
+    number = np.cumsum(~tested) - 1  # places of the rows to learn from
+    losses = {}
+    for penalty in PENALTIES:
+        weights = _logistic(number[row[learnt]], column[learnt], value, y[~tested], penalty)
+        score = np.bincount(row, (weights[:-1] * value)[column], len(y))[tested] + weights[-1]
+        losses[penalty] = np.logaddexp(0, np.where(y[tested] == 1, -score, score)).sum()
+    return min(losses, key=losses.get)
+
+
 def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                    max_training: int = MAX_TRAINING, max_features: int = MAX_FEATURES) -> ToxicityModel:
     """Fit the classifier on at most ``max_training`` labelled documents.
@@ -126,10 +155,10 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
             yield pd.DataFrame({"toxic": batch["toxic"], "found": [_present(t, index).astype(np.int32) for t in batch["text"]]})
 
     rows = sample.mapInPandas(present, "toxic int, found array<int>").toPandas()
-    x = np.zeros((len(rows), len(buckets)))
-    for i, found in enumerate(rows["found"]):
-        x[i, np.asarray(found, dtype=np.int64) - 1] = 1
-    weights = _logistic(x * ratio, rows["toxic"].to_numpy(dtype=float))
+    row = np.repeat(np.arange(len(rows)), rows["found"].str.len().to_numpy(dtype=np.int64))
+    column = np.concatenate([np.zeros(0, dtype=np.int64), *rows["found"]]).astype(np.int64) - 1
+    toxic = rows["toxic"].to_numpy(dtype=float)
+    weights = _logistic(row, column, ratio, toxic, _best_penalty(row, column, ratio, toxic))
     return ToxicityModel(buckets, weights[:-1] * ratio, float(weights[-1]))
 
 

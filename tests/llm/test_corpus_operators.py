@@ -252,6 +252,24 @@ def test_toxicity_finds_insults_in_held_out_texts(spark, docs, empty):
     assert toxicity.score_toxicity(empty, toxicity.train_toxicity(table.limit(0))).count() == 0
 
 
+def test_toxicity_finds_fifty_different_insults(spark):
+    """Insults made up for the test: each is in few of the documents to learn from."""
+    rng = random.Random(21)
+    insults = ["".join(rng.choice("bcdfgklmprstvz") + rng.choice("aeiou") for _ in range(4)) for _ in range(50)]
+    rows = []
+    for i in range(3000):
+        text = words(rng, 40).split()
+        if toxic := i % 5 == 0:
+            text.insert(rng.randrange(40), insults[i // 5 % 50])
+        rows.append((i, " ".join(text), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_from_labels(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    scored = toxicity.score_toxicity(table, model).filter(toxicity.held_out()).collect()
+    found = [r["score"] >= toxicity.THRESHOLD for r in scored if r["toxic"]]
+    alarms = [r["score"] >= toxicity.THRESHOLD for r in scored if not r["toxic"]]
+    assert sum(found) >= 0.9 * len(found) and sum(alarms) <= 0.02 * len(alarms)
+
+
 def test_toxicity_learns_from_texts_that_begin_alike(spark):
     """All texts share a header; the insult is planted in texts that are made up for the test."""
     rng = random.Random(10)
