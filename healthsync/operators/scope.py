@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 def in_scope(df: DataFrame, col: str, *scopes: DataFrame) -> DataFrame:
     """Rows whose ``col`` is in every scope (each a DataFrame of ``org_unit``).
 
-    Semi joins never add rows. Scopes from ``metadata.program_org_units``
-    arrive marked for broadcast when their lists are small.
+    Semi joins never add rows.
     """
     for scope in scopes:
         s = scope.select(F.col("org_unit").alias("__scope_ou"))

@@ -102,8 +102,7 @@ def option_map(meta: DataFrame, option_set_code: str, key: str = "name", value:
 
 
 def program_org_units(meta: DataFrame, program_code: str) -> DataFrame:
-    """Org units assigned to a program, as column ``org_unit``; marked for
-    broadcast when the program's list is small (see ``within``). Repeats are
+    """Org units assigned to a program, as column ``org_unit``. Repeats are
     kept: semi and anti joins ignore them, and callers that need distinct
     units ask for them, so no shuffle is spent here."""
     prog = of_kind(meta, "program").where(F.col("code") == program_code)
