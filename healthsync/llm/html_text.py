@@ -16,17 +16,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+# A quote opens a value only right after the equals sign; elsewhere it is part of a name or value.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|math|select|object)\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|object)\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([a-z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))""", re.IGNORECASE)
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
            "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "td", "th", "time", "tt",
-           "u", "var"}
+           "u", "var",
+           "math", "mfrac", "mi", "mn", "mo", "mrow", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtext", "semantics"}
 _PARAGRAPHS = {"p", "pre", "li", "td", "blockquote", "dd"}
 _LEFT_OUT = {"aside", "button", "dialog", "footer", "form", "header", "menu", "nav", "head"}
 _ROLES = {"banner", "complementary", "contentinfo", "dialog", "alert", "form", "menu", "menubar", "navigation", "search"}
@@ -159,21 +162,45 @@ def _parse(html: str) -> tuple[list[tuple[_Element, str]], list[_Element]]:
     return _leave_out_marked(blocks, elements), elements
 
 
-def _kept_siblings(best: _Element, elements: list[_Element]) -> set[int]:
-    """Siblings with many points, paragraphs beside ``best`` that are long and hardly links, and headings right before what is kept."""
-    siblings = [e for e in elements if e.parent is best.parent and (e is best or not e.left_out)]
-    within, chars, links = {id(e): id(e) for e in siblings}, {}, {}
-    for element in elements:  # parents come first
-        top = within.get(id(element)) or within.get(id(element.parent))
-        if top:
-            within[id(element)] = top
-            chars[top] = chars.get(top, 0) + element.chars
-            links[top] = links.get(top, 0) + element.link_chars
-    keep = [e is best or e.points >= max(3, 0.2 * best.points)
-            or e.tag in _PARAGRAPHS and chars[id(e)] >= 80 and links[id(e)] < 0.25 * chars[id(e)] for e in siblings]
-    for i in range(len(siblings) - 2, -1, -1):
-        keep[i] = keep[i] or siblings[i].tag in _HEADINGS and keep[i + 1]
-    return {id(e) for e, is_kept in zip(siblings, keep) if is_kept}
+def _kept_siblings(best: _Element, elements: list[_Element], beside: bool) -> set[int]:
+    """What stays beside ``best`` and the elements around it.
+
+    An article's siblings stay if they are articles too or have many points.
+    Without one (``beside``), nothing marks where the text ends, so every
+    sibling stays that isn't mostly links. Further out, so do paragraphs that
+    are long and hardly links, and headings right before what is kept.
+    """
+    chars, links = {}, {}
+    for element in reversed(elements):  # parents come first
+        for sums, own in ((chars, element.chars), (links, element.link_chars)):
+            sums[id(element)] = sums.get(id(element), 0) + own
+            if element.parent is not None:
+                sums[id(element.parent)] = sums.get(id(element.parent), 0) + sums[id(element)]
+    children: dict[int, list[_Element]] = {}
+    for element in elements[1:]:
+        children.setdefault(id(element.parent), []).append(element)
+
+    def stays(e: _Element, level: int) -> bool:
+        size, linked = chars[id(e)], links[id(e)]
+        if e.left_out or not size:
+            return False
+        if level == 0 and (beside or e.tag in ("article", "main")) and 2 * linked <= size:
+            return True
+        return e.points >= max(3, 0.2 * best.points) or e.tag in _PARAGRAPHS and size >= 80 and linked < 0.25 * size
+
+    kept, at, level = {id(best)}, best, 0
+    while at.parent is not None:
+        siblings = children[id(at.parent)]
+        keep = [e is at or stays(e, level) for e in siblings]
+        for i in range(len(siblings) - 2, -1, -1):
+            keep[i] = keep[i] or siblings[i].tag in _HEADINGS and not siblings[i].left_out and keep[i + 1]
+        kept |= {id(e) for e, is_kept in zip(siblings, keep) if is_kept and e is not at}
+        # Elements that hold nothing but the text so far are wrappers: what stands beside them stands beside the text.
+        level += chars[id(at.parent)] > chars[id(at)]
+        if not beside:
+            break
+        at = at.parent
+    return kept
 
 
 def main_text(html: str | None) -> str:
@@ -195,7 +222,7 @@ def main_text(html: str | None) -> str:
         at = at.parent
     if not best.points:
         best = next((e for e in elements if e.tag in ("article", "main")), elements[0])
-    kept = {id(best)} | _kept_siblings(best, elements)
+    kept = _kept_siblings(best, elements, beside=best.tag not in ("article", "main"))
 
     def is_kept(element: _Element | None) -> bool:
         while element is not None and id(element) not in kept:

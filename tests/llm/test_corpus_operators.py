@@ -310,6 +310,25 @@ def test_main_text_in_a_wrapper_named_after_its_layout(wrapper, tag):
     assert html_text.main_text(page) == "First, a paragraph of the text.\n\nSecond, another one."
 
 
+@pytest.mark.parametrize("wrap", ["{}", "<div><div>{}</div></div>"])
+def test_main_text_without_an_article_keeps_what_stands_beside_the_paragraphs(wrap):
+    paragraphs = [f"Paragraph {i}, of the text, and a little more of it." for i in range(9)]
+    page = ("<body><nav><a href='/'>Home</a></nav><h1>Title</h1><p>By A. Writer</p>"
+            + wrap.format(f"<div>{''.join(f'<p>{p}</p>' for p in paragraphs)}</div>")
+            + "<p>A short end.</p><ul><li>x<li>y</ul><table><tr><td>1<td>2</table><section><h2>Last</h2><p>Fine.</p></section>"
+              "<div class='advert'><p>Buy this, now.</p></div><p><a href='/b'>Another page</a></p></body>")
+    assert html_text.main_text(page).split("\n\n") == [
+        "Title", "By A. Writer", *paragraphs, "A short end.", "x", "y", "1 2", "Last", "Fine."]
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>One, two, three.</p></article><article><p>Four.</p></article>", "One, two, three.\n\nFour."),
+    ("<article><p data-a=it's class=b>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math>, stop.</p></article>", "If x=2, stop."),
+    ("<article><p title='a > b' data-c=\"it's\">Text</p></article>", "Text")])
+def test_main_text_of_odd_markup(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_url_rules_match_a_search_over_all_rules(spark):
     rng = random.Random(7)
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"),
