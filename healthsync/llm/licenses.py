@@ -1,7 +1,8 @@
 """Finding licence notices with a trained paragraph classifier, in DataFrame functions only.
 
 Logistic regression over word n-grams names the licence family of a paragraph
-or calls it unknown. How sure it must be is calibrated on paragraphs of the
+or calls it unknown. Notices are often wrapped, so a line that mentions a
+licence is judged alone and together with the lines around it. How sure it must be is calibrated on paragraphs of the
 corpus that carry no notice. A comparison with the family's own names then
 confirms the prediction.
 """
@@ -12,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from healthsync.llm.common import let, row_key, sample_rows, whole_text
@@ -34,11 +35,28 @@ FAMILIES = {
     "GPL-3.0": ["GNU General Public License, version 3", "GPL-3.0 license", "GPLv3 license"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL-3.0 license", "LGPLv3 license"],
     "MIT": ["MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL-2.0 license"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "MPL-2.0 license"],
 }
 # How notices bring in a licence's name.
 PHRASES = ["{}", "Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.",
            "Distributed under the terms of the {}. See LICENSE for details.", "This project is available under the {}, see below."]
+# The notices that source files usually carry.
+GNU_NOTICE = ("This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+FILE_NOTICES = [
+    (GNU_NOTICE.format("GNU General Public License", 2), "GPL-2.0"),
+    (GNU_NOTICE.format("GNU General Public License", 3), "GPL-3.0"),
+    (GNU_NOTICE.format("GNU Lesser General Public License", 3), "LGPL-3.0"),
+    (GNU_NOTICE.format("GNU Affero General Public License", 3), "AGPL-3.0"),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+     "License. You may obtain a copy of the License at", "Apache-2.0"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+     "conditions are met:", "BSD"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+     'files (the "Software"), to deal in the Software without restriction, including without limitation the rights', "MIT"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this file, You can obtain one at", "MPL-2.0"),
+]
 # Notices without a known family.
 OTHERS = ["All rights reserved.", "Licensed under the terms of our own license agreement.", "You need a driving license.",
           "This software is licensed to the customer under a commercial license.", "Released under an open license.",
@@ -48,6 +66,7 @@ UNKNOWN = "unknown"
 SIGNAL = r"(?i)licen[cs]e|permission is hereby|redistribution and use|CC[ -]BY|A?GPL|Apache-2|MPL-"
 MAX_NEGATIVES = 2_000  # paragraphs of the corpus that train and calibrate the unknown class
 CONFIRMED = 0.8  # share of a name's word pairs that a paragraph must hold
+BEFORE, AFTER = 1, 2  # lines around a line that are judged with it
 
 
 def _words(text: Column) -> Column:
@@ -78,6 +97,7 @@ def train_licenses(paragraphs: DataFrame) -> tuple[PipelineModel, float]:
     spark = paragraphs.sparkSession
     classes = [UNKNOWN, *FAMILIES]
     notices = [(phrase.format(name), family) for family, names in FAMILIES.items() for name in names for phrase in PHRASES]
+    notices += [notice for notice in FILE_NOTICES for _ in PHRASES]
     notices += [(text, UNKNOWN) for text in OTHERS for _ in PHRASES]
     hash_ = F.xxhash64("paragraph")
     plain = materialize(paragraphs.filter(~F.col("paragraph").rlike(SIGNAL)).distinct().orderBy(hash_).limit(MAX_NEGATIVES)
@@ -85,7 +105,7 @@ def train_licenses(paragraphs: DataFrame) -> tuple[PipelineModel, float]:
     training = _rows(spark, notices, ("paragraph", "family")).unionByName(plain.filter(hash_ % 2 == 0))
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")).cast("double") - 1
     model = Pipeline(stages=[
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=2 ** 12, binary=True),
+        HashingTF(inputCol="grams", outputCol="features", numFeatures=2 ** 14, binary=True),
         LogisticRegression(family="multinomial", regParam=1e-3, maxIter=40)]).fit(
         materialize(_features(training).withColumn("label", label).coalesce(1), "license-training"))  # bounded rows
     surest = (model.transform(_features(plain.filter(hash_ % 2 != 0)))
@@ -93,20 +113,49 @@ def train_licenses(paragraphs: DataFrame) -> tuple[PipelineModel, float]:
     return model, max(0.5, min(surest or 0.0, 0.9))
 
 
+def _candidates(text: Column) -> Column:
+    """Each line that mentions a licence, alone and, if it has neighbours, with the lines around it."""
+    def around(lines: Column) -> Column:
+        # Lines are numbered first, so that only those of interest are joined with their neighbours.
+        numbered = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("place"), line.alias("paragraph"))),
+                            lambda line: line["paragraph"].rlike(SIGNAL))
+        alone = F.transform(numbered, lambda line: F.struct(line["place"].alias("place"), F.lit(True).alias("alone"),
+                                                            line["paragraph"].alias("paragraph")))
+        wrapped = F.transform(numbered, lambda line: F.struct(
+            line["place"].alias("place"), F.lit(False).alias("alone"),
+            F.concat_ws(" ", *[F.get(lines, line["place"] + i) for i in range(-BEFORE, AFTER + 1)]).alias("paragraph")))
+        return F.concat(alone, F.when(F.size(lines) > 1, wrapped).otherwise(F.slice(wrapped, 1, 0)))
+
+    return let(F.split(text, "\n"), around)
+
+
+def _each_notice_once(found: DataFrame) -> DataFrame:
+    """``found`` without what lines around a notice show of it again.
+
+    A line that names a licence by itself counts as it stands. Lines that do
+    so only together count once, and not at all beside such a line.
+    """
+    place = Window.partitionBy("_key", "family").orderBy("place")
+    span = BEFORE + AFTER
+    beside = F.max("alone").over(place.rangeBetween(-span, span))
+    earlier = F.count("*").over(place.rangeBetween(-span, -1))
+    return found.withColumn("_again", ~F.col("alone") & (beside | (earlier > 0))).filter("not _again")
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``families`` (sorted, none twice) and ``notices``.
 
-    ``notices`` lists paragraph number from 0, family and probability in page
-    order; both lists are empty without a notice. A line is a paragraph. A
-    null text counts as empty.
+    ``notices`` lists line number from 0 (``paragraph``), family and
+    probability in page order; both lists are empty without a notice. A notice
+    that is wrapped over lines counts at the first of them that mentions a
+    licence. A null text counts as empty.
     """
     text = whole_text(text_col)
     spark = docs.sparkSession
     sample = sample_rows(docs.select(text.alias("text")), MAX_NEGATIVES)
     model, least = train_licenses(sample.select(F.explode(F.split("text", "\n")).alias("paragraph")))
     found = docs.filter(text.rlike(SIGNAL)).select(
-        row_key(id_col, text_col).alias("_key"), F.posexplode(F.split(text, "\n")).alias("place", "paragraph")).filter(
-        F.col("paragraph").rlike(SIGNAL)).distinct()
+        row_key(id_col, text_col).alias("_key"), F.inline(_candidates(text))).distinct()
     probabilities = vector_to_array("probability")
     classified = (model.transform(_features(found)).withColumn("p", F.array_max(probabilities))
                   .withColumn("family", F.get(F.array(F.lit(UNKNOWN), *map(F.lit, FAMILIES)), F.col("prediction").cast("int")))
@@ -116,7 +165,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     names = names.groupBy("family").agg(F.collect_list("pairs").alias("names"))
     confirmed = classified.join(F.broadcast(names), "family").filter(F.exists("names", lambda pairs: F.size(
         F.array_intersect(pairs, F.col("grams"))) >= CONFIRMED * F.size(pairs)))
-    notices = confirmed.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct(
+    notices = _each_notice_once(confirmed).groupBy("_key").agg(F.sort_array(F.collect_list(F.struct(
         F.col("place").alias("paragraph"), "family", F.col("p").alias("probability")))).alias("notices"))
     empty = F.array().cast(notices.schema["notices"].dataType)
     return (docs.select(id_col, row_key(id_col, text_col).alias("_key")).join(notices, "_key", "left")

@@ -362,3 +362,35 @@ def test_licenses(spark, docs, empty):
     assert [r["notices"][0]["paragraph"] for r in found if r["families"]] == [1] * 4
     assert licenses.scan_licenses(docs).count() == docs.count()
     assert licenses.scan_licenses(empty).count() == 0
+
+
+# The usual notices of source files as they are wrapped there.
+WRAPPED = {
+    "GPL-3.0": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""",
+    "GPL-2.0": """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version.""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""",
+    "MIT": """Permission is hereby granted, free of charge, to any person
+obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction""",
+    "Apache-2.0": """# Licensed under the Apache
+# License, Version 2.0 (the "License"); you may not use this file
+# except in compliance with the License.""",
+}
+
+
+def test_wrapped_license_notices(spark):
+    """Each notice counts once, between lines of other text."""
+    rng = random.Random(13)
+    lines = lambda: "\n".join(words(rng, 12) for _ in range(5))
+    rows = [(i, f"{lines()}\n{notice}\n{lines()}", None, None, None) for i, notice in enumerate(WRAPPED.values())]
+    rows.append((9, f"{lines()}\nReleased under the MIT License.\nYou need a driving license.\n{lines()}", None, None, None))
+    found = {r["doc_id"]: [n["family"] for n in r["notices"]] for r in licenses.scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {**{i: [family] for i, family in enumerate(WRAPPED)}, 9: ["MIT"]}
