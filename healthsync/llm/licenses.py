@@ -129,6 +129,13 @@ def _candidates(text: Column) -> Column:
     return let(F.split(text, "\n"), around)
 
 
+def _far_from_notices(text: Column) -> Column:
+    """The lines with no mention of a licence near them: the rest of a wrapped notice is no example of other text."""
+    span = BEFORE + AFTER
+    return let(F.split(text, "\n"), lambda lines: F.filter(lines, lambda line, i: ~F.array_join(
+        F.slice(lines, F.greatest(i - span + 1, F.lit(1)), 2 * span + 1), " ").rlike(SIGNAL)))
+
+
 def _each_notice_once(found: DataFrame) -> DataFrame:
     """``found`` without what lines around a notice show of it again.
 
@@ -153,7 +160,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = whole_text(text_col)
     spark = docs.sparkSession
     sample = sample_rows(docs.select(text.alias("text")), MAX_NEGATIVES)
-    model, least = train_licenses(sample.select(F.explode(F.split("text", "\n")).alias("paragraph")))
+    model, least = train_licenses(sample.select(F.explode(_far_from_notices(F.col("text"))).alias("paragraph")))
     found = docs.filter(text.rlike(SIGNAL)).select(
         row_key(id_col, text_col).alias("_key"), F.inline(_candidates(text))).distinct()
     probabilities = vector_to_array("probability")
