@@ -18,12 +18,13 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # A language counts as so many documents in the limits of each of its sources, and all documents in those of a language.
 PRIOR = 200
-# A limit is median + SPREAD * (upper quartile - median), which junk in less than a quarter of the documents
-# hardly moves, but never under the floor: text that is ordinary anywhere is not rejected for standing out in
-# a very uniform source.
+# A limit is median + SPREAD * (upper quartile - median) of the rates' logarithms, which junk in less than a quarter
+# of the documents hardly moves.
 UPPER_QUANTILE = 0.75
-SPREAD = 10.0
-FLOORS = {"symbol_rate": 0.2, "line_rate": 0.5, "repeat_rate": 0.4, "word_length": 15.0}
+SPREAD = 6.0
+# The least difference of the two quantiles. It matters only where nearly all documents measure the same, so that a
+# single symbol or repeated line there isn't taken for junk.
+LEAST_DIFFERENCE = {"symbol_rate": 0.35, "line_rate": 0.35, "repeat_rate": 0.35, "word_length": 0.01}
 
 
 def _repeated_words(words: Column) -> Column:
@@ -63,13 +64,16 @@ def measure(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFra
 
 
 def _rates() -> dict[str, Column]:
+    """Logarithms of the rates. One more event is counted than seen, so that documents without any have a rate too,
+    which is the lower the longer they are; a repeated window holds three words."""
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
-    return {"symbol_rate": F.col("n_symbols") / words, "line_rate": F.col("n_dup_lines") / lines,
-            "repeat_rate": F.col("n_repeat_words") / words, "word_length": F.col("word_chars") / words}
+    return {"symbol_rate": F.log((F.col("n_symbols") + 1) / words), "line_rate": F.log((F.col("n_dup_lines") + 1) / lines),
+            "repeat_rate": F.log((F.col("n_repeat_words") + 3) / words),
+            "word_length": F.log(F.greatest("word_chars", F.lit(1)) / words)}
 
 
 def adaptive_limits(measured: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """The highest accepted rates of each language and source.
+    """The logarithms of the highest accepted rates of each language and source.
 
     Sketches are merged before they meet in a task, so a source that holds
     most documents costs no more than another.
@@ -78,12 +82,13 @@ def adaptive_limits(measured: DataFrame, lang_col: str = "lang", source_col: str
               .rollup(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))
               .agg(F.grouping_id().alias("level"), F.count("*").alias("n"),
                    *[F.kll_sketch_agg_double(rate.cast("double")).alias(name) for name, rate in _rates().items()]))
+    levels = materialize(levels, "sketches")
 
     def usual(name: str) -> Column:
         middle, upper = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.5, UPPER_QUANTILE))
-        return (middle + SPREAD * (upper - middle)).alias(name)
+        return (middle + SPREAD * F.greatest(upper - middle, F.lit(LEAST_DIFFERENCE[name]))).alias(name)
 
-    limits = levels.select("lang", "source", "level", "n", F.struct(*[usual(name) for name in FLOORS]).alias("limit"))
+    limits = levels.select("lang", "source", "level", "n", F.struct(*[usual(name) for name in LEAST_DIFFERENCE]).alias("limit"))
     own = limits.filter("level = 0").alias("own")
     by_lang = limits.filter("level = 1").alias("by_lang")
     overall = limits.filter("level = 3").select(F.col("limit").alias("all_limit"))
@@ -91,12 +96,12 @@ def adaptive_limits(measured: DataFrame, lang_col: str = "lang", source_col: str
     def blended(name: str) -> Column:
         lang = (F.col("by_lang.n") * F.col(f"by_lang.limit.{name}") + PRIOR * F.col(f"all_limit.{name}")) / (F.col("by_lang.n") + PRIOR)
         limit = (F.col("own.n") * F.col(f"own.limit.{name}") + PRIOR * lang) / (F.col("own.n") + PRIOR)
-        return F.greatest(F.lit(FLOORS[name]), limit).alias(name)
+        return limit.alias(name)
 
     return (own.join(by_lang, F.col("own.lang").eqNullSafe(F.col("by_lang.lang")), "left")
             .join(F.broadcast(overall))  # one row
             .select(F.col("own.lang").alias("_lang"), F.col("own.source").alias("_source"),
-                    F.struct(*[blended(name) for name in FLOORS]).alias("_limit")))
+                    F.struct(*[blended(name) for name in LEAST_DIFFERENCE]).alias("_limit")))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", source_col: str = "source",

@@ -90,6 +90,17 @@ def test_junk_in_a_tenth_of_a_source_fails(spark, n):
     assert sorted(r["doc_id"] for r in judged.filter("not kept").collect()) == list(range(0, n, 10))
 
 
+def test_limits_follow_their_source(spark):
+    """Symbols are usual in one source and rare in the other, where a few of them are no junk yet."""
+    rng = random.Random(14)
+    code = lambda: " ".join(w + "#" * (rng.random() < 0.5) for w in words(rng, rng.randrange(80, 300)).split())
+    rows = [(i, code(), "en", "code", None) for i in range(1000)]
+    rows += [(1000 + i, words(rng, rng.randrange(80, 300)), "en", "prose", None) for i in range(1000)]
+    rows += [(2000, code(), "en", "prose", None), (2001, words(rng, 100) + " #1 #2", "en", "prose", None)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, SCHEMA))
+    assert [r["doc_id"] for r in judged.filter("not kept").collect()] == [2000]
+
+
 def removed(texts, span):
     often = Counter(t[i:i + span] for t in texts for i in range(len(t) - span + 1))
     out = []
