@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from healthsync.config import ENTITY_ATTRIBUTES, LEARNING
 from healthsync.functions.text import course_stage as stage_of
-from healthsync.jobs import tables
+from healthsync.jobs import DEFAULT_AS_OF, tables
 from healthsync.operators import changes, linking
 from healthsync.operators import options as opt
 from healthsync.operators.payloads import payload_values
 from healthsync.plans import courses as c
 from healthsync.plans import extract as x
 from healthsync.plans import grades as g
+from healthsync.plans import reviews
 from healthsync.plans import users as u
 from healthsync.plans.sync import destination_ids, payload_records, save_changes
 from healthsync.session import materialize
@@ -256,3 +257,9 @@ def attribute_differences(spark: SparkSession, folder: str) -> DataFrame:
 def course_completion_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per course: linked enrolments, completions, certificates and existing events."""
     return c.completion_summary(Inputs(spark, folder).progress_full())
+
+
+def certification_cohorts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each month's new course enrolments and how many led to a certificate within 30, 90 and 180 days."""
+    t = tables(spark, folder)
+    return reviews.certification_cohorts(x.extract_enrollments(t), x.extract_certificates(t), as_of)

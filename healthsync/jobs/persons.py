@@ -10,6 +10,7 @@ from healthsync.functions.uid import assign_uid
 from healthsync.jobs import tables
 from healthsync.operators import changes, linking
 from healthsync.plans import extract as x
+from healthsync.plans import reviews
 from healthsync.plans import users as u
 from healthsync.plans.sync import save_changes
 from healthsync.sources import health
@@ -114,3 +115,15 @@ def enrollment_changes(spark: SparkSession, folder: str) -> DataFrame:
     enrollments = health.scan_enrollments(t["tracked_entities"], meta, LEARNING)
     planned = changes.enrollment_changes(prepared, enrollments, md.uid_of(meta, "program", LEARNING))
     return save_changes(planned, "enrollment", meta)
+
+
+def transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked users who changed facility, so that their persons can be transferred; until then they aren't synced."""
+    t, meta, entities = _base(spark, folder)
+    return reviews.transfer_plan(x.extract_users(t), entities, meta)
+
+
+def person_merge_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons registered more than once for one platform user, and what has to move to the one that stays."""
+    t, _, entities = _base(spark, folder)
+    return reviews.person_merge_plan(t["tracked_entities"], entities, t["tracker_events"])

@@ -11,7 +11,7 @@ from healthsync.functions import periods
 from healthsync.jobs import DEFAULT_AS_OF, tables
 from healthsync.operators.batching import batch_payloads as pack
 from healthsync.operators.batching import with_row_index
-from healthsync.plans import bi, relay
+from healthsync.plans import bi, relay, reviews
 from healthsync.session import materialize, run_folder
 from healthsync.sinks.delivery import ValidatingDestination
 from healthsync.sinks.tables import TableFolder, table_names
@@ -109,6 +109,24 @@ def upsert_relay_values(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
                        "central-values")
 
 
+def relay_withdrawals(spark: SparkSession, folder: str, sources=None) -> DataFrame:
+    """Relayed values that their source has since deleted, to be deleted from the central store too."""
+    t = tables(spark, folder, ["data_values", "hmis_metadata"])
+    return relay.relay_withdrawals(t["data_values"], t["hmis_metadata"], sources)
+
+
+def country_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The central store's totals per element and country for each quarter and year."""
+    meta = tables(spark, folder, ["hmis_metadata"])["hmis_metadata"]
+    return relay.country_totals(upsert_relay_values(spark, folder, as_of), meta)
+
+
+def supervision_gaps(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """When each facility due for supervision was last visited and how long it has gone without a visit."""
+    t = tables(spark, folder, ["tracker_events", "hmis_metadata"])
+    return reviews.supervision_gaps(t["tracker_events"], t["hmis_metadata"], as_of)
+
+
 def late_value_report(spark: SparkSession, folder: str, lag_days: int = 60) -> DataFrame:
     """Monthly cells per source and period, and how many were entered late."""
     return relay.late_value_report(tables(spark, folder, ["data_values"])["data_values"], lag_days)

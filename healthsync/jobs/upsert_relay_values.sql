@@ -1,14 +1,3 @@
 -- Central values merged with relayed values, one row per cell key.
-WITH {{relay_cte}},
-merged AS (
-  SELECT dataElement, period, orgUnit, categoryOptionCombo, value, lastUpdated, 0 AS relay
-  FROM data_values WHERE source = 'central' AND deleted IS NOT TRUE
-  UNION ALL
-  SELECT dataElement, period, orgUnit, categoryOptionCombo, value, lastUpdated, 1 FROM recoded WHERE listed
-)
-SELECT dataElement, period, orgUnit, categoryOptionCombo, value,
-       CASE WHEN relay = 1 THEN 'relay' ELSE 'central' END AS origin
-FROM (SELECT *, row_number() OVER (PARTITION BY dataElement, period, orgUnit, categoryOptionCombo
-                                   ORDER BY relay DESC, lastUpdated DESC NULLS LAST, (value IS NOT NULL) DESC,
-                                            value DESC NULLS LAST) AS rn
-      FROM merged) WHERE rn = 1
+WITH {{central_cte}}
+SELECT * FROM central_store

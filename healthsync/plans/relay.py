@@ -153,6 +153,43 @@ def late_value_report(values: DataFrame, lag_days: int = 60) -> DataFrame:
         F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late_rows"))
 
 
+CALENDAR_MONTH = r"\A[0-9]{4}(0[1-9]|1[0-2])\z"
+NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
+
+
+def relay_withdrawals(values: DataFrame, meta: DataFrame, codes=None) -> DataFrame:
+    """Cells that the relay has sent or could have sent and whose source has since deleted every row of them.
+
+    Legacy combos are recoded first, so a value that was entered again under
+    the default combo isn't withdrawn.
+    """
+    codes = codes or all_sources(meta)
+    key = ["source", "dataElement", "period", "orgUnit", "categoryOptionCombo"]
+    rows = (values.where(F.col("source").isin(*codes) & F.col("period").rlike(CALENDAR_MONTH))
+            .join(source_org_units(meta, codes), ["source", "orgUnit"], "left_semi")
+            .join(source_elements(meta, codes), ["source", "dataElement"], "left_semi"))
+    cells = recode_cells(rows.select(*key, "deleted", "lastUpdated"), combo_mapping(meta), key).groupBy(*key).agg(
+        F.bool_and(~not_deleted()).alias("gone"), F.max("lastUpdated").alias("lastUpdated"))
+    return cells.where("gone").drop("gone")
+
+
+def country_totals(central: DataFrame, meta: DataFrame) -> DataFrame:
+    """Totals of the central store per element, country, quarter and year, and over all countries (``ALL``).
+
+    Texts that aren't plain numbers don't count. Cells are added up per
+    facility and quarter before they are spread over years and countries.
+    """
+    year, month = F.substring("period", 1, 4), F.substring("period", 5, 2).cast("int")
+    quarters = (central.where(F.col("period").rlike(CALENDAR_MONTH) & F.col("value").rlike(NUMBER))
+                .groupBy("dataElement", "orgUnit", year.alias("year"), F.ceil(month / 3).cast("string").alias("quarter"))
+                .agg(F.sum(F.col("value").cast("double")).alias("total")))
+    placed = quarters.join(meta.select(F.col("uid").alias("orgUnit"), "parent"), "orgUnit", "left")
+    spread = (placed.withColumn("country", F.explode(F.array(F.coalesce("parent", F.lit("NONE")), F.lit("ALL"))))
+              .withColumn("period", F.explode(F.array(F.concat("year", F.lit("Q"), "quarter"), "year"))))
+    return spread.groupBy("dataElement", "country", "period").agg(
+        F.sum("total").alias("total"), F.count_distinct("orgUnit").alias("facilities"))
+
+
 def run_relay(values: DataFrame, meta: DataFrame, send, options, receipts_dir: str, codes=None,
               start_date=None, as_of=None, size: int = 5000) -> DataFrame:
     """The whole relay: select and recode every source's values, pack them in
