@@ -21,6 +21,9 @@ JOBS = {
     "course_progress": learning.course_progress, "course_event_changes": learning.course_event_changes,
     "relay_values": reporting.relay_values, "upsert_relay_values": reporting.upsert_relay_values,
     "dataset_tables": reporting.dataset_tables, "late_value_report": reporting.late_value_report,
+    "transfer_plan": persons.transfer_plan, "person_merge_plan": persons.person_merge_plan,
+    "certification_cohorts": learning.certification_cohorts, "relay_withdrawals": reporting.relay_withdrawals,
+    "country_totals": reporting.country_totals,
     "sync_plan": sync.sync_plan,
 }
 
@@ -77,3 +80,28 @@ def test_plans_stay_in_the_jvm_without_cross_products(spark, small_dir, name):
     plan = (JOBS | WRITTEN)[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "Window "):
         assert node not in plan, f"{name} plans {node}"
+
+
+def test_moved_users_are_those_that_preparation_leaves_out(spark, small_dir):
+    moved = persons.transfer_plan(spark, small_dir)
+    counts = {r["reason"]: r["rows"] for r in persons.stage_counts(spark, small_dir).collect()}
+    assert moved.count() == counts.get("moved_user", 0) > 0
+    assert moved.join(persons.prepare_users(spark, small_dir), "user_id", "left_semi").isEmpty()
+
+
+def test_withdrawn_values_are_never_relayed(spark, small_dir):
+    key = ["source", "dataElement", "period", "orgUnit", "categoryOptionCombo"]
+    withdrawn = reporting.relay_withdrawals(spark, small_dir)
+    assert withdrawn.join(reporting.relay_values(spark, small_dir), key, "left_semi").isEmpty()
+
+
+def test_country_totals_add_up(spark, small_dir):
+    totals = {(r["dataElement"], r["country"], r["period"]): r["total"] for r in reporting.country_totals(spark, small_dir).collect()}
+    years, countries = {}, {}
+    for (element, country, period), total in totals.items():
+        if "Q" in period:
+            years[element, country, period[:4]] = years.get((element, country, period[:4]), 0) + total
+        if country != "ALL":
+            countries[element, "ALL", period] = countries.get((element, "ALL", period), 0) + total
+    assert years == pytest.approx({k: v for k, v in totals.items() if "Q" not in k[2]})
+    assert countries == pytest.approx({k: v for k, v in totals.items() if k[1] == "ALL"})
