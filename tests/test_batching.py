@@ -39,3 +39,24 @@ def test_batches_cover_every_row_once(spark):
 def test_no_rows_no_batches(spark):
     empty = spark.createDataFrame([], "dataElement string, value string")
     assert batch_payloads(empty, ["dataElement", "value"]).count() == 0
+
+
+def test_batches_by_value_number_each_value_from_zero(spark):
+    # A frequent, a rare and a missing source, made up for the test
+    source = F.when(F.col("id") % 100 == 0, "rare").when(F.col("id") % 100 != 1, "frequent")
+    rows = spark.range(0, 3000, 1, 7).select(F.col("id").alias("n"), source.alias("source"))
+    batches = batch_payloads(rows, ["n"], "values", size=500, by="source").collect()
+    assert sorted((b["source"] or "", b["batch_id"], b["records"]) for b in batches) == [
+        ("", 0, 30), *[("frequent", i, 500) for i in range(5)], ("frequent", 5, 440), ("rare", 0, 30)]
+    assert sorted(r["n"] for b in batches for r in json.loads(b["payload"])["values"]) == list(range(3000))
+
+
+def test_rows_of_one_value_are_not_gathered_in_one_task(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to be broadcast
+    try:
+        rows = spark.range(1000).select("id", F.lit("create").alias("change_type"))
+        plan = batch_payloads(rows, ["id"], size=100, by="change_type")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
