@@ -102,18 +102,22 @@ def overlay_events(events: DataFrame, records: DataFrame, default_combo: str | N
     if "enrollment" not in emitted.columns:
         emitted = emitted.withColumn("enrollment", F.lit(None).cast("string"))
     emitted = emitted.withColumn("dataValues", F.transform("dataValues", lambda d: F.struct(d["dataElement"], d["value"])).cast(pair))
-    ups = emitted.select("event", F.col("dataValues").alias("__sent"))
-    base = events.join(ups, "event", "left").withColumn(
-        "dataValues", F.when(F.col("__sent").isNotNull(), overwrite_pairs("dataValues", "__sent", "dataElement"))
-        .otherwise(F.col("dataValues"))).drop("__sent")
-    created = emitted.where(F.col("change_type") == "create").join(events.select("event"), "event", "left_anti")
-    new = created.select(
-        "event", F.lit("ACTIVE").alias("status"), "program", "programStage", "enrollment", "trackedEntity",
-        "orgUnit", F.lit(None).cast("string").alias("orgUnitName"), "occurredAt",
-        F.lit(created_at).alias("createdAt"), F.lit(created_at).alias("updatedAt"), F.lit(False).alias("deleted"),
-        F.lit(default_combo).cast("string").alias("attributeOptionCombo"),
-        "dataValues")
-    return base.select(*new.columns).unionByName(new)
+    sent = emitted.select("event", F.struct("change_type", "program", "programStage", "enrollment", "trackedEntity",
+                                            "orgUnit", "occurredAt", "dataValues").alias("__sent"))
+    new = {
+        "event": F.col("event"), "status": F.lit("ACTIVE"), "program": F.col("__sent.program"),
+        "programStage": F.col("__sent.programStage"), "enrollment": F.col("__sent.enrollment"),
+        "trackedEntity": F.col("__sent.trackedEntity"), "orgUnit": F.col("__sent.orgUnit"),
+        "orgUnitName": F.lit(None).cast("string"), "occurredAt": F.col("__sent.occurredAt"),
+        "createdAt": F.lit(created_at), "updatedAt": F.lit(created_at), "deleted": F.lit(False),
+        "attributeOptionCombo": F.lit(default_combo).cast("string"), "dataValues": F.col("__sent.dataValues")}
+    # One join for both updates and creates, so that the plan behind ``records`` runs once.
+    joined = events.withColumn("__held", F.lit(True)).join(sent, "event", "full_outer").withColumn(
+        "dataValues", F.when(F.col("__sent.dataValues").isNotNull(), overwrite_pairs("dataValues", F.col("__sent.dataValues"), "dataElement"))
+        .otherwise(F.col("dataValues")))
+    held = F.col("__held").isNotNull()
+    return joined.where(held | (F.col("__sent.change_type") == "create")).select(
+        *[F.when(held, F.col(name)).otherwise(value).alias(name) for name, value in new.items()])
 
 
 def apply_event_changes(events: DataFrame, records: DataFrame, program: str, created_at: str) -> DataFrame:

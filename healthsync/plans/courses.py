@@ -30,11 +30,14 @@ def max_completion(completions: DataFrame) -> DataFrame:
 
 def enrich_course_enrollments(enrollments: DataFrame, prepared_users: DataFrame, courses: DataFrame,
                               completions: DataFrame) -> DataFrame:
-    """Add prepared user fields, course fields (all courses) and the completion state."""
+    """Add prepared user fields, course fields (all courses) and the completion state.
+
+    The course list is a catalogue and is broadcast, so enrolments are not shuffled by course.
+    """
     users = prepared_users.select("user_id", "first_name", "last_name", "org_unit", "trackedEntity")
     course = courses.select("course_id", "category_id", "category")
     return (enrollments.join(users, "user_id", "left")
-            .join(course, "course_id", "left")
+            .join(F.broadcast(course), "course_id", "left")
             .join(max_completion(completions), ["user_id", "course_id"], "left")
             .select("user_id", "course_id", "enrollment_date", "first_name", "last_name", "org_unit",
                     "trackedEntity", "category_id", "category", "completion_state"))
@@ -90,7 +93,7 @@ def course_event_changes_full(progress: DataFrame, events: DataFrame) -> DataFra
     """
     derived = hash_uid("course_event", "org_unit", "course_id", "user_id")
     keyed = progress.withColumn("event_id", F.coalesce(F.col("event"), derived))
-    best = keep_greatest(keyed, ["event_id"], COURSE_ORDER)
+    best = keep_greatest(keyed.drop("event"), ["event_id"], COURSE_ORDER)
     best = best.withColumn("certificate_issued", bool_text("certificate_issued"))
     dest = events.select(F.col("event").alias("event_id"),
                          F.lit(True).alias("__exists"),

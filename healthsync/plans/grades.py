@@ -173,7 +173,7 @@ def grade_event_changes_full(prepared: DataFrame, events: DataFrame) -> DataFram
     has no element for reads as null there, so its values count as different.
     """
     keyed = prepared.withColumn("event_id", grade_event_id())
-    best = keep_greatest(keyed, ["event_id"], GRADE_ORDER)
+    best = keep_greatest(keyed.drop("event"), ["event_id"], GRADE_ORDER)
     dest = events.select(F.col("event").alias("event_id"),
                          F.lit(True).alias("__exists"),
                          *[F.col(f).alias(f"__d_{f}") for f, _ in GRADE_EVENT_FIELDS])

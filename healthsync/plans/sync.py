@@ -51,7 +51,11 @@ SENT_BY_STRATEGY = {"CREATE_AND_UPDATE": ("create", "update"), "CREATE": ("creat
 
 @dataclass
 class SyncPlan:
-    """Planned records of every stage, each with its change type."""
+    """Planned records of every stage, each with its change type.
+
+    ``persons`` is the persons table as it is once the planned persons and
+    enrollments are imported.
+    """
 
     options: DataFrame
     entities: DataFrame
@@ -59,6 +63,7 @@ class SyncPlan:
     grade_events: DataFrame
     course_events: DataFrame
     records: dict
+    persons: DataFrame
 
 
 def destination_ids(meta: DataFrame) -> dict:
@@ -141,7 +146,7 @@ def plan_sync(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame, m
 
     planned = {"option": options, "entity": ent, "enrollment": enr, "grade_event": grade_ch, "course_event": course_ch}
     records = {kind: payload_records(kind, rows, ids) for kind, rows in planned.items()}
-    return SyncPlan(options, ent, enr, grade_ch, course_ch, records)
+    return SyncPlan(options, ent, enr, grade_ch, course_ch, records, overlaid)
 
 
 def plan_rows(plan: SyncPlan) -> DataFrame:
@@ -174,9 +179,13 @@ def apply_plan(plan: SyncPlan, entities_raw: DataFrame, events_raw: DataFrame, m
     ids = destination_ids(meta)
     persons = merge.overlay_entities(entities_raw, plan.entities, plan.enrollments, ids["entity_type"],
                                      ids["learning"], created_at)
+    return persons, apply_events(plan, events_raw, meta, created_at), merge.overlay_options(meta, plan.options)
+
+
+def apply_events(plan: SyncPlan, events_raw: DataFrame, meta: DataFrame, created_at: str) -> DataFrame:
+    """The events table as it is once every planned event is imported."""
     records = plan.records["grade_event"].unionByName(plan.records["course_event"], allowMissingColumns=True)
-    events = merge.overlay_events(events_raw, records, ids["default_combo"], created_at)
-    return persons, events, merge.overlay_options(meta, plan.options)
+    return merge.overlay_events(events_raw, records, destination_ids(meta)["default_combo"], created_at)
 
 
 def rerun_check(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame, meta: DataFrame,
@@ -186,14 +195,16 @@ def rerun_check(snapshots: dict, entities_raw: DataFrame, events_raw: DataFrame,
     Returns what the second plan would still send (kind, record_id,
     change_type). Only persons whose cleared attribute is a difference that
     cannot be sent are expected; anything else points at a diff that never
-    settles.
+    settles. The merged events are written once, with the programs and columns
+    that planning reads; the merged persons were written by the first plan.
     """
     first = plan_sync(snapshots, entities_raw, events_raw, meta, created_at)
-    persons, events, meta_after = apply_plan(first, entities_raw, events_raw, meta, created_at)
     work = entities_raw.sparkSession
-    persons, events, meta_after = (_materialize(work, persons), _materialize(work, events),
-                                   _materialize(work, meta_after))
-    second = plan_sync(snapshots, persons, events, meta_after, created_at)
+    ids = destination_ids(meta)
+    planned = events_raw.where(F.col("program").isin(ids["learning"], ids["courses"]))
+    events = _materialize(work, apply_events(first, planned, meta, created_at).select(*health.EVENT_COLUMNS))
+    meta_after = _materialize(work, merge.overlay_options(meta, first.options))
+    second = plan_sync(snapshots, first.persons, events, meta_after, created_at)
     rows = plan_rows(second)
     return rows.where(F.col("change_type").isin("create", "update")).select("kind", "record_id", "change_type")
 
@@ -202,7 +213,7 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Cut a long lineage by writing the frame once to the shared work folder."""
     from healthsync.session import materialize
 
-    return materialize(df, "sync-stage")
+    return materialize(df, "sync-stage", compression="zstd")
 
 
 def save_plan(spark: SparkSession, plan: SyncPlan, run_dir: str, size: int) -> None:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from healthsync import schemas
+from healthsync.operators import merge
 from healthsync.operators.changes import entity_changes
 from healthsync.plans import grades as g
 
@@ -49,3 +50,20 @@ def test_links_are_counted_while_grades_are_written(spark):
         str(r) for r in g.prepare_grades(grades, courses, entities, enrollments, events, meta).select(*g.MATCH_KEYS, "enrollment", "event").collect())
     assert counts.steps() == [(1, "grades", 5, 0), (2, "person", 4, 2), (3, "enrollment", 4, 1), (4, "program", 3, 1), (5, "event", len(plain), 0)]
     assert counts.missing_org_units() == ["out"]
+
+
+def test_merging_events_computes_the_planned_records_once(spark):
+    # Events and records made up for the test: 1 is updated, 2 stays, 3 is new, 4 is an update of an unknown event
+    held = spark.createDataFrame([(str(i), [("a", "old"), ("b", "kept")]) for i in (1, 2)],
+                                 "event string, dataValues array<struct<dataElement: string, value: string>>")
+    missing = [f for f in schemas.HEALTH["tracker_events"].fields if f.name not in held.columns]
+    events = held.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+    text = ["program", "programStage", "orgUnit", "trackedEntity", "occurredAt"]
+    change = F.when(F.col("id") == 3, "create").otherwise("update").alias("change_type")
+    sent = F.array(F.struct(F.lit("a").alias("dataElement"), F.lit("new").alias("value"))).alias("dataValues")
+    records = spark.range(1, 5).where("id != 2").select(F.col("id").cast("string").alias("event"),
+                                                        *[F.lit("x").alias(name) for name in text], sent, change)
+    merged = merge.overlay_events(events, records, None, "2026-06-30T00:00:00.000")
+    assert {r["event"]: [tuple(v)[:2] for v in r["dataValues"]] for r in merged.collect()} == {
+        "1": [("b", "kept"), ("a", "new")], "2": [("a", "old"), ("b", "kept")], "3": [("a", "new")]}
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
