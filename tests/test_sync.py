@@ -12,7 +12,7 @@ from healthsync.plans import extract as x
 from healthsync.plans import sync as s
 from healthsync.plans import users as u
 from healthsync.session import materialize
-from healthsync.sinks.delivery import FolderDestination, ValidatingDestination
+from healthsync.sinks.delivery import AcceptingDestination, FolderDestination, ValidatingDestination
 from healthsync.sources import health
 from healthsync.sources.metadata import element_uids
 from healthsync.sources.tables import read_tables
@@ -95,3 +95,15 @@ def test_merged_persons_hold_every_planned_one(spark, small_dir):
     first = sync_jobs.apply_entity_changes(spark, small_dir)
     planned = persons.entity_changes(spark, small_dir).where("change_type = 'create'").select("trackedEntity")
     assert planned.join(first, "trackedEntity", "left_anti").count() == 0
+
+
+def test_receipts_count_every_record_of_many_batches(spark, small_dir, tmp_path):
+    t = read_tables(spark, small_dir)
+    run_dir, options = str(tmp_path / "run"), ImportOptions(mode="COMMIT")
+    receipts = s.run_sync(spark, x.extract_all(t), t["tracked_entities"], t["tracker_events"], t["hmis_metadata"],
+                          run_dir, AcceptingDestination(), options, "2026-06-30T00:00:00.000", size=20)
+    planned = spark.read.parquet(f"{s.saved_plan(spark, run_dir)}/plan").where("change_type in ('create', 'update')")
+    expected = {(r["kind"], r["change_type"]): r["count"] for r in planned.groupBy("kind", "change_type").count().collect()}
+    found = s.delivered_counts(receipts, options).collect()
+    assert {(r["kind"], r["change_type"]): r["created"] + r["updated"] for r in found} == expected
+    assert max(expected.values()) > 20
