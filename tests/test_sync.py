@@ -12,7 +12,8 @@ from healthsync.plans import extract as x
 from healthsync.plans import sync as s
 from healthsync.plans import users as u
 from healthsync.session import materialize
-from healthsync.sinks.delivery import AcceptingDestination, FolderDestination, ValidatingDestination
+from healthsync.sinks.delivery import (AcceptingDestination, FolderDestination, ImportFailed, ValidatingDestination,
+                                       report)
 from healthsync.sources import health
 from healthsync.sources.metadata import element_uids
 from healthsync.sources.tables import read_tables
@@ -107,3 +108,19 @@ def test_receipts_count_every_record_of_many_batches(spark, small_dir, tmp_path)
     found = s.delivered_counts(receipts, options).collect()
     assert {(r["kind"], r["change_type"]): r["created"] + r["updated"] for r in found} == expected
     assert max(expected.values()) > 20
+
+
+def test_restart_sends_each_of_many_batches_once(spark, small_dir, tmp_path):
+    def stopped(payload, options, change_type=None, stage="", batch_id=0):
+        return report("ERROR" if stage == "grade_event" else "OK")
+
+    t = read_tables(spark, small_dir)
+    run = lambda send: s.run_sync(spark, x.extract_all(t), t["tracked_entities"], t["tracker_events"], t["hmis_metadata"],
+                                  str(tmp_path / "run"), send, ImportOptions(mode="COMMIT"), "2026-06-30T00:00:00.000", size=20)
+    with pytest.raises(ImportFailed):
+        run(stopped)
+    accepted = run(AcceptingDestination()).where("status = 'OK'").groupBy("stage", "change_type").agg(
+        F.count("*").alias("receipts"), F.countDistinct("batch_id").alias("batches"), (F.max("batch_id") + 1).alias("numbers"))
+    rows = accepted.collect()
+    assert {r["stage"] for r in rows} >= {"entity", "grade_event", "course_event"}
+    assert all(r["receipts"] == r["batches"] == r["numbers"] for r in rows)
