@@ -142,6 +142,15 @@ def test_tables_with_like_names_and_without_rows(spark, tmp_path):
     assert read == {"a": [(1,)], "b": [(2,), (3,)], "c": []}
 
 
+def test_a_run_without_tables_replaces_the_last_one(spark, tmp_path):
+    """Rows made up for the test."""
+    first, second = (TableFolder(spark, str(tmp_path / "out")) for _ in range(2))
+    first.add_split(spark.createDataFrame([("a", 1)], "key string, value int"), "key", {"a": "old"})
+    first.publish()
+    second.publish()
+    assert list((tmp_path / "out").iterdir()) == []
+
+
 def test_elements_named_like_a_tables_own_column_stay_apart(spark):
     """An element whose name is that of the org-unit column, made up for the test."""
     meta = spark.createDataFrame(
