@@ -101,6 +101,16 @@ def test_limits_follow_their_source(spark):
     assert [r["doc_id"] for r in judged.filter("not kept").collect()] == [2000]
 
 
+def test_sources_that_differ_do_not_raise_each_others_limits(spark):
+    """The median document of the language is prose and the upper quartile code."""
+    rng = random.Random(15)
+    code = lambda: " ".join(w + "#" * (rng.random() < 0.5) for w in words(rng, 100).split())
+    rows = [(i, code(), "en", "code", None) for i in range(450)]
+    rows += [(450 + i, words(rng, 100), "en", "prose", None) for i in range(550)] + [(1000, code(), "en", "prose", None)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, SCHEMA))
+    assert [r["doc_id"] for r in judged.filter("not kept").collect()] == [1000]
+
+
 def removed(texts, span):
     often = Counter(t[i:i + span] for t in texts for i in range(len(t) - span + 1))
     out = []
